@@ -31,7 +31,7 @@ def result_text(raw) -> Column:
 def result_number(raw) -> Column:
     """The numeric value as decimal(38,9), rounded half up; NULL unless the value is numeric."""
     t = strip_ws(col_(raw))
-    return F.when(t.rlike(NUMERIC_PATTERN), F.try_cast(t, "decimal(38,9)"))
+    return F.when(t.rlike(NUMERIC_PATTERN), t.try_cast("decimal(38,9)"))
 
 
 def _stamp_part(c) -> Column:

@@ -61,3 +61,13 @@ def ts_text(c) -> Column:
 
 def day_text(c) -> Column:
     return F.date_format(col_(c), "yyyy-MM-dd")
+
+
+def micros(c) -> Column:
+    """Microseconds since the epoch of a timestamp with or without zone (read as UTC)."""
+    return F.unix_micros(col_(c).cast("timestamp"))
+
+
+def whole_days(a, b) -> Column:
+    """Whole days from ``b`` to ``a`` (truncated toward zero), NULL if either is NULL."""
+    return ((micros(a) - micros(b)) / F.lit(86400000000)).cast("bigint")

@@ -13,7 +13,7 @@ from clinimerge.functions import billing as B
 from clinimerge.functions import quality as Q
 from clinimerge.functions import registration as R
 from clinimerge.functions import results as RS
-from clinimerge.functions.text import day_text, empty_to_null, fingerprint, plain_number
+from clinimerge.functions.text import day_text, empty_to_null, fingerprint, micros, plain_number
 from clinimerge.operators.common import asc_nulls_last, desc_nulls_last, top1
 
 
@@ -119,7 +119,7 @@ def allocate_package_amounts(lines: DataFrame, as_set: bool = True) -> DataFrame
     choice = F.struct(
         F.when(F.col("srcbaddata") == F.lit(False), 0).otherwise(1).alias("k0"),
         F.col("bookingdate").isNull().alias("k1"),
-        (-F.unix_micros("bookingdate")).alias("k2"),
+        (-micros("bookingdate")).alias("k2"),
         F.col("netamount").isNull().alias("k3"),
         (-F.col("netamount")).alias("k4"),
         F.col("testid").isNull().alias("k5"),

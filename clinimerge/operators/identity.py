@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinimerge.functions.text import empty_to_null
+from clinimerge.functions.text import empty_to_null, whole_days
 from clinimerge.operators.cleanse import dedupe_registrations
-from clinimerge.operators.common import checkpoint, dense_ids
+from clinimerge.operators.common import asc_nulls_last, checkpoint, dense_ids, top1
 
 # Identifiers with more distinct names than this are shared and identify nobody.
 SHARED_LIMITS = {"mobile": 10, "email": 10, "patientid": 4, "uid": 4}
@@ -229,7 +229,7 @@ def candidate_pairs(blocks: DataFrame, records: DataFrame) -> DataFrame:
     b = side.select("labname", "keytype", "keyvalue", *[F.col(c).alias("b_" + c) for c in PAIR_SIDE])
     pairs = a.join(b, ["labname", "keytype", "keyvalue"]).where(F.col("a_personid") > F.col("b_personid"))
     days = F.abs(
-        ((F.unix_micros("a_joiningdate") - F.unix_micros("b_joiningdate")) / F.lit(86400000000)).cast("bigint")
+        whole_days(F.col("a_joiningdate"), F.col("b_joiningdate"))
     )
     cand = F.col("a_birthyear").isNull() | F.col("b_birthyear").isNull() | (
         F.abs(F.col("a_birthyear") - F.col("b_birthyear")) < 15
@@ -278,3 +278,114 @@ def pull_related_history(batch: DataFrame, history: DataFrame) -> DataFrame:
     by_a = history.join(ph, (history.labname == ph.labname) & (history.alternatemobileid == ph._k), "left_semi")
     related = by_pid.unionByName(by_m).unionByName(by_a).distinct().withColumn("from_history", F.lit(True))
     return batch.withColumn("from_history", F.lit(False)).unionByName(related).distinct()
+
+
+# ---------------------------------------------------------------- record maintenance
+
+
+def _phones(records: DataFrame, *cols) -> DataFrame:
+    """One row per record and phone id (either phone column)."""
+    return records.select(*cols, F.explode(F.array("mobileid", "alternatemobileid")).alias("phone")).where(
+        F.col("phone").isNotNull()
+    )
+
+
+def min_person_per_patient(records: DataFrame) -> DataFrame:
+    """Smallest person id per (labname, patientid) over its own records and same-name
+    records sharing a phone id with one of them (either column against either), one hop."""
+    own = records.where(F.col("patientid").isNotNull()).select("labname", "patientid", "personid")
+    mine = _phones(records.where(F.col("patientid").isNotNull() & F.col("name").isNotNull()), "labname", "patientid", "name")
+    others = _phones(records.where(F.col("name").isNotNull()), "labname", "name", "personid")
+    shared = mine.join(others, ["labname", "name", "phone"]).select("labname", "patientid", "personid")
+    return own.unionByName(shared).groupBy("labname", "patientid").agg(F.min("personid").alias("minpersonid"))
+
+
+def attach_nameless_records(records: DataFrame) -> DataFrame:
+    """Per (labname, pid): if its named records are one person, every record of the pid joins
+    that person; if none is named, all take the smallest person id; else nothing changes."""
+    groups = (
+        records.where(F.col("pid").isNotNull())
+        .groupBy("labname", "pid")
+        .agg(
+            F.count_distinct(F.when(F.col("name").isNotNull(), F.col("personid"))).alias("_named_persons"),
+            F.min(F.when(F.col("name").isNotNull(), F.col("personid"))).alias("_named_min"),
+            F.count(F.col("name")).alias("_named_rows"),
+            F.min("personid").alias("_min"),
+        )
+        .select(
+            "labname", "pid",
+            F.when(F.col("_named_persons") == 1, F.col("_named_min"))
+            .when(F.col("_named_rows") == 0, F.col("_min"))
+            .alias("_target"),
+        )
+    )
+    return records.join(groups, ["labname", "pid"], "left").withColumn(
+        "newpersonid", F.coalesce(F.col("_target"), F.col("personid"))
+    ).drop("_target")
+
+
+IMPUTE_FALLBACK_DAYS = 180
+
+
+def impute_demographics(records: DataFrame, fallback_days: int = IMPUTE_FALLBACK_DAYS) -> DataFrame:
+    """Fills birth year and gender of named records lacking both from the nearest-in-time donor.
+
+    Donors share (pid, name) or (mobileid, name) and know a birth year or gender; the
+    fewest days between joining dates wins, then a phone donor, then the smaller person id.
+    Without such a donor, a same-pid donor of any name within ``fallback_days`` is used.
+    One row per recipient record (``groupkey`` identifies a record).
+    """
+    recipients = records.where(F.col("name").isNotNull() & F.col("birthyear").isNull() & F.col("gender").isNull()).select(
+        "groupkey", "personid", "labname", "pid", "mobileid", "name", "joiningdate"
+    )
+    donors = records.where(F.col("birthyear").isNotNull() | F.col("gender").isNotNull()).select(
+        "labname", "pid", "mobileid", "name",
+        F.col("personid").alias("donorid"), F.col("joiningdate").alias("_djoin"),
+        F.col("birthyear").alias("_by"), F.col("gender").alias("_g"),
+    )
+
+    def candidates(on, via, max_days=None):
+        d = donors.select("labname", *[c for c in on if c != "labname"], "donorid", "_djoin", "_by", "_g")
+        r = recipients.join(d, list(on))
+        days = F.abs(whole_days(F.col("joiningdate"), F.col("_djoin")))
+        r = r.withColumn("_days", days).withColumn("_via", F.lit(via))
+        if max_days is not None:
+            r = r.where(F.col("_days") <= max_days)
+        return r.select("groupkey", "donorid", "_days", "_via", "_by", "_g")
+
+    order = [asc_nulls_last("_days"), F.col("_via").asc(), F.col("donorid").asc()]
+    first = candidates(["labname", "pid", "name"], 1).unionByName(candidates(["labname", "mobileid", "name"], 0))
+    best = top1(first, ["groupkey"], order)
+    fallback = top1(candidates(["labname", "pid"], 1, fallback_days), ["groupkey"], order)
+    fallback = fallback.join(best.select("groupkey"), "groupkey", "left_anti")
+    chosen = best.unionByName(fallback)
+    return recipients.join(chosen, "groupkey", "left").select(
+        "personid", "labname", F.col("_by").alias("birthyear"), F.col("_g").alias("gender"), "donorid"
+    )
+
+
+def update_fingerprint_map(previous: DataFrame | None, mappings: DataFrame) -> DataFrame:
+    """Per (patientid, patienthash, labname): the greatest local id and smallest person id over old and new maps."""
+    allm = mappings if previous is None else previous.select(*mappings.columns).unionByName(mappings)
+    return allm.groupBy("patientid", "patienthash", "labname").agg(
+        F.max("localid").alias("localid"), F.min("remoteid").alias("remoteid")
+    )
+
+
+def profile_identifier_owners(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """For identifiers of a batch, how many stored persons use each under each name, and the smallest.
+
+    Kinds: 'pid' and 'mobile' (either phone column). Only names longer than 2 letters count.
+    """
+    def ids(df, *extra):
+        pid = df.where(F.col("pid").isNotNull()).select(F.lit("pid").alias("kind"), F.col("pid").alias("identifier"), "labname", *extra)
+        ph = _phones(df, "labname", *extra).select(F.lit("mobile").alias("kind"), F.col("phone").alias("identifier"), "labname", *extra)
+        return pid.unionByName(ph)
+
+    wanted = ids(batch).distinct()
+    stored = ids(history.where(F.length("name") > 2), "name", "personid")
+    return (
+        stored.join(wanted, ["kind", "identifier", "labname"], "left_semi")
+        .groupBy("kind", "identifier", "labname", "name")
+        .agg(F.count_distinct("personid").alias("persons"), F.min("personid").alias("minpersonid"))
+    )
