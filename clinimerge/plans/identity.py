@@ -169,3 +169,17 @@ def encounter_lookup(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("labname", "patientid", "encounterid")
         .agg(F.min("finalpersonid").alias("personid"))
     )
+
+
+def impute_demographics(spark: SparkSession, folder: str) -> DataFrame:
+    return identity.impute_demographics(RegistrationState(spark, folder).records)
+
+
+def attach_nameless_records(spark: SparkSession, folder: str) -> DataFrame:
+    return identity.attach_nameless_records(RegistrationState(spark, folder).records).select(
+        "personid", "labname", "pid", "name", "newpersonid"
+    )
+
+
+def min_person_per_patient(spark: SparkSession, folder: str) -> DataFrame:
+    return identity.min_person_per_patient(RegistrationState(spark, folder).records)
