@@ -213,6 +213,12 @@ PAIR_SIDE = ("personid", "name", "birthyear", "gender", "joiningdate")
 
 
 def candidate_pairs(blocks: DataFrame, records: DataFrame) -> DataFrame:
+    """Pairs of named records sharing a block within a tenant, higher person id first
+    (see :func:`candidate_pairs_by_block`), one row per pair whatever blocks it shares."""
+    return candidate_pairs_by_block(blocks, records).drop("keytype").distinct()
+
+
+def candidate_pairs_by_block(blocks: DataFrame, records: DataFrame) -> DataFrame:
     """Pairs of named records sharing a block within a tenant, higher person id first.
 
     Records are reduced to distinct (block, person, name, birth year, gender, joining date)
@@ -235,7 +241,7 @@ def candidate_pairs(blocks: DataFrame, records: DataFrame) -> DataFrame:
         F.abs(F.col("a_birthyear") - F.col("b_birthyear")) < 15
     )
     return pairs.select(
-        "labname", "a_personid", "b_personid", "a_name", "b_name", "a_birthyear", "b_birthyear",
+        "labname", "keytype", "a_personid", "b_personid", "a_name", "b_name", "a_birthyear", "b_birthyear",
         "a_gender", "b_gender", days.alias("days_apart"), cand.alias("candidate"),
     ).distinct()
 

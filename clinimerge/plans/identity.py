@@ -183,3 +183,48 @@ def attach_nameless_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def min_person_per_patient(spark: SparkSession, folder: str) -> DataFrame:
     return identity.min_person_per_patient(RegistrationState(spark, folder).records)
+
+
+AS_OF_YEAR = 2025
+
+
+def score_name_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate pairs with the edit-distance decision and, for unmatched pairs, the name grade."""
+    from clinimerge.operators import fuzzy
+
+    pairs = candidate_pairs(spark, folder).where("candidate")
+    return fuzzy.score_candidate_pairs(identity.match_by_edit_distance(pairs), AS_OF_YEAR).select(
+        "labname", "a_personid", "b_personid", "a_name", "b_name", "a_birthyear", "b_birthyear", "a_gender",
+        "b_gender", "matched", "score",
+    )
+
+
+def accepted_match_edges(spark: SparkSession, folder: str) -> DataFrame:
+    from clinimerge.operators import fuzzy
+
+    return fuzzy.accepted_match_edges(score_name_pairs(spark, folder))
+
+
+def resolved_records(st: RegistrationState, rounds: int = 2):
+    from clinimerge.operators import fuzzy
+
+    return fuzzy.resolve_identities(st.records, rounds=rounds, current_year=AS_OF_YEAR)
+
+
+def resolve_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every deduplicated registration with its initial and final person id after two rounds."""
+    st = RegistrationState(spark, folder)
+    recs, _ = resolved_records(st)
+    return recs.select("labname", "encounterid", "patientid", "patienthash", "name", "initialpersonid", "personid")
+
+
+def review_near_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-miss pairs in phone or e-mail blocks whose person ids survive resolution, one row per side."""
+    from clinimerge.operators import fuzzy
+
+    st = RegistrationState(spark, folder)
+    final, _ = resolved_records(st)
+    recs = identity.attach_email_ids(st.records, st.index, st.blacklist)
+    pairs = fuzzy.block_pairs(recs, with_email=True).where(F.col("candidate") & F.col("keytype").isin("mobile", "email"))
+    scored = fuzzy.score_candidate_pairs(identity.match_by_edit_distance(pairs), AS_OF_YEAR)
+    return fuzzy.near_misses(scored, final.select("personid"))
