@@ -1,0 +1,37 @@
+"""Name grading on hand-traced pairs (all names are made up)."""
+
+import pytest
+
+from clinimerge.functions.namescore import edit_distance, name_score, strip_relations
+
+CASES = [
+    ("ravi kumar", "ravi kumar", 1990, 1990, "male", "male", 1),
+    ("ravi kumar", "ravi kumat", 1990, 1960, None, "female", 4),
+    ("ravi kumar", "ravi kumra", 1990, 1990, "male", "male", 11),
+    ("sunita sharma", "s sharma", 1980, 1980, "female", "female", 3),
+    ("baby ravi", "ravi", 2020, 2020, "male", "male", 0),
+    ("anil kumar singh", "anil kumar singh", 1970, 1970, "male", None, 0),
+    ("ravi", "ravi", None, None, None, None, 1),
+    ("ravi", "ravindra", 1990, 1990, "male", "male", 1),
+    ("ravi", "ravindra", 1990, 1993, "male", "male", 0),
+    (None, "ravi", None, None, None, None, 0),
+]
+
+
+@pytest.mark.parametrize("a,b,ya,yb,ga,gb,expected", CASES)
+def test_traced_grades(a, b, ya, yb, ga, gb, expected):
+    assert name_score(a, b, ya, yb, ga, gb, 2025) == expected
+
+
+def test_spaced_markers_cut_inside_words():
+    # The spaced two-letter markers are searched without spaces, so "s o" inside a name cuts it.
+    assert strip_relations("vikas oberoi") == "vika"
+    assert strip_relations("ravi so mohan") == "ravi"
+    assert strip_relations("mrs sita devi") == "sita devi"
+    assert strip_relations("ramesh mr anil kumar") == "anil kumar"
+
+
+def test_edit_distance():
+    assert edit_distance("kumar", "kumra") == 2
+    assert edit_distance("", "abc") == 3
+    assert edit_distance("kitten", "sitting") == 3
