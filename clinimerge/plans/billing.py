@@ -113,3 +113,90 @@ def daily_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_daily_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     return facts.daily_distinct_counts(_lines(spark, folder), approximate=True)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) stating what some
+# of the jobs above return; the tests compare each job with its statement.
+
+DAILY_DISTINCT_COUNTS_SQL = """
+select labname, cast(bookingdate as date) as day, count(distinct patientid) as patients,
+       count(distinct bookingid) as bookings, count(*) as lines
+from bill_lines where bookingdate is not null group by 1, 2
+"""
+
+GOOD_BILL_LINE_PREDICATE = """
+    coalesce(srcbaddata, true) = false and coalesce(srcbaddata1, true) = false and coalesce(srcbaddata2, true) = false
+    and bookingid is not null and not regexp_matches(bookingid, '^\\s*$')
+    and patientid is not null and not regexp_matches(patientid, '^\\s*$')
+    and bookingdate is not null and testid is not null and not regexp_matches(testid, '^\\s*$')
+"""
+
+BILL_HEADERS_SQL = f"""
+select distinct labname, patientid, encounterid, bookingid, bookingdate, centreid, referalid, channelid
+from bill_lines where {GOOD_BILL_LINE_PREDICATE}
+"""
+
+FLAG_ORPHAN_LINES_SQL = """
+select b.labname, b.encounterid, b.bookingid, b.testid,
+       not exists (select 1 from registrations r where r.labname = b.labname and r.encounterid = b.encounterid) as orphan
+from bill_lines b
+"""
+
+DERIVE_LINE_AMOUNTS_SQL = """
+select labname, bookingid, itemrow, productcode, list_amount + tax_amount as gross,
+  case when coalesce(override_amount, 0) > 0 then coalesce(list_amount, 0) - coalesce(override_amount, 0)
+       when coalesce(list_amount, 0) >= coalesce(billed_amount, 0) then coalesce(list_amount, 0) - coalesce(billed_amount, 0)
+       else -coalesce(adjustment_amount, 0) end as discount,
+  case when coalesce(override_amount, 0) > 0 then coalesce(override_amount, 0)
+       when coalesce(list_amount, 0) >= coalesce(billed_amount, 0) then coalesce(billed_amount, 0)
+       else coalesce(list_amount, 0) + coalesce(adjustment_amount, 0) + coalesce(tax_amount, 0) end as net
+from invoice_lines
+"""
+
+DECODE_CODES_SQL = """
+select labname, bookingid, testid, channelid,
+  case lower(channelid) when 'h' then 'corp. health check up' when 'a' then 'courier' when 'g' then 'general practitioner'
+    when 'i' then 'international' when 'r' then 'corp. walk-in' when 'o' then 'on-site camp ' when 'p' then 'digital'
+    when 'w' then 'walk-in' when 'v' then 'cc home visit' when 'm' then 'home visit' end as channel_label,
+  billstatusid,
+  case lower(billstatusid) when 'a' then 'add on test' when 'r' then 'repeat' when 't' then 'tnp'
+    when 'c' then 'cancelled' when 'f' then 'free test' end as billstatus_label
+from bill_lines
+"""
+
+JOIN_INVOICE_PRODUCT_CODES_SQL = """
+with inv as (
+  select *, case when regexp_full_match(productcode, '[0-9]+')
+                 then case when ltrim(productcode, '0') = '' then '0' else ltrim(productcode, '0') end
+                 else productcode end as k
+  from invoice_lines)
+select b.labname, b.bookingid, b.testid, b.parentproductcode, i.itemrow as inv_itemrow, i.productcode as inv_productcode,
+       i.list_amount
+from bill_lines b left join inv i
+  on i.labname = b.labname and i.bookingid = b.bookingid and i.k = b.parentproductcode
+"""
+
+BOOKING_NET_TOTALS_SQL = """
+with s as (select distinct * from bill_lines),
+chosen as (
+  select labname, bookingid, netamount from (
+    select *, row_number() over (partition by labname, bookingid, packageid
+      order by case when srcbaddata = false then 0 else 1 end, bookingdate desc nulls last,
+               netamount desc nulls last, testid asc nulls last) as rn
+    from s where packageid is not null) where rn = 1),
+counted as (
+  select labname, bookingid, netamount from s where packageid is null
+  union all select labname, bookingid, netamount from chosen)
+select labname, bookingid, cast(sum(cast(netamount as decimal(38, 2))) as decimal(38, 2)) as net
+from counted where bookingid is not null group by 1, 2
+"""
+
+EARLIEST_BILL_VERSIONS_SQL = """
+with h as (
+  select *, sha256(concat_ws('|', coalesce(labname, ''), coalesce(bookingid, ''), coalesce(encounterid, ''),
+      coalesce(patientid, ''), coalesce(strftime(bookingdate, '%Y-%m-%d'), ''), coalesce(testid, ''),
+      coalesce(cast(netamount as varchar), ''))) as bookinghash
+  from bill_lines)
+select bookinghash, labname, bookingid, testid, insertedon from h
+where insertedon = (select min(insertedon) from h h2 where h2.bookinghash = h.bookinghash)
+"""

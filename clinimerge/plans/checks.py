@@ -81,3 +81,17 @@ def derive_tables(spark: SparkSession, folder: str, state: str | None = None) ->
     if out is None:
         out = spark.createDataFrame([], "tablename string, priority bigint, rowcount bigint")
     return out
+
+
+# Reference SQL (DuckDB dialect) stating what some of the jobs above return.
+
+TABLE_ROW_COUNTS_SQL = " union all ".join(
+    f"select '{t}' as tablename, case when count(*) = 0 then -1 else count(*) end as rowcount from {t}" for t in COUNTED_TABLES
+)
+
+SLOW_TASK_REPORT_SQL = """
+select distinct pipelineid, taskname, starttime, endtime, status,
+  printf('%02d:%02d:%02d', totalexecutiontime // 3600, (totalexecutiontime % 3600) // 60, totalexecutiontime % 60) as duration
+from audit_log
+where currentdate = (select max(currentdate) from audit_log) and totalexecutiontime >= 900
+"""

@@ -73,3 +73,35 @@ def flag_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_patient_code(spark: SparkSession, folder: str) -> DataFrame:
     return conform.current_patient_code(_regs(spark, folder))
+
+
+# Reference SQL (DuckDB dialect) stating what some of the jobs above return.
+
+CURRENT_PATIENT_CODE_SQL = """
+select labname, encounterid, patientid, updateddate from (
+  select *, row_number() over (partition by labname, encounterid
+    order by updateddate desc nulls last, upd_dt desc nulls last, patientid asc nulls last) as rn
+  from registrations) where rn = 1
+"""
+
+FLAG_KEY_CONFLICTS_SQL = """
+with per_code as (
+  select labname, encounterid, patientid, count(distinct name) as names_count
+  from registrations group by 1, 2, 3),
+per_enc as (
+  select labname, encounterid, count(distinct patientid) as codes_count from registrations group by 1, 2)
+select c.labname, c.encounterid, c.patientid, c.names_count, c.names_count > 1 as name_conflict,
+       e.codes_count, e.codes_count > 1 as code_conflict
+from per_code c join per_enc e on c.labname = e.labname and c.encounterid = e.encounterid
+"""
+
+FLAG_BAD_REGISTRATIONS_SQL = """
+with f as (
+  select encounterid, labname,
+    nullif(concat_ws(' || ',
+      case when coalesce(srcbaddata, true) then 'srcbaddata' end,
+      case when joiningdate is null then 'joiningdate does not exist' end,
+      case when patientid is null or regexp_matches(patientid, '^\\s*$') then 'patientid does not exist' end), '') as badreasons
+  from registrations)
+select encounterid, labname, badreasons is not null as baddata, badreasons from f
+"""

@@ -46,3 +46,30 @@ def conform_results(spark: SparkSession, folder: str) -> DataFrame:
 
 def extend_biomarker_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.extend_biomarker_catalog(None, _results(spark, folder), read_table(spark, folder, "biomarker_map"))
+
+
+# Reference SQL (DuckDB dialect) stating what some of the jobs above return.
+
+CLEAN_LABELS_SQL = """
+select labname, bookingid, biomarkerid,
+  translate(regexp_replace(testname, '\\s+', ' ', 'g'), ',{}', ';[]') as testname,
+  translate(regexp_replace(biomarkername, '\\s+', ' ', 'g'), ',{}', ';[]') as biomarkername
+from lab_results
+"""
+
+STAMP_BIOMARKERS_SQL = """
+select labname, bookingid, biomarkerid,
+  case when testname is null and biomarkername is null and unit is null then null else
+    coalesce(regexp_replace(lower(testname), '[^a-z0-9&-]', '', 'g'), '') || '__' ||
+    coalesce(regexp_replace(lower(biomarkername), '[^a-z0-9&-]', '', 'g'), '') || '__' ||
+    coalesce(regexp_replace(lower(unit), '\\s', '', 'g'), '') end as stamp
+from lab_results
+"""
+
+CONFORM_RESULTS_SQL = """
+with b as (
+  select labname, bookingid, min(bookingdate) as bookingdate from bill_lines
+  where bookingdate > timestamp '2022-01-01 00:00:00' group by 1, 2)
+select r.labname, r.bookingid, r.encounterid, r.patientid, r.testid, r.biomarkerid, r.result, b.bookingdate
+from lab_results r join b on r.labname = b.labname and r.bookingid = b.bookingid
+"""
