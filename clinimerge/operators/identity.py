@@ -148,22 +148,20 @@ def propagate_min_id(edges: DataFrame, hops: int | None = 4) -> DataFrame:
     Level 1 is each id's smallest direct target; level k takes, over all direct targets,
     the smaller of the target and its level k-1 answer. Edges are never followed
     backwards, so this is not connected components. ``hops=None`` iterates until nothing
-    changes, checkpointing each level.
+    changes. Each level is checkpointed, and the loop stops early once a level changes
+    nothing (every later level would equal it), so short chains cost few passes.
     """
-    e = edges.select("src", "dst").distinct()
-    best = e.groupBy("src").agg(F.min("dst").alias("dst"))
-    if hops is not None:
-        for _ in range(2, hops + 1):
-            best = _step(e, best)
-        return best
-    e = checkpoint(e)
-    best = checkpoint(best)
-    while True:
-        nxt = checkpoint(_step(e, best))
-        changed = nxt.join(best.withColumnRenamed("dst", "_old"), "src").where(F.col("dst") != F.col("_old")).limit(1).count()
+    e = checkpoint(edges.select("src", "dst").distinct(), "edges")
+    best = checkpoint(e.groupBy("src").agg(F.min("dst").alias("dst")), "reach")
+    level = 1
+    while hops is None or level < hops:
+        nxt = checkpoint(_step(e, best), "reach")
+        level += 1
+        changed = nxt.join(best.withColumnRenamed("dst", "_old"), "src").where(F.col("dst") != F.col("_old"))
+        if changed.isEmpty():
+            return nxt
         best = nxt
-        if changed == 0:
-            return best
+    return best
 
 
 def relabel(records: DataFrame, mapping: DataFrame, id_col: str = "personid") -> DataFrame:
