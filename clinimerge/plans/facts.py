@@ -20,7 +20,8 @@ from clinimerge.sources.tables import read_table
 class FactState:
     """Cleansed inputs and facts of one folder for one person lookup, built lazily once."""
 
-    def __init__(self, spark: SparkSession, folder: str, persons: DataFrame, person_keys=facts.PERSON_KEYS):
+    def __init__(self, spark: SparkSession, folder: str, persons: DataFrame, person_keys=facts.PERSON_KEYS, batch_id=None):
+        self.batch_id = batch_id
         self.spark = spark
         self.folder = folder
         self.persons = persons
@@ -33,13 +34,22 @@ class FactState:
             self._cache[name] = build()
         return self._cache[name]
 
+    def _feed(self, name: str) -> DataFrame:
+        df = read_table(self.spark, self.folder, name)
+        if self.batch_id is not None:
+            df = df.where(F.col("batch_id") == self.batch_id)
+        return df.drop("batch_id") if "batch_id" in df.columns else df
+
     @property
     def lines(self) -> DataFrame:
-        return read_table(self.spark, self.folder, "bill_lines")
+        return self._feed("bill_lines")
 
     @property
     def good_registrations(self) -> DataFrame:
-        return self.registrations.good()
+        good = self.registrations.good()
+        if self.batch_id is not None:
+            good = good.where(F.col("batch_id") == self.batch_id)
+        return good
 
     @property
     def visits(self) -> DataFrame:
@@ -64,7 +74,7 @@ class FactState:
     @property
     def keyed_results(self) -> DataFrame:
         def build():
-            results = cleanse.cleanse_lab_results_full(read_table(self.spark, self.folder, "lab_results"))
+            results = cleanse.cleanse_lab_results_full(self._feed("lab_results"))
             return checkpoint(facts.with_result_keys(results, read_table(self.spark, self.folder, "biomarker_map")), "results")
 
         return self._get("keyed_results", build)

@@ -36,8 +36,14 @@ def current_marks(spark: SparkSession, folder: str, state: str | None) -> DataFr
     return read_table(spark, folder, "watermarks")
 
 
+def archive_folder(state: str) -> str:
+    """Folder of the feed archives under a state folder; each feed is ``<name>.parquet`` in it."""
+    return f"{state.rstrip('/')}/archive"
+
+
 def extract_increment(
-    spark: SparkSession, folder: str, feed_name: str, as_of: dt.date = DEFAULT_AS_OF, state: str | None = None
+    spark: SparkSession, folder: str, feed_name: str, as_of: dt.date = DEFAULT_AS_OF, state: str | None = None,
+    marks: DataFrame | None = None,
 ) -> DataFrame:
     """Reads one feed's new batch, archives it under the run date, then advances its mark.
 
@@ -46,14 +52,16 @@ def extract_increment(
     logged; for registrations it raises, which stops the run.
     """
     feed = extract.FEEDS[feed_name]
-    marks = current_marks(spark, folder, state)
+    if marks is None:
+        marks = current_marks(spark, folder, state)
     mark = extract.read_mark(marks, feed_name)
     batch = extract.incremental_extract(read_table(spark, folder, feed_name), feed, mark, as_of)
-    archive_root = _state(spark, state, f"archive/{feed_name}")
+    archive_root = _state(spark, state, f"archive/{feed_name}.parquet")
     batch_id = as_of.isoformat()
     sinks.archive_batch(batch, archive_root, batch_id)
     archived = sinks.read_archive(spark, archive_root)
-    new = extract.next_marks(marks, {feed_name: archived.drop("batch_id")})
+    base = current_marks(spark, folder, state)
+    new = extract.next_marks(base, {feed_name: archived.drop("batch_id")})
     sinks.write_version(new, _state(spark, state, "marks"))
     this_batch = archived.where(F.col("batch_id") == batch_id).drop("batch_id")
     if this_batch.isEmpty():
