@@ -1,0 +1,323 @@
+"""Double Metaphone phonetic codes (after Lawrence Philips' published algorithm).
+
+``double_metaphone(word)`` returns a primary and an alternate code of at most four
+characters. It is a per-token helper: the Spark job encodes each distinct token once and
+joins the codes back (see :func:`clinimerge.operators.fuzzy.match_by_sound`).
+"""
+
+from __future__ import annotations
+
+VOWELS = set("AEIOUY")
+MAX_CODE = 4
+
+
+class _Coder:
+    def __init__(self, word: str):
+        self.w = word.upper()
+        self.n = len(self.w)
+        self.primary: list[str] = []
+        self.alternate: list[str] = []
+        self.slavo_germanic = any(s in self.w for s in ("W", "K", "CZ", "WITZ"))
+
+    def at(self, i: int) -> str:
+        return self.w[i] if 0 <= i < self.n else ""
+
+    def sub(self, start: int, length: int) -> str:
+        if start < 0:
+            return ""
+        return self.w[start:start + length]
+
+    def has(self, start: int, length: int, *options: str) -> bool:
+        return self.sub(start, length) in options
+
+    def vowel(self, i: int) -> bool:
+        return self.at(i) in VOWELS
+
+    def add(self, main: str, alt: str | None = None) -> None:
+        self.primary.append(main)
+        self.alternate.append(main if alt is None else alt)
+
+    def done(self) -> bool:
+        return len("".join(self.primary)) >= MAX_CODE and len("".join(self.alternate)) >= MAX_CODE
+
+
+def _c(c: _Coder, i: int) -> int:
+    if i > 1 and not c.vowel(i - 2) and c.has(i - 1, 3, "ACH") and c.at(i + 2) != "I" and (
+        c.at(i + 2) != "E" or c.has(i - 2, 6, "BACHER", "MACHER")
+    ):
+        c.add("K")
+        return i + 2
+    if i == 0 and c.has(i, 6, "CAESAR"):
+        c.add("S")
+        return i + 2
+    if c.has(i, 4, "CHIA"):
+        c.add("K")
+        return i + 2
+    if c.has(i, 2, "CH"):
+        if i > 0 and c.has(i, 4, "CHAE"):
+            c.add("K", "X")
+            return i + 2
+        if i == 0 and (c.has(i + 1, 5, "HARAC", "HARIS") or c.has(i + 1, 3, "HOR", "HYM", "HIA", "HEM")) and not c.has(0, 5, "CHORE"):
+            c.add("K")
+            return i + 2
+        if (
+            c.has(0, 4, "VAN ", "VON ") or c.has(0, 3, "SCH") or c.has(i - 2, 6, "ORCHES", "ARCHIT", "ORCHID")
+            or c.at(i + 2) in ("T", "S")
+            or ((c.at(i - 1) in ("A", "O", "U", "E") or i == 0) and c.at(i + 2) in ("L", "R", "N", "M", "B", "H", "F", "V", "W", " "))
+        ):
+            c.add("K")
+        elif i > 0:
+            c.add("K", "X") if c.has(0, 2, "MC") else c.add("X", "K")
+        else:
+            c.add("X")
+        return i + 2
+    if c.has(i, 2, "CZ") and not c.has(i - 2, 4, "WICZ"):
+        c.add("S", "X")
+        return i + 2
+    if c.has(i + 1, 3, "CIA"):
+        c.add("X")
+        return i + 3
+    if c.has(i, 2, "CC") and not (i == 1 and c.at(0) == "M"):
+        if c.at(i + 2) in ("I", "E", "H") and not c.has(i + 2, 2, "HU"):
+            if (i == 1 and c.at(i - 1) == "A") or c.has(i - 1, 5, "UCCEE", "UCCES"):
+                c.add("KS")
+            else:
+                c.add("X")
+            return i + 3
+        c.add("K")
+        return i + 2
+    if c.has(i, 2, "CK", "CG", "CQ"):
+        c.add("K")
+        return i + 2
+    if c.has(i, 2, "CI", "CE", "CY"):
+        c.add("S", "X") if c.has(i, 3, "CIO", "CIE", "CIA") else c.add("S")
+        return i + 2
+    c.add("K")
+    if c.has(i + 1, 2, " C", " Q", " G"):
+        return i + 3
+    if c.at(i + 1) in ("C", "K", "Q") and not c.has(i + 1, 2, "CE", "CI"):
+        return i + 2
+    return i + 1
+
+
+def _g(c: _Coder, i: int) -> int:
+    nxt = c.at(i + 1)
+    if nxt == "H":
+        if i > 0 and not c.vowel(i - 1):
+            c.add("K")
+            return i + 2
+        if i == 0:
+            c.add("J") if c.at(i + 2) == "I" else c.add("K")
+            return i + 2
+        if (i > 1 and c.at(i - 2) in ("B", "H", "D")) or (i > 2 and c.at(i - 3) in ("B", "H", "D")) or (i > 3 and c.at(i - 4) in ("B", "H")):
+            return i + 2
+        if i > 2 and c.at(i - 1) == "U" and c.at(i - 3) in ("C", "G", "L", "R", "T"):
+            c.add("F")
+        elif i > 0 and c.at(i - 1) != "I":
+            c.add("K")
+        return i + 2
+    if nxt == "N":
+        if i == 1 and c.vowel(0) and not c.slavo_germanic:
+            c.add("KN", "N")
+        elif not c.has(i + 2, 2, "EY") and nxt != "Y" and not c.slavo_germanic:
+            c.add("N", "KN")
+        else:
+            c.add("KN")
+        return i + 2
+    if c.has(i + 1, 2, "LI") and not c.slavo_germanic:
+        c.add("KL", "L")
+        return i + 2
+    if i == 0 and (nxt == "Y" or c.has(i + 1, 2, "ES", "EP", "EB", "EL", "EY", "IB", "IL", "IN", "IE", "EI", "ER")):
+        c.add("K", "J")
+        return i + 2
+    if (c.has(i + 1, 2, "ER") or nxt == "Y") and not c.has(0, 6, "DANGER", "RANGER", "MANGER") and c.at(i - 1) not in ("E", "I") and not c.has(i - 1, 3, "RGY", "OGY"):
+        c.add("K", "J")
+        return i + 2
+    if nxt in ("E", "I", "Y") or c.has(i - 1, 4, "AGGI", "OGGI"):
+        if c.has(0, 4, "VAN ", "VON ") or c.has(0, 3, "SCH") or c.has(i + 1, 2, "ET"):
+            c.add("K")
+        elif c.has(i + 1, 4, "IER "):
+            c.add("J")
+        else:
+            c.add("J", "K")
+        return i + 2
+    c.add("K")
+    return i + 2 if nxt == "G" else i + 1
+
+
+def _s(c: _Coder, i: int) -> int:
+    if c.has(i - 1, 3, "ISL", "YSL"):
+        return i + 1
+    if i == 0 and c.has(i, 5, "SUGAR"):
+        c.add("X", "S")
+        return i + 1
+    if c.has(i, 2, "SH"):
+        c.add("S") if c.has(i + 1, 4, "HEIM", "HOEK", "HOLM", "HOLZ") else c.add("X")
+        return i + 2
+    if c.has(i, 3, "SIO", "SIA") or c.has(i, 4, "SIAN"):
+        c.add("S") if c.slavo_germanic else c.add("S", "X")
+        return i + 3
+    if (i == 0 and c.at(i + 1) in ("M", "N", "L", "W")) or c.at(i + 1) == "Z":
+        c.add("S", "X")
+        return i + 2 if c.at(i + 1) == "Z" else i + 1
+    if c.has(i, 2, "SC"):
+        if c.at(i + 2) == "H":
+            if c.has(i + 3, 2, "OO", "ER", "EN", "UY", "ED", "EM"):
+                c.add("SK") if c.has(i + 3, 2, "ER", "EN") else c.add("SK")
+            elif i == 0 and not c.vowel(3) and c.at(3) != "W":
+                c.add("X", "S")
+            else:
+                c.add("X")
+            return i + 3
+        c.add("S") if c.at(i + 2) in ("I", "E", "Y") else c.add("SK")
+        return i + 3
+    if i == c.n - 1 and c.has(i - 2, 2, "AI", "OI"):
+        c.add("", "S")
+    else:
+        c.add("S")
+    return i + 2 if c.at(i + 1) in ("S", "Z") else i + 1
+
+
+def double_metaphone(word: str | None) -> tuple[str, str]:
+    """(primary, alternate) codes of one word; empty strings for an empty or NULL word."""
+    if not word:
+        return "", ""
+    c = _Coder(word)
+    i = 0
+    if c.has(0, 2, "GN", "KN", "PN", "WR", "PS"):
+        i = 1
+    if c.at(0) == "X":
+        c.add("S")
+        i = 1
+    while i < c.n and not c.done():
+        ch = c.at(i)
+        if ch in VOWELS:
+            if i == 0:
+                c.add("A")
+            i += 1
+        elif ch == "B":
+            c.add("P")
+            i += 2 if c.at(i + 1) == "B" else 1
+        elif ch == "Ç":
+            c.add("S")
+            i += 1
+        elif ch == "C":
+            i = _c(c, i)
+        elif ch == "D":
+            if c.has(i, 2, "DG"):
+                if c.at(i + 2) in ("I", "E", "Y"):
+                    c.add("J")
+                    i += 3
+                else:
+                    c.add("TK")
+                    i += 2
+            else:
+                c.add("T")
+                i += 2 if c.has(i, 2, "DT", "DD") else 1
+        elif ch == "F":
+            c.add("F")
+            i += 2 if c.at(i + 1) == "F" else 1
+        elif ch == "G":
+            i = _g(c, i)
+        elif ch == "H":
+            if (i == 0 or c.vowel(i - 1)) and c.vowel(i + 1):
+                c.add("H")
+                i += 2
+            else:
+                i += 1
+        elif ch == "J":
+            if c.has(i, 4, "JOSE") or c.has(0, 4, "SAN "):
+                c.add("H") if (i == 0 and c.at(i + 4) == " ") or c.has(0, 4, "SAN ") else c.add("J", "H")
+            elif i == 0 and not c.has(i, 4, "JOSE"):
+                c.add("J", "A")
+            elif c.vowel(i - 1) and not c.slavo_germanic and c.at(i + 1) in ("A", "O"):
+                c.add("J", "H")
+            elif i == c.n - 1:
+                c.add("J", "")
+            elif c.at(i + 1) not in ("L", "T", "K", "S", "N", "M", "B", "Z") and c.at(i - 1) not in ("S", "K", "L"):
+                c.add("J")
+            i += 2 if c.at(i + 1) == "J" else 1
+        elif ch == "K":
+            c.add("K")
+            i += 2 if c.at(i + 1) == "K" else 1
+        elif ch == "L":
+            if c.at(i + 1) == "L":
+                if (i == c.n - 3 and c.has(i - 1, 4, "ILLO", "ILLA", "ALLE")) or (
+                    (c.has(c.n - 2, 2, "AS", "OS") or c.at(c.n - 1) in ("A", "O")) and c.has(i - 1, 4, "ALLE")
+                ):
+                    c.add("L", "")
+                else:
+                    c.add("L")
+                i += 2
+            else:
+                c.add("L")
+                i += 1
+        elif ch == "M":
+            c.add("M")
+            umb = c.has(i - 1, 3, "UMB") and (i + 1 == c.n - 1 or c.has(i + 2, 2, "ER"))
+            i += 2 if umb or c.at(i + 1) == "M" else 1
+        elif ch in ("N", "Ñ"):
+            c.add("N")
+            i += 2 if c.at(i + 1) in ("N", "Ñ") else 1
+        elif ch == "P":
+            if c.at(i + 1) == "H":
+                c.add("F")
+                i += 2
+            else:
+                c.add("P")
+                i += 2 if c.at(i + 1) in ("P", "B") else 1
+        elif ch == "Q":
+            c.add("K")
+            i += 2 if c.at(i + 1) == "Q" else 1
+        elif ch == "R":
+            if i == c.n - 1 and not c.slavo_germanic and c.has(i - 2, 2, "IE") and not c.has(i - 4, 2, "ME", "MA"):
+                c.add("", "R")
+            else:
+                c.add("R")
+            i += 2 if c.at(i + 1) == "R" else 1
+        elif ch == "S":
+            i = _s(c, i)
+        elif ch == "T":
+            if c.has(i, 4, "TION") or c.has(i, 3, "TIA", "TCH"):
+                c.add("X")
+                i += 3
+            elif c.has(i, 2, "TH") or c.has(i, 3, "TTH"):
+                c.add("T") if c.has(i + 2, 2, "OM", "AM") or c.has(0, 4, "VAN ", "VON ") or c.has(0, 3, "SCH") else c.add("0", "T")
+                i += 2
+            else:
+                c.add("T")
+                i += 2 if c.at(i + 1) in ("T", "D") else 1
+        elif ch == "V":
+            c.add("F")
+            i += 2 if c.at(i + 1) == "V" else 1
+        elif ch == "W":
+            if c.has(i, 2, "WR"):
+                c.add("R")
+                i += 2
+                continue
+            if i == 0 and (c.vowel(i + 1) or c.has(i, 2, "WH")):
+                c.add("A", "F") if c.vowel(i + 1) else c.add("A")
+            if (i == c.n - 1 and c.vowel(i - 1)) or c.has(i - 1, 5, "EWSKI", "EWSKY", "OWSKI", "OWSKY") or c.has(0, 3, "SCH"):
+                c.add("", "F")
+            elif c.has(i, 4, "WICZ", "WITZ"):
+                c.add("TS", "FX")
+                i += 4
+                continue
+            i += 1
+        elif ch == "X":
+            if not (i == c.n - 1 and (c.has(i - 3, 3, "IAU", "EAU") or c.has(i - 2, 2, "AU", "OU"))):
+                c.add("KS")
+            i += 2 if c.at(i + 1) in ("C", "X") else 1
+        elif ch == "Z":
+            if c.at(i + 1) == "H":
+                c.add("J")
+                i += 2
+                continue
+            if c.has(i + 1, 2, "ZO", "ZI", "ZA") or (c.slavo_germanic and i > 0 and c.at(i - 1) != "T"):
+                c.add("S", "TS")
+            else:
+                c.add("S")
+            i += 2 if c.at(i + 1) == "Z" else 1
+        else:
+            i += 1
+    return "".join(c.primary)[:MAX_CODE], "".join(c.alternate)[:MAX_CODE]

@@ -121,3 +121,70 @@ def resolve_identities(records: DataFrame, rounds: int = 2, current_year: int =
         recs = checkpoint(identity.relabel(recs, mapping), "relabel")
         mappings.append((f"round{r}_fuzzy", mapping))
     return recs, mappings
+
+
+# ---------------------------------------------------------------- phonetic matching
+
+SOUND_DISTANCE = 2
+SOUND_YEARS = 5
+
+
+def phonetic_udf():
+    from clinimerge.functions.phonetic import double_metaphone
+
+    @pandas_udf("array<string>")
+    def codes(tokens: pd.Series) -> pd.Series:
+        out = []
+        for t in tokens:
+            p, a = double_metaphone(t)
+            out.append(sorted({c for c in (p, a) if c}))
+        return pd.Series(out)
+
+    return codes
+
+
+def token_codes(names: DataFrame) -> DataFrame:
+    """Phonetic codes of every distinct name token (each token is encoded once)."""
+    tokens = names.select(F.explode(F.split(F.col("name"), " ")).alias("token")).where(F.col("token") != "").distinct()
+    return checkpoint(tokens.withColumn("codes", phonetic_udf()(F.col("token"))), "token-codes")
+
+
+def match_by_sound(pairs: DataFrame) -> DataFrame:
+    """Candidate pairs whose names sound alike.
+
+    Tokens are compared by position over the shorter name: each must share a non-empty
+    Double Metaphone code with its counterpart and be within edit distance 2. Two-token
+    names with the same first token need only a shared code on the second. Birth years
+    must be unknown or within 5. Only matching pairs are returned.
+    """
+    years_ok = F.coalesce(F.abs(F.col("a_birthyear") - F.col("b_birthyear")) <= SOUND_YEARS, F.lit(True))
+    src = pairs.where(F.col("a_name").isNotNull() & F.col("b_name").isNotNull() & years_ok)
+    names = src.select(F.col("a_name").alias("name")).unionByName(src.select(F.col("b_name").alias("name")))
+    codes = token_codes(names)
+    distinct_names = src.select("a_name", "b_name").distinct()
+    a = distinct_names.select("a_name", "b_name", F.posexplode(F.split("a_name", " ")).alias("pos", "a_tok"))
+    b = distinct_names.select("a_name", "b_name", F.posexplode(F.split("b_name", " ")).alias("pos", "b_tok"))
+    aligned = (
+        a.join(b, ["a_name", "b_name", "pos"])
+        .join(codes.select(F.col("token").alias("a_tok"), F.col("codes").alias("a_codes")), "a_tok", "left")
+        .join(codes.select(F.col("token").alias("b_tok"), F.col("codes").alias("b_codes")), "b_tok", "left")
+    )
+    shared = F.coalesce(F.arrays_overlap("a_codes", "b_codes"), F.lit(False))
+    close = F.levenshtein("a_tok", "b_tok", SOUND_DISTANCE).between(0, SOUND_DISTANCE)
+    per_pair = aligned.groupBy("a_name", "b_name").agg(
+        F.count(F.lit(1)).alias("_aligned"),
+        F.count_if(shared & close).alias("_sound"),
+        F.max(F.when(F.col("pos") == 0, F.col("a_tok") == F.col("b_tok"))).alias("_same_first"),
+        F.max(F.when(F.col("pos") == 1, shared)).alias("_second_shared"),
+    )
+    na, nb = F.size(F.split("a_name", " ")), F.size(F.split("b_name", " "))
+    decided = per_pair.select(
+        "a_name", "b_name",
+        (
+            ((na == 2) & (nb == 2) & F.coalesce("_same_first", F.lit(False)) & F.coalesce("_second_shared", F.lit(False)))
+            | (F.col("_sound") == F.least(na, nb))
+        ).alias("soundmatch"),
+    ).where("soundmatch")
+    return src.join(decided, ["a_name", "b_name"]).select(
+        "labname", "a_personid", "b_personid", "a_name", "b_name", "a_birthyear", "b_birthyear", "soundmatch"
+    ).distinct()

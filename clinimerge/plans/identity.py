@@ -228,3 +228,10 @@ def review_near_misses(spark: SparkSession, folder: str) -> DataFrame:
     pairs = fuzzy.block_pairs(recs, with_email=True).where(F.col("candidate") & F.col("keytype").isin("mobile", "email"))
     scored = fuzzy.score_candidate_pairs(identity.match_by_edit_distance(pairs), AS_OF_YEAR)
     return fuzzy.near_misses(scored, final.select("personid"))
+
+
+def match_by_sound(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate pairs whose names sound alike token by token."""
+    from clinimerge.operators import fuzzy
+
+    return fuzzy.match_by_sound(candidate_pairs(spark, folder).where("candidate"))

@@ -1,0 +1,26 @@
+"""Phonetic codes and sound matching on made-up names."""
+
+from clinimerge.functions.phonetic import double_metaphone
+from clinimerge.operators import fuzzy
+
+
+def test_codes_of_common_spellings():
+    assert double_metaphone("smith") == ("SM0", "XMT")
+    assert double_metaphone("thomas")[0] == "TMS"
+    assert double_metaphone("philip")[0] == "FLP"
+    assert double_metaphone("sunita") == double_metaphone("suneeta")
+    assert double_metaphone("katherine")[0] == double_metaphone("catherine")[0]
+    assert double_metaphone("") == ("", "")
+    assert all(len(c) <= 4 for c in double_metaphone("mohammedali"))
+
+
+def test_sound_match(spark):
+    rows = [
+        ("l", 2, 1, "sunita rao", "suneeta rao", 1980, 1981),
+        ("l", 4, 3, "ravi kumar", "ravi kumaar", None, 1990),
+        ("l", 6, 5, "anil", "sunil", 1980, 1980),
+        ("l", 8, 7, "sunita rao", "suneeta rao", 1980, 1999),
+    ]
+    pairs = spark.createDataFrame(rows, "labname string, a_personid bigint, b_personid bigint, a_name string, b_name string, a_birthyear bigint, b_birthyear bigint")
+    got = sorted((r.a_personid, r.b_personid) for r in fuzzy.match_by_sound(pairs).collect())
+    assert got == [(2, 1), (4, 3)]
