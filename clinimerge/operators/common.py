@@ -64,31 +64,40 @@ def dense_ids(
     """Number the (distinct) rows of ``df`` 1, 2, ... in ascending ``order``, per ``group``.
 
     ``base`` shifts the numbering: an int, or a DataFrame of ``group`` columns and ``base``
-    (the largest id already used per group). Avoids a single-partition window: rows are
-    range-partitioned on the sort key and checkpointed so the sampled boundaries are fixed,
-    numbered within each partition, then shifted by the row counts of earlier partitions.
+    (the largest id already used per group). No single-partition window over the rows:
+    they are range-partitioned on the sort key, sorted within partitions and stamped with
+    their position, then checkpointed so the sampled boundaries stay fixed. Ids are the
+    position within the (partition, group) plus the row counts of earlier partitions; only
+    those per-partition counts (one row per partition and group) are gathered together.
     """
     spark = df.sparkSession
     keys = list(group) + list(order)
+    sort = [F.col(k).asc_nulls_first() for k in keys]
     n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     staged = checkpoint(
-        df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys]).withColumn("_part", F.spark_partition_id())
+        df.repartitionByRange(n, *sort)
+        .sortWithinPartitions(*sort)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id()),
+        "dense-ids",
     )
-    local = F.row_number().over(Window.partitionBy("_part", *group).orderBy(*[F.col(k).asc_nulls_first() for k in keys]))
-    numbered = staged.withColumn("_local", local)
-    counts = staged.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"))
+    counts = staged.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     offsets = counts.withColumn(
         "_offset",
-        F.sum("_n").over(Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("_part", *group, F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    out = numbered.join(F.broadcast(offsets), ["_part", *group])
-    idc = F.col("_offset") + F.col("_local")
+        F.coalesce(
+            F.sum("_n").over(Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    ).select("_part", *group, "_offset", "_first")
+    out = staged.join(F.broadcast(offsets), ["_part", *group])
+    idc = F.col("_offset") + (F.col("_pos") - F.col("_first")) + F.lit(1)
     if isinstance(base, DataFrame):
-        out = out.join(base.withColumnRenamed("base", "_base"), list(group), "left") if group else out.crossJoin(
-            base.select(F.col("base").alias("_base"))
-        )
+        if group:
+            out = out.join(base.withColumnRenamed("base", "_base"), list(group), "left")
+        else:
+            out = out.crossJoin(base.select(F.col("base").alias("_base")))
         idc = idc + F.coalesce(F.col("_base"), F.lit(0))
         out = out.withColumn(id_col, idc.cast("bigint")).drop("_base")
     else:
         out = out.withColumn(id_col, (idc + F.lit(base or 0)).cast("bigint"))
-    return out.drop("_part", "_local", "_offset")
+    return out.drop("_part", "_pos", "_offset", "_first")
