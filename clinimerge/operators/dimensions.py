@@ -65,7 +65,7 @@ def extend_centres(dim: DataFrame | None, *feeds: DataFrame) -> DataFrame:
     for f in feeds:
         r = centre_rows(f)
         rows = r if rows is None else rows.unionByName(r)
-    rows = rows.dropDuplicates(["centrehash"])
+    rows = rows.groupBy("centrehash").agg(*[F.min(c).alias(c) for c in CENTRE_FIELDS])
     if dim is not None:
         rows = rows.join(dim.select("centrehash"), "centrehash", "left_anti")
     new = dense_ids(rows, ["centrehash"], base=_max_id(dim)).select("id", "centrehash", *CENTRE_FIELDS)
@@ -87,7 +87,9 @@ def referrer_rows(lines: DataFrame) -> DataFrame:
 
 def extend_referrers(dim: DataFrame | None, lines: DataFrame) -> DataFrame:
     """Adds one referrer entity (type 'ref') per unseen referrer fingerprint of the bill lines."""
-    rows = referrer_rows(lines).dropDuplicates(["refhash"])
+    rows = referrer_rows(lines).groupBy("refhash").agg(
+        *[F.min(c).alias(c) for c in ("labname", "referalid", "name", "centreid", "entitytype")]
+    )
     if dim is not None:
         rows = rows.join(dim.select("refhash"), "refhash", "left_anti")
     new = dense_ids(rows, ["refhash"], base=_max_id(dim)).select(
@@ -139,9 +141,9 @@ def extend_item_catalog(dim: DataFrame | None, lines: DataFrame) -> DataFrame:
     """One catalog row per unseen billed item fingerprint, with cleaned test name,
     greatest package name and item type ('package' when any line has a package)."""
     grouped = item_rows(lines).groupBy("itemhash").agg(
-        F.first("labname").alias("labname"),
-        F.first("testid").alias("testid"),
-        B.clean_label(F.first("testname")).alias("testname"),
+        F.min("labname").alias("labname"),
+        F.min("testid").alias("testid"),
+        B.clean_label(F.min("testname")).alias("testname"),
         F.max("packagename").alias("packagename"),
         F.when(F.max(F.col("packageid").isNotNull().cast("int")) == 1, "package").otherwise("test").alias("itemtype"),
     )

@@ -200,3 +200,103 @@ with h as (
 select bookinghash, labname, bookingid, testid, insertedon from h
 where insertedon = (select min(insertedon) from h h2 where h2.bookinghash = h.bookinghash)
 """
+
+FLAG_BAD_BILL_LINES_SQL = """
+with f as (
+  select encounterid, bookingid, testid, labname,
+    nullif(concat_ws(' || ',
+      case when coalesce(srcbaddata, true) then 'srcbaddata' end,
+      case when coalesce(srcbaddata1, true) then 'srcbaddata1' end,
+      case when coalesce(srcbaddata2, true) then 'srcbaddata2' end,
+      case when bookingid is null or regexp_matches(bookingid, '^\\s*$') then 'bookingid does not exist' end,
+      case when patientid is null or regexp_matches(patientid, '^\\s*$') then 'patientid does not exist' end,
+      case when bookingdate is null then 'bookingdate does not exist' end,
+      case when testid is null or regexp_matches(testid, '^\\s*$') then 'testid does not exist' end), '') as badreasons
+  from bill_lines)
+select encounterid, bookingid, testid, labname, badreasons is not null as baddata, badreasons from f
+"""
+
+ALLOCATE_PACKAGE_AMOUNTS_SQL = """
+with s as (select distinct * from bill_lines),
+chosen as (
+  select * from (
+    select *, row_number() over (partition by labname, bookingid, packageid
+      order by case when srcbaddata = false then 0 else 1 end, bookingdate desc nulls last,
+               netamount desc nulls last, testid asc nulls last, grossamount desc nulls last,
+               discount desc nulls last, tax desc nulls last) as rn
+    from s where packageid is not null) where rn = 1)
+select labname, bookingid, packageid, testid,
+  case when packageid is null then 'test' else 'member' end as linetype,
+  case when packageid is null then grossamount else 0.0 end as grossamount,
+  case when packageid is null then discount else 0.0 end as discount,
+  case when packageid is null then netamount else 0.0 end as netamount,
+  case when packageid is null then tax else 0.0 end as tax,
+  packageid is not null as ignoreitemamount
+from s
+union all
+select labname, bookingid, packageid, packagename as testid, 'package' as linetype, grossamount, discount, netamount, tax,
+  false as ignoreitemamount
+from chosen
+"""
+
+RESOLVE_REFERRER_SQL = """
+with d as (
+  select distinct labname, bookingid, itemrow, partnerid, partner_name1, partner_name2, order_referrer_text from invoice_lines),
+r as (
+  select *, row_number() over (partition by labname, bookingid
+    order by try_cast(itemrow as bigint) asc nulls last, partnerid asc nulls last, partner_name1 asc nulls last,
+             partner_name2 asc nulls last, order_referrer_text asc nulls last, itemrow asc nulls last) as rn
+  from d)
+select labname, bookingid,
+  case when partnerid = 'p0000000' then null else partnerid end as referrer_id,
+  case when partnerid = 'p0000000' then order_referrer_text
+       when partner_name1 = partner_name2 then partner_name1
+       else nullif(concat_ws(' ', partner_name1, partner_name2), '') end as referrer_name
+from r where rn = 1
+"""
+
+EXTEND_CENTRES_SQL = """
+with u as (
+  select labname, centreid, centrename, centrecode from registrations
+  union all select labname, centreid, centrename, centrecode from bill_lines
+  union all select labname, centreid, centrename, centrecode from lab_results),
+h as (
+  select sha256(concat_ws('|', coalesce(labname, ''), coalesce(centreid, ''), coalesce(centrename, ''),
+      coalesce(centrecode, ''))) as centrehash, labname, centreid, centrename, centrecode
+  from u where centreid is not null),
+g as (
+  select centrehash, min(labname) as labname, min(centreid) as centreid, min(centrename) as centrename,
+         min(centrecode) as centrecode
+  from h group by centrehash)
+select row_number() over (order by centrehash) as id, centrehash, labname, centreid, centrename, centrecode from g
+"""
+
+EXTEND_REFERRERS_SQL = """
+with h as (
+  select sha256(concat_ws('|', coalesce(labname, ''), coalesce(referalid, ''), coalesce(coalesce(referalname, referal1), ''),
+      coalesce(centreid, ''), 'ref')) as refhash, labname, referalid, coalesce(referalname, referal1) as name, centreid
+  from bill_lines where referalid is not null or referalname is not null or referal1 is not null),
+g as (
+  select refhash, min(labname) as labname, min(referalid) as referalid, min(name) as name, min(centreid) as centreid
+  from h group by refhash)
+select row_number() over (order by refhash) as id, refhash, labname, referalid, name, centreid, 'ref' as entitytype from g
+"""
+
+EXTEND_ITEM_CATALOG_SQL = """
+with h as (
+  select sha256(concat_ws('|', coalesce(labname, ''), coalesce(testid, ''), coalesce(testname, ''),
+      coalesce(regexp_replace(packagename, '[^a-zA-Z0-9-]', '', 'g'), ''))) as itemhash, *
+  from bill_lines where testid is not null),
+g as (
+  select itemhash, min(labname) as labname, min(testid) as testid,
+    translate(regexp_replace(min(testname), '\\s+', ' ', 'g'), ',{}', ';[]') as testname,
+    max(packagename) as packagename,
+    case when bool_or(packageid is not null) then 'package' else 'test' end as itemtype
+  from h group by itemhash)
+select row_number() over (order by itemhash) as id, itemhash, labname, testid, testname, packagename, itemtype from g
+"""
+
+ITEM_NAME_GROUPS_SQL = f"""
+with c as ({EXTEND_ITEM_CATALOG_SQL})
+select testname, max(id) as maxid, list_sort(list(distinct id)) as ids from c group by testname
+"""

@@ -114,3 +114,52 @@ def refresh_table(spark: SparkSession, folder: str, state: str | None = None) ->
         result, _state(spark, state, "registrations_snapshot"), required=["encounterid", "labname"],
         cluster_by=["labname", "joiningdate"],
     )
+
+
+# Reference SQL (DuckDB dialect) stating what some of the jobs above return.
+
+
+def _increment_sql(feed: str, event: str, cutoff: str) -> str:
+    return f"""
+with m as (
+  select coalesce(
+    (select case when regexp_full_match(value, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+                 then try_strptime(value, '%Y-%m-%d %H:%M:%S') end
+     from watermarks where taskname = '{feed}'),
+    timestamp '2000-01-01 00:00:00') as mark)
+select f.* from {feed} f, m where {event} > m.mark and {event} < timestamp '{cutoff}'
+"""
+
+
+EXTRACT_REGISTRATIONS_INCREMENT_SQL = _increment_sql("registrations", "coalesce(f.updateddate, f.joiningdate)", "2025-01-01 00:00:00")
+EXTRACT_BILL_LINES_INCREMENT_SQL = _increment_sql("bill_lines", "f.bookingdate", "2024-12-31 00:00:00")
+EXTRACT_LAB_RESULTS_INCREMENT_SQL = _increment_sql("lab_results", "coalesce(f.authenticateddate, f.resultdate)", "2024-12-31 00:00:00")
+
+ADVANCE_WATERMARKS_SQL = """
+with c as (
+  select 'registrations' as taskname, max(coalesce(updateddate, joiningdate)) as candidate from registrations
+  union all select 'bill_lines', max(bookingdate) from bill_lines
+  union all select 'lab_results', max(coalesce(authenticateddate, resultdate)) from lab_results),
+x as (
+  select w.taskname, w.value as old_mark,
+    coalesce(c.candidate, case when regexp_full_match(w.value, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+                               then try_strptime(w.value, '%Y-%m-%d %H:%M:%S') end) as new_mark,
+    c.taskname is not null and c.candidate is null as no_data
+  from watermarks w left join c on c.taskname = w.taskname)
+select taskname, old_mark, new_mark, no_data,
+  coalesce((select bool_or(taskname = 'registrations' and no_data) from x), false) as stop_run
+from x
+"""
+
+LOAD_MASTER_FILE_SQL = """
+select lower(centreid) as centreid, lower(centrecode) as centrecode, lower(centrename) as centrename,
+  lower(city) as city, lower(state) as state,
+  case when departmentcode = '' then null when length(departmentcode) < 4 then lpad(lower(departmentcode), 4, '0')
+       else lower(departmentcode) end as departmentcode,
+  lower(regioncode) as regioncode,
+  case when lower(isactive) in ('true', '1') then true when lower(isactive) in ('false', '0') then false end as isactive,
+  case when regexp_full_match(openedon, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}') then try_strptime(openedon, '%Y-%m-%d %H:%M:%S')
+       when regexp_full_match(openedon, '\\d{4}-\\d{2}-\\d{2}') then try_strptime(openedon, '%Y-%m-%d') end as openedon,
+  case when regexp_full_match(capacity, '[0-9]+') then try_cast(capacity as bigint) end as capacity
+from centre_master
+"""

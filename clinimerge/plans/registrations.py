@@ -105,3 +105,30 @@ with f as (
   from registrations)
 select encounterid, labname, badreasons is not null as baddata, badreasons from f
 """
+
+CLEAN_DEMOGRAPHICS_SQL = """
+with r as (
+  select *, lower(regexp_replace(gender, '^\\s+|\\s+$', '', 'g')) as g from registrations)
+select encounterid, labname,
+  case when g = 'f' then 'female' when g = 'm' then 'male' when g is not null then 'others' end as gender,
+  cast(year(dob) as bigint) as birthyear, cast(dob as date) as birthdate,
+  nullif(concat_ws(' || ',
+    case when not regexp_matches(coalesce(address, ''), '^\\s*$') then address end,
+    case when not regexp_matches(coalesce(address1, ''), '^\\s*$') then address1 end,
+    case when not regexp_matches(coalesce(address2, ''), '^\\s*$') then address2 end), '') as address
+from r
+"""
+
+
+def _conformed(col: str) -> str:
+    return f"nullif(lower(regexp_replace({col}, '^\\s+|\\s+$', '', 'g')), '')"
+
+
+CONFORM_REGISTRATIONS_SQL = f"""
+select {_conformed('encounterid')} as encounterid,
+  coalesce({_conformed('patientid')}, {_conformed('encounterid')}) as patientid,
+  coalesce({_conformed('name')}, nullif(concat_ws(' ', {_conformed('firstname')}, {_conformed('lastname')}), '')) as name,
+  {_conformed('mobile')} as mobile, {_conformed('email')} as email, {_conformed('gender')} as gender,
+  coalesce(joiningdate, updateddate) as joiningdate, {_conformed('labname')} as labname
+from registrations
+"""

@@ -73,3 +73,20 @@ with b as (
 select r.labname, r.bookingid, r.encounterid, r.patientid, r.testid, r.biomarkerid, r.result, b.bookingdate
 from lab_results r join b on r.labname = b.labname and r.bookingid = b.bookingid
 """
+
+FLAG_BAD_LAB_RESULTS_SQL = """
+with f as (
+  select encounterid, bookingid, biomarkerid, labname,
+    nullif(concat_ws(' || ',
+      case when coalesce(srcbaddata, true) then 'srcbaddata' end,
+      case when coalesce(srcbaddata1, true) then 'srcbaddata1' end,
+      case when coalesce(srcbaddata2, true) then 'srcbaddata2' end,
+      case when bookingid is null or regexp_matches(bookingid, '^\\s*$') then 'bookingid does not exist' end,
+      case when patientid is null or regexp_matches(patientid, '^\\s*$') then 'patientid does not exist' end,
+      case when result is null or regexp_matches(result, '^\\s*$') then 'result does not exist' end,
+      case when resultdate is null then 'resultdate does not exist' end,
+      case when biomarkername is null or regexp_matches(biomarkername, '^\\s*$') then 'biomarkername does not exist' end,
+      case when testname is null or regexp_matches(testname, '^\\s*$') then 'testname does not exist' end), '') as badreasons
+  from lab_results)
+select encounterid, bookingid, biomarkerid, labname, badreasons is not null as baddata, badreasons from f
+"""

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from clinimerge.plans import billing, checks, registrations, results
+from clinimerge.plans import billing, checks, ingest, registrations, results
 
 from .oracle import assert_same_bag
 
@@ -25,6 +25,21 @@ CASES = [
     (results.conform_results, results.CONFORM_RESULTS_SQL),
     (checks.table_row_counts, checks.TABLE_ROW_COUNTS_SQL),
     (checks.slow_task_report, checks.SLOW_TASK_REPORT_SQL),
+    (billing.flag_bad_bill_lines, billing.FLAG_BAD_BILL_LINES_SQL),
+    (billing.allocate_package_amounts, billing.ALLOCATE_PACKAGE_AMOUNTS_SQL),
+    (billing.resolve_referrer, billing.RESOLVE_REFERRER_SQL),
+    (billing.extend_centres, billing.EXTEND_CENTRES_SQL),
+    (billing.extend_referrers, billing.EXTEND_REFERRERS_SQL),
+    (billing.extend_item_catalog, billing.EXTEND_ITEM_CATALOG_SQL),
+    (billing.item_name_groups, billing.ITEM_NAME_GROUPS_SQL),
+    (registrations.clean_demographics, registrations.CLEAN_DEMOGRAPHICS_SQL),
+    (registrations.conform_registrations, registrations.CONFORM_REGISTRATIONS_SQL),
+    (results.flag_bad_lab_results, results.FLAG_BAD_LAB_RESULTS_SQL),
+    (ingest.extract_registrations_increment, ingest.EXTRACT_REGISTRATIONS_INCREMENT_SQL),
+    (ingest.extract_bill_lines_increment, ingest.EXTRACT_BILL_LINES_INCREMENT_SQL),
+    (ingest.extract_lab_results_increment, ingest.EXTRACT_LAB_RESULTS_INCREMENT_SQL),
+    (ingest.advance_watermarks, ingest.ADVANCE_WATERMARKS_SQL),
+    (ingest.load_master_file, ingest.LOAD_MASTER_FILE_SQL),
 ]
 
 
