@@ -63,9 +63,13 @@ def day_text(c) -> Column:
     return F.date_format(col_(c), "yyyy-MM-dd")
 
 
+EPOCH = "1970-01-01 00:00:00"
+
+
 def micros(c) -> Column:
-    """Microseconds since the epoch of a timestamp with or without zone (read as UTC)."""
-    return F.unix_micros(col_(c).cast("timestamp"))
+    """Microseconds from 1970-01-01 of a wall-clock timestamp; no time zone (and so no
+    daylight-saving shift) takes part."""
+    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), col_(c).cast("timestamp_ntz"))
 
 
 def whole_days(a, b) -> Column:

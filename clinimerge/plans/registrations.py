@@ -132,3 +132,73 @@ select {_conformed('encounterid')} as encounterid,
   coalesce(joiningdate, updateddate) as joiningdate, {_conformed('labname')} as labname
 from registrations
 """
+
+_TITLES = "doctor|dr|er|mast|master|md|miss|mohd|mr|mrs|ms|mst|prof|shri|smt|sri"
+
+CLEAN_NAMES_SQL = f"""
+with r as (
+  select encounterid, labname, salutation, name as sourcename, lower(name) as x0, lower(salutation) as sal from registrations),
+s as (
+  select *, case when (starts_with(sal, 'baby') or starts_with(sal, 'b/o'))
+                      and not (starts_with(x0, 'baby ') or starts_with(x0, 'b/o')) then sal || ' ' || x0 else x0 end as x1
+  from r),
+c as (
+  select *, trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(x1,
+      '\\b({_TITLES})[.|\\s]+', '', 'g'), '\\.', ' ', 'g'), '\\([^)]*\\)|\\[[^\\]]*\\]|\\{{[^}}]*\\}}', '', 'g'),
+      '[^a-zA-Z\\s]', '', 'g'), '\\s+', ' ', 'g'), '\\b({_TITLES})\\s+', '', 'g')) as x
+  from s)
+select encounterid, labname, salutation, sourcename, nullif(x, '') as name from c
+"""
+
+CLEAN_EMAILS_SQL = """
+with e as (
+  select encounterid, labname, replace(replace(regexp_replace(email, '\\s', '', 'g'), 'mailto:', ''), ':', '') as v
+  from registrations)
+select encounterid, labname,
+  case when regexp_full_match(v, '[a-z0-9_-]+(\\.[a-z0-9_-]+)*@([a-z0-9-]+\\.)+[a-z]{2,4}') then v end as email
+from e
+"""
+
+
+def _phone_cases(v: str, stage: str) -> str:
+    return (
+        f"case when length({v}) = 12 and starts_with({v}, '91') then substr({v}, 3, 10) "
+        f"when length({stage}_np) = 10 then {stage}_np when length({stage}_dnp) = 10 then {stage}_dnp end"
+    )
+
+
+_PREFIX = "'^(\\+91[\\s-]*|91[\\s-]+|0+)'"
+
+
+def _phone_sql(col: str) -> str:
+    return f"""
+  select *,
+    regexp_replace({col}, {_PREFIX}, '') as {col}_v_np,
+    regexp_replace(regexp_replace({col}, '[^0-9]', '', 'g'), {_PREFIX}, '') as {col}_v_dnp,
+    regexp_extract({col}, '^[^/,;]*') as {col}_p"""
+
+
+CLEAN_PHONES_SQL = f"""
+with a as ({_phone_sql('mobile')} from registrations),
+b as ({_phone_sql('alternatemobile')} from a),
+c as (
+  select *,
+    regexp_replace(mobile_p, {_PREFIX}, '') as mobile_p_np,
+    regexp_replace(regexp_replace(mobile_p, '[^0-9]', '', 'g'), {_PREFIX}, '') as mobile_p_dnp,
+    regexp_replace(alternatemobile_p, {_PREFIX}, '') as alternatemobile_p_np,
+    regexp_replace(regexp_replace(alternatemobile_p, '[^0-9]', '', 'g'), {_PREFIX}, '') as alternatemobile_p_dnp
+  from b),
+d as (
+  select encounterid, labname,
+    coalesce({_phone_cases('mobile', 'mobile_v')},
+             case when length(mobile) >= 12 then {_phone_cases('mobile_p', 'mobile_p')} end) as m,
+    coalesce({_phone_cases('alternatemobile', 'alternatemobile_v')},
+             case when length(alternatemobile) >= 12 then {_phone_cases('alternatemobile_p', 'alternatemobile_p')} end) as a
+  from c),
+v as (
+  select encounterid, labname,
+    case when regexp_full_match(m, '[6-9][0-9]{{9}}') then m end as pm,
+    case when regexp_full_match(a, '[6-9][0-9]{{9}}') then a end as pa
+  from d)
+select encounterid, labname, coalesce(pm, pa) as mobile, pa as alternatemobile from v
+"""

@@ -61,7 +61,8 @@ def cutoff(as_of: dt.date, lag_days: int) -> dt.datetime:
 def between_marks(feed: Feed, lower: dt.datetime, upper: dt.datetime) -> Column:
     """``lower < coalesce(time columns) < upper`` written as an OR of plain comparisons,
     which Parquet filter pushdown understands (a coalesce would not be pushed)."""
-    lo, hi = F.lit(lower).cast("timestamp_ntz"), F.lit(upper).cast("timestamp_ntz")
+    lo = F.lit(lower.isoformat(sep=" ")).cast("timestamp_ntz")
+    hi = F.lit(upper.isoformat(sep=" ")).cast("timestamp_ntz")
     cond = None
     earlier_null = F.lit(True)
     for c in feed.time_columns:

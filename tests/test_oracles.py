@@ -40,6 +40,9 @@ CASES = [
     (ingest.extract_lab_results_increment, ingest.EXTRACT_LAB_RESULTS_INCREMENT_SQL),
     (ingest.advance_watermarks, ingest.ADVANCE_WATERMARKS_SQL),
     (ingest.load_master_file, ingest.LOAD_MASTER_FILE_SQL),
+    (registrations.clean_names, registrations.CLEAN_NAMES_SQL),
+    (registrations.clean_emails, registrations.CLEAN_EMAILS_SQL),
+    (registrations.clean_phones, registrations.CLEAN_PHONES_SQL),
 ]
 
 
