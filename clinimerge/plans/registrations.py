@@ -134,71 +134,127 @@ from registrations
 """
 
 _TITLES = "doctor|dr|er|mast|master|md|miss|mohd|mr|mrs|ms|mst|prof|shri|smt|sri"
+_PREFIX = "'^(\\+91[\\s-]*|91[\\s-]+|0+)'"
 
-CLEAN_NAMES_SQL = f"""
-with r as (
-  select encounterid, labname, salutation, name as sourcename, lower(name) as x0, lower(salutation) as sal from registrations),
-s as (
-  select *, case when (starts_with(sal, 'baby') or starts_with(sal, 'b/o'))
-                      and not (starts_with(x0, 'baby ') or starts_with(x0, 'b/o')) then sal || ' ' || x0 else x0 end as x1
-  from r),
-c as (
-  select *, trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(x1,
-      '\\b({_TITLES})[.|\\s]+', '', 'g'), '\\.', ' ', 'g'), '\\([^)]*\\)|\\[[^\\]]*\\]|\\{{[^}}]*\\}}', '', 'g'),
-      '[^a-zA-Z\\s]', '', 'g'), '\\s+', ' ', 'g'), '\\b({_TITLES})\\s+', '', 'g')) as x
-  from s)
-select encounterid, labname, salutation, sourcename, nullif(x, '') as name from c
-"""
 
-CLEAN_EMAILS_SQL = """
-with e as (
-  select encounterid, labname, replace(replace(regexp_replace(email, '\\s', '', 'g'), 'mailto:', ''), ':', '') as v
-  from registrations)
-select encounterid, labname,
-  case when regexp_full_match(v, '[a-z0-9_-]+(\\.[a-z0-9_-]+)*@([a-z0-9-]+\\.)+[a-z]{2,4}') then v end as email
-from e
-"""
+def _phone_steps(col: str) -> tuple[str, str]:
+    """Two CTE select lists reducing phone column ``col`` to a valid number ``c_<col>``."""
+    first = (
+        f"regexp_replace({col}, {_PREFIX}, '') as _{col}_np, "
+        f"regexp_replace(regexp_replace({col}, '[^0-9]', '', 'g'), {_PREFIX}, '') as _{col}_dnp, "
+        f"regexp_extract({col}, '^[^/,;]*') as _{col}_p"
+    )
+    second = (
+        f"regexp_replace(_{col}_p, {_PREFIX}, '') as _{col}_pnp, "
+        f"regexp_replace(regexp_replace(_{col}_p, '[^0-9]', '', 'g'), {_PREFIX}, '') as _{col}_pdnp"
+    )
+    return first, second
 
 
-def _phone_cases(v: str, stage: str) -> str:
+def _phone_case(v: str, np_: str, dnp: str) -> str:
     return (
         f"case when length({v}) = 12 and starts_with({v}, '91') then substr({v}, 3, 10) "
-        f"when length({stage}_np) = 10 then {stage}_np when length({stage}_dnp) = 10 then {stage}_dnp end"
+        f"when length({np_}) = 10 then {np_} when length({dnp}) = 10 then {dnp} end"
     )
 
 
-_PREFIX = "'^(\\+91[\\s-]*|91[\\s-]+|0+)'"
+def _phone_candidate(col: str) -> str:
+    return (
+        f"coalesce({_phone_case(col, f'_{col}_np', f'_{col}_dnp')}, "
+        f"case when length({col}) >= 12 then {_phone_case(f'_{col}_p', f'_{col}_pnp', f'_{col}_pdnp')} end)"
+    )
 
 
-def _phone_sql(col: str) -> str:
-    return f"""
+_M1, _M2 = _phone_steps("mobile")
+_A1, _A2 = _phone_steps("alternatemobile")
+
+# Every registrations row with its cleaned fields (c_*), fingerprint and bad-row flags.
+CLEANSED_REGISTRATIONS_CTES = f"""
+r0 as (select *, lower(name) as _x0, lower(salutation) as _sal, {_M1}, {_A1} from registrations),
+r1 as (
+  select *,
+    case when (starts_with(_sal, 'baby') or starts_with(_sal, 'b/o'))
+              and not (starts_with(_x0, 'baby ') or starts_with(_x0, 'b/o')) then _sal || ' ' || _x0 else _x0 end as _x1,
+    {_M2}, {_A2},
+    replace(replace(regexp_replace(email, '\\s', '', 'g'), 'mailto:', ''), ':', '') as _e,
+    lower(regexp_replace(gender, '^\\s+|\\s+$', '', 'g')) as _g
+  from r0),
+r2 as (
   select *,
-    regexp_replace({col}, {_PREFIX}, '') as {col}_v_np,
-    regexp_replace(regexp_replace({col}, '[^0-9]', '', 'g'), {_PREFIX}, '') as {col}_v_dnp,
-    regexp_extract({col}, '^[^/,;]*') as {col}_p"""
+    trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(_x1,
+      '\\b({_TITLES})[.|\\s]+', '', 'g'), '\\.', ' ', 'g'), '\\([^)]*\\)|\\[[^\\]]*\\]|\\{{[^}}]*\\}}', '', 'g'),
+      '[^a-zA-Z\\s]', '', 'g'), '\\s+', ' ', 'g'), '\\b({_TITLES})\\s+', '', 'g')) as _nm,
+    {_phone_candidate('mobile')} as _mc,
+    {_phone_candidate('alternatemobile')} as _ac
+  from r1),
+cleaned as (
+  select *,
+    nullif(_nm, '') as c_name,
+    case when regexp_full_match(_mc, '[6-9][0-9]{{9}}') then _mc end as c_validprimary,
+    case when regexp_full_match(_ac, '[6-9][0-9]{{9}}') then _ac end as c_alternatemobile,
+    case when regexp_full_match(_e, '[a-z0-9_-]+(\\.[a-z0-9_-]+)*@([a-z0-9-]+\\.)+[a-z]{{2,4}}') then _e end as c_email,
+    case when _g = 'f' then 'female' when _g = 'm' then 'male' when _g is not null then 'others' end as c_gender,
+    cast(year(dob) as bigint) as c_birthyear,
+    nullif(concat_ws(' || ',
+      case when coalesce(srcbaddata, true) then 'srcbaddata' end,
+      case when joiningdate is null then 'joiningdate does not exist' end,
+      case when patientid is null or regexp_matches(patientid, '^\\s*$') then 'patientid does not exist' end), '') as c_badreasons
+  from r2),
+cleansed as (
+  select *, coalesce(c_validprimary, c_alternatemobile) as c_mobile, c_badreasons is not null as c_baddata,
+    sha256(concat_ws('|', coalesce(labname, ''), coalesce(encounterid, ''), coalesce(patientid, ''),
+      coalesce(c_validprimary, ''), coalesce(c_name, ''), coalesce(cast(c_birthyear as varchar), ''),
+      coalesce(c_gender, ''))) as c_patienthash,
+    case when centreid is not null then sha256(concat_ws('|', coalesce(labname, ''), coalesce(centreid, ''),
+      coalesce(centrename, ''), coalesce(centrecode, ''))) end as c_centrehash
+  from cleaned)
+"""
 
+CLEAN_NAMES_SQL = f"""with {CLEANSED_REGISTRATIONS_CTES}
+select encounterid, labname, salutation, name as sourcename, c_name as name from cleansed
+"""
 
-CLEAN_PHONES_SQL = f"""
-with a as ({_phone_sql('mobile')} from registrations),
-b as ({_phone_sql('alternatemobile')} from a),
-c as (
-  select *,
-    regexp_replace(mobile_p, {_PREFIX}, '') as mobile_p_np,
-    regexp_replace(regexp_replace(mobile_p, '[^0-9]', '', 'g'), {_PREFIX}, '') as mobile_p_dnp,
-    regexp_replace(alternatemobile_p, {_PREFIX}, '') as alternatemobile_p_np,
-    regexp_replace(regexp_replace(alternatemobile_p, '[^0-9]', '', 'g'), {_PREFIX}, '') as alternatemobile_p_dnp
-  from b),
-d as (
-  select encounterid, labname,
-    coalesce({_phone_cases('mobile', 'mobile_v')},
-             case when length(mobile) >= 12 then {_phone_cases('mobile_p', 'mobile_p')} end) as m,
-    coalesce({_phone_cases('alternatemobile', 'alternatemobile_v')},
-             case when length(alternatemobile) >= 12 then {_phone_cases('alternatemobile_p', 'alternatemobile_p')} end) as a
-  from c),
-v as (
-  select encounterid, labname,
-    case when regexp_full_match(m, '[6-9][0-9]{{9}}') then m end as pm,
-    case when regexp_full_match(a, '[6-9][0-9]{{9}}') then a end as pa
-  from d)
-select encounterid, labname, coalesce(pm, pa) as mobile, pa as alternatemobile from v
+CLEAN_EMAILS_SQL = f"""with {CLEANSED_REGISTRATIONS_CTES}
+select encounterid, labname, c_email as email from cleansed
+"""
+
+CLEAN_PHONES_SQL = f"""with {CLEANSED_REGISTRATIONS_CTES}
+select encounterid, labname, c_mobile as mobile, c_alternatemobile as alternatemobile from cleansed
+"""
+
+REGISTRATION_FINGERPRINTS_SQL = f"""with {CLEANSED_REGISTRATIONS_CTES}
+select encounterid, labname, c_patienthash as patienthash, c_centrehash as centrehash from cleansed
+"""
+
+CLEANSE_REGISTRATIONS_SQL = f"""with {CLEANSED_REGISTRATIONS_CTES}
+select encounterid, patientid, labname, name as sourcename, c_name as name, c_mobile as mobile,
+  c_alternatemobile as alternatemobile, c_email as email, c_gender as gender, c_birthyear as birthyear,
+  c_patienthash as patienthash, c_baddata as baddata, c_badreasons as badreasons
+from cleansed
+"""
+
+DEDUPE_REGISTRATIONS_SQL = f"""with {CLEANSED_REGISTRATIONS_CTES},
+ranked as (
+  select *, row_number() over (
+    partition by labname, c_patienthash, c_name, c_mobile, c_email, c_alternatemobile
+    order by updateddate desc nulls last, joiningdate desc nulls last, encounterid asc nulls last) as rn
+  from cleansed where not c_baddata)
+select labname, c_patienthash as patienthash, c_name as name, c_mobile as mobile, c_email as email,
+  c_alternatemobile as alternatemobile, encounterid, patientid, updateddate
+from ranked where rn = 1
+"""
+
+COLLECT_IDENTIFIER_EVIDENCE_SQL = f"""with {CLEANSED_REGISTRATIONS_CTES},
+ids as (
+  select 'patientid' as kind, nullif(patientid, '') as identifier, labname, c_patienthash as patienthash, c_name as name from cleansed
+  union all select 'mobile', c_validprimary, labname, c_patienthash, c_name from cleansed
+  union all select 'mobile', c_alternatemobile, labname, c_patienthash, c_name from cleansed
+  union all select 'email', c_email, labname, c_patienthash, c_name from cleansed)
+select distinct kind, identifier, labname, patienthash, name from ids where name is not null and identifier is not null
+"""
+
+FIND_SHARED_IDENTIFIERS_SQL = f"""with e as ({COLLECT_IDENTIFIER_EVIDENCE_SQL})
+select kind, identifier, labname, count(distinct name) as names_count, false as deceased
+from e group by kind, identifier, labname
+having count(distinct name) > case when kind in ('mobile', 'email') then 10 else 4 end
 """

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from clinimerge.plans import billing, checks, ingest, registrations, results
+from clinimerge.plans import billing, checks, identity, ingest, registrations, results
 
 from .oracle import assert_same_bag
 
@@ -43,6 +43,11 @@ CASES = [
     (registrations.clean_names, registrations.CLEAN_NAMES_SQL),
     (registrations.clean_emails, registrations.CLEAN_EMAILS_SQL),
     (registrations.clean_phones, registrations.CLEAN_PHONES_SQL),
+    (registrations.registration_fingerprints, registrations.REGISTRATION_FINGERPRINTS_SQL),
+    (registrations.cleanse_registrations, registrations.CLEANSE_REGISTRATIONS_SQL),
+    (registrations.dedupe_registrations, registrations.DEDUPE_REGISTRATIONS_SQL),
+    (identity.collect_identifier_evidence, registrations.COLLECT_IDENTIFIER_EVIDENCE_SQL),
+    (identity.find_shared_identifiers, registrations.FIND_SHARED_IDENTIFIERS_SQL),
 ]
 
 
