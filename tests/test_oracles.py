@@ -48,6 +48,17 @@ CASES = [
     (registrations.dedupe_registrations, registrations.DEDUPE_REGISTRATIONS_SQL),
     (identity.collect_identifier_evidence, registrations.COLLECT_IDENTIFIER_EVIDENCE_SQL),
     (identity.find_shared_identifiers, registrations.FIND_SHARED_IDENTIFIERS_SQL),
+    (identity.attach_match_keys, identity.ATTACH_MATCH_KEYS_SQL),
+    (identity.attach_email_ids, identity.ATTACH_EMAIL_IDS_SQL),
+    (identity.exact_match_edges, identity.EXACT_MATCH_EDGES_SQL),
+    (identity.propagate_min_id, identity.PROPAGATE_MIN_ID_SQL),
+    (identity.relabel_person_ids, identity.RELABEL_PERSON_IDS_SQL),
+    (identity.person_clusters_fixpoint, identity.PERSON_CLUSTERS_FIXPOINT_SQL),
+    (identity.blocking_keys, identity.BLOCKING_KEYS_SQL),
+    (identity.candidate_pairs, identity.CANDIDATE_PAIRS_SQL),
+    (identity.match_by_edit_distance, identity.MATCH_BY_EDIT_DISTANCE_SQL),
+    (identity.distinct_people, identity.DISTINCT_PEOPLE_SQL),
+    (identity.encounter_lookup, identity.ENCOUNTER_LOOKUP_SQL),
 ]
 
 
