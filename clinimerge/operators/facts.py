@@ -7,7 +7,7 @@ failing the load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinimerge.functions import billing as B
@@ -125,8 +125,6 @@ def summarize_visits(visits: DataFrame) -> DataFrame:
         .groupBy(*grain)
         .agg(F.min("visittime").alias("earliest"), F.max("visittime").alias("latest"))
     )
-    from pyspark.sql import Window
-
     rank = F.dense_rank().over(Window.partitionBy("personid", "bookingid").orderBy(F.col("latest").desc()))
     ranked = rows.withColumn("_rank", rank).withColumn("_day", F.to_date("latest"))
     per_person = ranked.groupBy("personid").agg(
@@ -136,13 +134,14 @@ def summarize_visits(visits: DataFrame) -> DataFrame:
         (F.count_distinct("_day") - F.count_distinct(F.when(F.col("_rank") > 1, F.col("_day")))).cast("bigint").alias("visitcount"),
         F.sort_array(F.collect_set("bookingid")).alias("bookings"),
     )
-    last = top1(rows, ["personid"], [F.col("latest").desc(), asc_nulls_last("encounterid"), asc_nulls_last("src")]).select(
+    tie = [asc_nulls_last(c) for c in ("encounterid", "src", "bookingid", "centreid", "channelid", "referalid", "patientid")]
+    last = top1(rows, ["personid"], [F.col("latest").desc(), *tie]).select(
         "personid", F.col("centreid").alias("lastcentreid"), F.col("channelid").alias("lastchannelid")
     )
     last_booking = top1(
         rows.where(F.col("bookingid").isNotNull()),
         ["personid"],
-        [F.col("latest").desc(), asc_nulls_last("encounterid"), asc_nulls_last("bookingid")],
+        [F.col("latest").desc(), *tie],
     ).select("personid", F.col("bookingid").alias("lastbookingid"))
     return (
         per_person.join(last, "personid", "left")
