@@ -414,3 +414,25 @@ ENCOUNTER_LOOKUP_SQL = f"""with {_PEOPLE_CTES}
 select labname, patientid, encounterid, min(finalpersonid) as personid
 from regs where patientid is not null group by labname, patientid, encounterid
 """
+
+ATTACH_NAMELESS_RECORDS_SQL = f"""with {MATCH_RECORDS_CTES},
+g as (
+  select labname, pid,
+    case when count(distinct case when name is not null then personid end) = 1 then min(case when name is not null then personid end)
+         when count(name) = 0 then min(personid) end as target
+  from recs where pid is not null group by labname, pid)
+select r.personid, r.labname, r.pid, r.name, coalesce(g.target, r.personid) as newpersonid
+from recs r left join g on r.labname = g.labname and r.pid = g.pid
+"""
+
+MIN_PERSON_PER_PATIENT_SQL = f"""with {MATCH_RECORDS_CTES},
+ph as (
+  select labname, patientid, name, personid, mobileid as phone from recs where mobileid is not null
+  union all select labname, patientid, name, personid, alternatemobileid from recs where alternatemobileid is not null),
+cands as (
+  select labname, patientid, personid from recs where patientid is not null
+  union all
+  select a.labname, a.patientid, b.personid from ph a join ph b on a.labname = b.labname and a.name = b.name and a.phone = b.phone
+  where a.patientid is not null)
+select labname, patientid, min(personid) as minpersonid from cands group by labname, patientid
+"""

@@ -163,3 +163,5 @@ select lower(centreid) as centreid, lower(centrecode) as centrecode, lower(centr
   case when regexp_full_match(capacity, '[0-9]+') then try_cast(capacity as bigint) end as capacity
 from centre_master
 """
+
+REFRESH_TABLE_SQL = REFRESH_QUERY

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clinimerge.plans.registrations import CLEANSED_REGISTRATIONS_CTES
 from clinimerge.session import scratch_dir
 from clinimerge.streaming import jobs
 
@@ -23,3 +24,19 @@ def stream_bill_line_upsert(spark: SparkSession, folder: str, state: str | None
     q = jobs.upsert_lines_stream(jobs.stream_source(spark, folder, "bill_lines.parquet"), target, quarantine, progress)
     q.awaitTermination()
     return spark.read.parquet(target).select(*jobs.LINE_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect): what each stream leaves behind once its input is drained.
+
+STREAM_CLEANSE_REGISTRATIONS_SQL = f"""with {CLEANSED_REGISTRATIONS_CTES}
+select encounterid, patientid, labname, c_name as name, c_mobile as mobile, c_email as email, c_baddata as baddata
+from cleansed
+"""
+
+STREAM_BILL_LINE_UPSERT_SQL = """
+select labname, bookingid, testid, productcode, encounterid, netamount, insertedon from (
+  select *, row_number() over (partition by labname, bookingid, testid, productcode
+    order by insertedon desc nulls last, netamount desc nulls last, encounterid desc nulls last) as rn
+  from bill_lines where bookingid is not null and testid is not null) z
+where rn = 1
+"""

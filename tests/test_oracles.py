@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from clinimerge.plans import billing, checks, identity, ingest, registrations, results
+from clinimerge.plans import billing, checks, identity, ingest, registrations, results, streams
 
 from .oracle import assert_same_bag
 
@@ -59,6 +59,11 @@ CASES = [
     (identity.match_by_edit_distance, identity.MATCH_BY_EDIT_DISTANCE_SQL),
     (identity.distinct_people, identity.DISTINCT_PEOPLE_SQL),
     (identity.encounter_lookup, identity.ENCOUNTER_LOOKUP_SQL),
+    (identity.attach_nameless_records, identity.ATTACH_NAMELESS_RECORDS_SQL),
+    (identity.min_person_per_patient, identity.MIN_PERSON_PER_PATIENT_SQL),
+    (ingest.refresh_table, ingest.REFRESH_TABLE_SQL),
+    (streams.stream_cleanse_registrations, streams.STREAM_CLEANSE_REGISTRATIONS_SQL),
+    (streams.stream_bill_line_upsert, streams.STREAM_BILL_LINE_UPSERT_SQL),
 ]
 
 
