@@ -388,7 +388,7 @@ def _exact_passes_sql() -> str:
     return ",\n".join(ctes)
 
 
-_PEOPLE_CTES = f"""{MATCH_RECORDS_CTES},
+PEOPLE_CTES = f"""{MATCH_RECORDS_CTES},
 {_exact_passes_sql()},
 regs as (
   select c.*, f.personid as finalpersonid
@@ -398,7 +398,7 @@ regs as (
    and c.c_alternatemobile is not distinct from f.alternatemobile
   where not c.c_baddata)"""
 
-DISTINCT_PEOPLE_SQL = f"""with {_PEOPLE_CTES},
+DISTINCT_PEOPLE_SQL = f"""with {PEOPLE_CTES},
 counts as (select labname, personid, count(*) as records from rec3 group by labname, personid),
 best as (
   select labname, finalpersonid as personid,
@@ -410,7 +410,7 @@ select c.labname, c.personid, c.records, b.name, b.mobile, b.email
 from counts c left join best b on c.labname = b.labname and c.personid = b.personid
 """
 
-ENCOUNTER_LOOKUP_SQL = f"""with {_PEOPLE_CTES}
+ENCOUNTER_LOOKUP_SQL = f"""with {PEOPLE_CTES}
 select labname, patientid, encounterid, min(finalpersonid) as personid
 from regs where patientid is not null group by labname, patientid, encounterid
 """
