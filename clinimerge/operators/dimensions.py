@@ -170,9 +170,11 @@ BIOMARKER_FIELDS = ("labname", "testid", "testname", "biomarkername", "unit")
 def extend_biomarker_catalog(dim: DataFrame | None, results: DataFrame, mapping: DataFrame) -> DataFrame:
     """One row per unseen (biomarker fingerprint, result type) of raw lab results, with its canonical code."""
     typed = results.select(*BIOMARKER_FIELDS, RS.result_type("result").alias("resulttype_c"))
-    rows = typed.select(
-        fingerprint(*BIOMARKER_FIELDS, "resulttype_c").alias("bmhash"), "resulttype_c", *BIOMARKER_FIELDS
-    ).dropDuplicates(["bmhash", "resulttype_c"])
+    rows = (
+        typed.select(fingerprint(*BIOMARKER_FIELDS, "resulttype_c").alias("bmhash"), "resulttype_c", *BIOMARKER_FIELDS)
+        .groupBy("bmhash", "resulttype_c")
+        .agg(*[F.min(c).alias(c) for c in BIOMARKER_FIELDS])
+    )
     if dim is not None:
         rows = rows.join(
             dim.select("bmhash", "resulttype_c"),

@@ -90,3 +90,65 @@ with f as (
   from lab_results)
 select encounterid, bookingid, biomarkerid, labname, badreasons is not null as baddata, badreasons from f
 """
+
+_NUMERIC = "'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
+
+# Every lab_results row with its typed value (c_*), cleaned labels, stamp and bad-row flags.
+TYPED_RESULTS_CTES = f"""
+t0 as (select *, regexp_replace(result, '^\\s+|\\s+$', '', 'g') as _t from lab_results),
+typed as (
+  select *,
+    case when result is null then null when regexp_full_match(_t, {_NUMERIC}) then 'n'
+         when length(result) > 75 and regexp_matches(result, '<[^>]*>') then 'h' else 't' end as c_type,
+    regexp_replace(regexp_replace(result, '<[^>]*>', ' ', 'g'), '\\s+', ' ', 'g') as c_text,
+    case when regexp_full_match(_t, {_NUMERIC}) then try_cast(_t as decimal(38, 9)) end as c_number,
+    translate(regexp_replace(testname, '\\s+', ' ', 'g'), ',{{}}', ';[]') as c_testname,
+    translate(regexp_replace(biomarkername, '\\s+', ' ', 'g'), ',{{}}', ';[]') as c_biomarkername,
+    case when testname is null and biomarkername is null and unit is null then null else
+      coalesce(regexp_replace(lower(testname), '[^a-z0-9&-]', '', 'g'), '') || '__' ||
+      coalesce(regexp_replace(lower(biomarkername), '[^a-z0-9&-]', '', 'g'), '') || '__' ||
+      coalesce(regexp_replace(lower(unit), '\\s', '', 'g'), '') end as c_stamp,
+    nullif(concat_ws(' || ',
+      case when coalesce(srcbaddata, true) then 'srcbaddata' end,
+      case when coalesce(srcbaddata1, true) then 'srcbaddata1' end,
+      case when coalesce(srcbaddata2, true) then 'srcbaddata2' end,
+      case when bookingid is null or regexp_matches(bookingid, '^\\s*$') then 'bookingid does not exist' end,
+      case when patientid is null or regexp_matches(patientid, '^\\s*$') then 'patientid does not exist' end,
+      case when result is null or regexp_matches(result, '^\\s*$') then 'result does not exist' end,
+      case when resultdate is null then 'resultdate does not exist' end,
+      case when biomarkername is null or regexp_matches(biomarkername, '^\\s*$') then 'biomarkername does not exist' end,
+      case when testname is null or regexp_matches(testname, '^\\s*$') then 'testname does not exist' end), '') as c_badreasons
+  from t0)"""
+
+TYPE_RESULTS_SQL = f"""with {TYPED_RESULTS_CTES}
+select labname, bookingid, biomarkerid, c_type as resulttype_c, c_text as resulttext, c_number as resultnumber from typed
+"""
+
+CLEANSE_LAB_RESULTS_SQL = f"""with {TYPED_RESULTS_CTES}
+select bookingid, encounterid, patientid, labname, testid, biomarkerid, c_testname as testname,
+  c_biomarkername as biomarkername, unit, resultdate, c_type as resulttype_c, c_text as resulttext,
+  c_number as resultnumber, c_stamp as stamp, c_badreasons is not null as baddata, c_badreasons as badreasons
+from typed
+"""
+
+EXTEND_BIOMARKER_CATALOG_SQL = f"""with {TYPED_RESULTS_CTES},
+h as (
+  select sha256(concat_ws('|', coalesce(labname, ''), coalesce(testid, ''), coalesce(testname, ''),
+      coalesce(biomarkername, ''), coalesce(unit, ''), coalesce(c_type, ''))) as bmhash, c_type as resulttype_c,
+    labname, testid, testname, biomarkername, unit
+  from typed),
+g as (
+  select bmhash, resulttype_c, min(labname) as labname, min(testid) as testid, min(testname) as testname,
+    min(biomarkername) as biomarkername, min(unit) as unit
+  from h group by bmhash, resulttype_c),
+s as (
+  select *, case when testname is null and biomarkername is null and unit is null then null else
+      coalesce(regexp_replace(lower(testname), '[^a-z0-9&-]', '', 'g'), '') || '__' ||
+      coalesce(regexp_replace(lower(biomarkername), '[^a-z0-9&-]', '', 'g'), '') || '__' ||
+      coalesce(regexp_replace(lower(unit), '\\s', '', 'g'), '') end as stamp
+  from g),
+codes as (select biomarkerstampid as stamp, min(code) as code from biomarker_map where code is not null group by biomarkerstampid)
+select row_number() over (order by s.bmhash, s.resulttype_c nulls first) as id, s.bmhash, s.resulttype_c, s.labname,
+  s.testid, s.testname, s.biomarkername, s.unit, s.stamp, codes.code
+from s left join codes on s.stamp = codes.stamp
+"""

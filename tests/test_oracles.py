@@ -64,6 +64,9 @@ CASES = [
     (ingest.refresh_table, ingest.REFRESH_TABLE_SQL),
     (streams.stream_cleanse_registrations, streams.STREAM_CLEANSE_REGISTRATIONS_SQL),
     (streams.stream_bill_line_upsert, streams.STREAM_BILL_LINE_UPSERT_SQL),
+    (results.type_results, results.TYPE_RESULTS_SQL),
+    (results.cleanse_lab_results, results.CLEANSE_LAB_RESULTS_SQL),
+    (results.extend_biomarker_catalog, results.EXTEND_BIOMARKER_CATALOG_SQL),
 ]
 
 
