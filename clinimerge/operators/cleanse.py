@@ -110,7 +110,7 @@ def allocate_package_amounts(lines: DataFrame, as_set: bool = True) -> DataFrame
     Adds one row per (tenant, booking, package) with linetype 'package', testid = package
     name and the four amounts of one member: an unflagged one if any, then the latest
     booking date, the highest net amount and the smallest test id (remaining ties: the
-    highest gross, discount and tax). Members keep their
+    highest gross, discount and tax, the smallest encounter and patient id, the latest insert). Members keep their
     columns with zero amounts, linetype 'member' and ``ignoreitemamount``; lines outside a
     package are linetype 'test'. ``as_set`` collapses exact repeats first.
     """
@@ -126,6 +126,10 @@ def allocate_package_amounts(lines: DataFrame, as_set: bool = True) -> DataFrame
         F.col("testid").isNull().alias("k5"),
         F.col("testid").alias("k6"),
         *[k for a in ("grossamount", "discount", "tax") for k in (F.col(a).isNull().alias(a + "_null"), (-F.col(a)).alias(a + "_neg"))],
+        *[k for a in ("encounterid", "patientid") if a in src.columns
+          for k in (F.col(a).isNull().alias(a + "_null"), F.col(a).alias(a + "_asc"))],
+        *([F.col("insertedon").isNull().alias("insertedon_null"), (-micros("insertedon")).alias("insertedon_neg")]
+          if "insertedon" in src.columns else []),
     )
     other_cols = [c for c in src.columns if c not in PACKAGE_KEYS]
     packages = (

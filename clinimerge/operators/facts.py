@@ -184,6 +184,8 @@ def load_bills(lines: DataFrame, persons: DataFrame, person_keys=PERSON_KEYS):
 
 
 ITEM_ORDER = ("bookingdate", "centrename", "channel", "department", "insertedon")
+# Remaining ties (rows equal in the order above) go to the greatest of these, so the pick is stable.
+ITEM_TIES = ("centreid", "channelid", "departmentid", "encounterid", "testname")
 
 
 def load_bill_items(cleansed_lines: DataFrame, persons: DataFrame, person_keys=PERSON_KEYS):
@@ -193,7 +195,7 @@ def load_bill_items(cleansed_lines: DataFrame, persons: DataFrame, person_keys=P
     """
     good = cleansed_lines.where(~F.col("baddata"))
     with_person, orphans = attach_person(good, persons, person_keys)
-    chosen = top1(with_person, ["bookinghash", "patientid"], [desc_nulls_last(c) for c in ITEM_ORDER])
+    chosen = top1(with_person, ["bookinghash", "patientid"], [desc_nulls_last(c) for c in ITEM_ORDER + ITEM_TIES])
     return chosen, orphans
 
 

@@ -223,7 +223,8 @@ chosen as (
     select *, row_number() over (partition by labname, bookingid, packageid
       order by case when srcbaddata = false then 0 else 1 end, bookingdate desc nulls last,
                netamount desc nulls last, testid asc nulls last, grossamount desc nulls last,
-               discount desc nulls last, tax desc nulls last) as rn
+               discount desc nulls last, tax desc nulls last, encounterid asc nulls last, patientid asc nulls last,
+               insertedon desc nulls last) as rn
     from s where packageid is not null) where rn = 1)
 select labname, bookingid, packageid, testid,
   case when packageid is null then 'test' else 'member' end as linetype,
@@ -300,3 +301,47 @@ ITEM_NAME_GROUPS_SQL = f"""
 with c as ({EXTEND_ITEM_CATALOG_SQL})
 select testname, max(id) as maxid, list_sort(list(distinct id)) as ids from c group by testname
 """
+
+# Every bill line allocated for packages (repeats kept), with cleaned name, item type,
+# line fingerprint and bad-row flags.
+CLEANSED_BILL_LINES_CTES = """
+chosen as (
+  select * exclude (rn) from (
+    select *, row_number() over (partition by labname, bookingid, packageid
+      order by case when srcbaddata = false then 0 else 1 end, bookingdate desc nulls last,
+               netamount desc nulls last, testid asc nulls last, grossamount desc nulls last,
+               discount desc nulls last, tax desc nulls last, encounterid asc nulls last, patientid asc nulls last,
+               insertedon desc nulls last) as rn
+    from bill_lines where packageid is not null) z where rn = 1),
+alloc as (
+  select * replace (
+      case when packageid is null then grossamount else 0.0 end as grossamount,
+      case when packageid is null then discount else 0.0 end as discount,
+      case when packageid is null then netamount else 0.0 end as netamount,
+      case when packageid is null then tax else 0.0 end as tax),
+    packageid is not null as ignoreitemamount
+  from bill_lines
+  union all by name
+  select * replace (packagename as testid), false as ignoreitemamount from chosen),
+cleansed_lines as (
+  select *,
+    translate(regexp_replace(testname, '\\s+', ' ', 'g'), ',{}', ';[]') as c_testname,
+    case when packageid is not null then 'package' else 'test' end as itemtype,
+    sha256(concat_ws('|', coalesce(labname, ''), coalesce(bookingid, ''), coalesce(encounterid, ''),
+      coalesce(patientid, ''), coalesce(strftime(bookingdate, '%Y-%m-%d'), ''), coalesce(testid, ''),
+      coalesce(cast(netamount as varchar), ''))) as bookinghash,
+    nullif(concat_ws(' || ',
+      case when coalesce(srcbaddata, true) then 'srcbaddata' end,
+      case when coalesce(srcbaddata1, true) then 'srcbaddata1' end,
+      case when coalesce(srcbaddata2, true) then 'srcbaddata2' end,
+      case when bookingid is null or regexp_matches(bookingid, '^\\s*$') then 'bookingid does not exist' end,
+      case when patientid is null or regexp_matches(patientid, '^\\s*$') then 'patientid does not exist' end,
+      case when bookingdate is null then 'bookingdate does not exist' end,
+      case when testid is null or regexp_matches(testid, '^\\s*$') then 'testid does not exist' end), '') as badreasons
+  from alloc)"""
+
+CLEANSE_BILL_LINES_SQL = f"""with {CLEANSED_BILL_LINES_CTES}
+select bookingid, encounterid, patientid, labname, testid, c_testname as testname, packageid, itemtype, netamount,
+  ignoreitemamount, bookinghash, badreasons is not null as baddata, badreasons
+from cleansed_lines
+"""

@@ -67,6 +67,7 @@ CASES = [
     (results.type_results, results.TYPE_RESULTS_SQL),
     (results.cleanse_lab_results, results.CLEANSE_LAB_RESULTS_SQL),
     (results.extend_biomarker_catalog, results.EXTEND_BIOMARKER_CATALOG_SQL),
+    (billing.cleanse_bill_lines, billing.CLEANSE_BILL_LINES_SQL),
 ]
 
 
