@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from clinimerge.operators import cleanse, dimensions, facts, marts
 from clinimerge.operators.common import checkpoint
 from clinimerge.plans.identity import RegistrationState
+from clinimerge.plans.registrations import CLEANSED_REGISTRATIONS_CTES
+from clinimerge.plans.results import TYPED_RESULTS_CTES
 from clinimerge.sources.tables import read_table
 
 
@@ -188,3 +190,23 @@ def summarize_result_types(spark: SparkSession, folder: str) -> DataFrame:
 def persons_by_patient(lookup: DataFrame) -> DataFrame:
     """Collapse an encounter-level lookup to (labname, patientid): the smallest person id."""
     return lookup.groupBy("labname", "patientid").agg(F.min("personid").alias("personid"))
+
+
+# Reference SQL (DuckDB dialect) stating what summarize_result_types returns.
+
+SUMMARIZE_RESULT_TYPES_SQL = f"""with {CLEANSED_REGISTRATIONS_CTES}, {TYPED_RESULTS_CTES},
+kinds as (
+  select labname, bookingid, patientid, bool_or(c_type = 't') as hastext, bool_or(c_type = 'n') as hasnumeric,
+    bool_or(c_type = 'h') as hashtml
+  from typed where c_badreasons is null group by labname, bookingid, patientid),
+g as (
+  select labname, patientid,
+    first(c_gender order by updateddate desc nulls last, joiningdate desc nulls last, insertedon desc nulls last,
+      encounterid desc nulls last) as gender
+  from cleansed where c_gender is not null group by labname, patientid)
+select k.labname, k.bookingid, k.patientid, coalesce(k.hastext, false) as hastext, coalesce(k.hasnumeric, false) as hasnumeric,
+  coalesce(k.hashtml, false) as hashtml,
+  case when g.gender = 'female' then 1 when g.gender = 'male' then 2 when g.gender is not null then 3 end as gendercode,
+  k.labname || ':' || k.patientid as patientkey
+from kinds k left join g on k.labname = g.labname and k.patientid = g.patientid
+"""

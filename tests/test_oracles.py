@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from clinimerge.plans import billing, checks, identity, ingest, registrations, results, streams
+from clinimerge.plans import billing, checks, facts, identity, ingest, registrations, results, streams
 
 from .oracle import assert_same_bag
 
@@ -68,6 +68,7 @@ CASES = [
     (results.cleanse_lab_results, results.CLEANSE_LAB_RESULTS_SQL),
     (results.extend_biomarker_catalog, results.EXTEND_BIOMARKER_CATALOG_SQL),
     (billing.cleanse_bill_lines, billing.CLEANSE_BILL_LINES_SQL),
+    (facts.summarize_result_types, facts.SUMMARIZE_RESULT_TYPES_SQL),
 ]
 
 
