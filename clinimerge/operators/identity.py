@@ -84,16 +84,24 @@ def _surrogate(df: DataFrame, value_col: str, kind: str, index: DataFrame, black
     return joined.withColumn(out, F.when(F.col("_listed").isNull(), F.col(out))).drop("_bv", "_bl", "_listed")
 
 
-def attach_match_keys(records: DataFrame, index: DataFrame, blacklist: DataFrame | None) -> DataFrame:
+def attach_match_keys(
+    records: DataFrame, index: DataFrame, blacklist: DataFrame | None, ids_from_index: bool = False
+) -> DataFrame:
     """Adds the initial person id and the usable match-key surrogates to deduplicated records.
 
-    personid is the dense rank of (patienthash, labname); pid, mobileid and
-    alternatemobileid are identifier-index ids, NULL when the identifier is blacklisted
-    for the tenant.
+    personid is the dense rank of (patienthash, labname), or with ``ids_from_index`` the
+    fingerprint's id in the identifier index, which stays the same from one load to the
+    next. pid, mobileid and alternatemobileid are identifier-index ids, NULL when the
+    identifier is blacklisted for the tenant.
     """
-    persons = dense_ids(
-        records.select("patienthash", "labname").distinct(), ["patienthash", "labname"], id_col="personid"
-    )
+    if ids_from_index:
+        persons = index.where(F.col("kind") == "patienthash").select(
+            F.col("value").alias("patienthash"), "labname", F.col("id").alias("personid")
+        )
+    else:
+        persons = dense_ids(
+            records.select("patienthash", "labname").distinct(), ["patienthash", "labname"], id_col="personid"
+        )
     out = records.join(persons, ["patienthash", "labname"])
     out = _surrogate(out, "patientid", "patientid", index, blacklist, "pid")
     out = _surrogate(out, "mobile", "mobile", index, blacklist, "mobileid")
@@ -101,9 +109,9 @@ def attach_match_keys(records: DataFrame, index: DataFrame, blacklist: DataFrame
     return out
 
 
-def match_records(cleansed: DataFrame, index: DataFrame, blacklist: DataFrame | None) -> DataFrame:
+def match_records(cleansed: DataFrame, index: DataFrame, blacklist: DataFrame | None, ids_from_index: bool = False) -> DataFrame:
     """Deduplicated registrations with person ids, match keys and their dedupe-group key."""
-    return attach_match_keys(dedupe_registrations(cleansed), index, blacklist)
+    return attach_match_keys(dedupe_registrations(cleansed), index, blacklist, ids_from_index)
 
 
 def attach_email_ids(records: DataFrame, index: DataFrame, blacklist: DataFrame | None) -> DataFrame:

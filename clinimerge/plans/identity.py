@@ -20,9 +20,12 @@ RECORD_COLUMNS = ("personid", "labname", "patienthash", "name", "birthyear", "ge
 class RegistrationState:
     """Cleansed registrations and what identity resolution derives from them, built lazily once."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, stored_index: DataFrame | None = None):
+        """``stored_index``: an identifier index kept from earlier loads. When given, it is
+        extended (existing ids never change) and person ids are fingerprint ids from it."""
         self.spark = spark
         self.folder = folder
+        self.stored_index = stored_index
         self._cleansed = None
         self._index = None
         self._evidence = None
@@ -39,7 +42,9 @@ class RegistrationState:
     @property
     def index(self) -> DataFrame:
         if self._index is None:
-            self._index = dimensions.extend_identifier_index(None, dimensions.identifier_pairs(self.cleansed))
+            self._index = dimensions.extend_identifier_index(self.stored_index, dimensions.identifier_pairs(self.cleansed))
+            if self.stored_index is not None:
+                self._index = checkpoint(self._index, "identifier-index")
         return self._index
 
     @property
@@ -58,7 +63,9 @@ class RegistrationState:
     def records(self) -> DataFrame:
         """Deduplicated registrations with initial person ids and usable match keys."""
         if self._records is None:
-            self._records = checkpoint(identity.match_records(self.cleansed, self.index, self.blacklist))
+            self._records = checkpoint(
+                identity.match_records(self.cleansed, self.index, self.blacklist, self.stored_index is not None)
+            )
         return self._records
 
     def good(self) -> DataFrame:

@@ -6,6 +6,8 @@ One run folds the day's batches into the state folder:
    a rerun of the same day reads the same batches) and archive it under the run date;
 2. cleanse and resolve identities over the archived registrations (two rounds of exact and
    fuzzy merging), publish the person records and log redirects of published ids;
+   Person ids are fingerprint ids from the identifier index kept in the state, so an id
+   handed out on one day means the same record on the next;
 3. build this batch's facts (visits, bills, bill lines, numeric and text results) against
    the encounter lookup and upsert them by key; rewrite retired person ids in stored facts;
 4. rebuild the marts (golden records, visit summary, person summary) from the facts.
@@ -84,7 +86,11 @@ def resolve_and_publish_persons(spark: SparkSession, state: str):
 
     Returns (registration state, resolved records, encounter lookup, redirects).
     """
-    st = RegistrationState(spark, ingest.archive_folder(state))
+    stored_index = _published(spark, state, "identifier_index")
+    if stored_index is None:
+        stored_index = spark.createDataFrame([], "kind string, value string, labname string, id bigint")
+    st = RegistrationState(spark, ingest.archive_folder(state), stored_index=stored_index)
+    _publish(st.index, state, "identifier_index")
     final, _ = fuzzy.resolve_identities(st.records, rounds=2, current_year=AS_OF_YEAR)
     previous = _published(spark, state, "persons")
     cols = ["personid", "labname", "patientid", "patienthash", "name", "mobile", "alternatemobile", "email", "birthyear", "gender", "joiningdate"]
@@ -150,7 +156,7 @@ def rebuild_marts(spark: SparkSession, state: str, st: RegistrationState, lookup
     _publish(marts.person_summary(golden, summary, st.blacklist, as_of.isoformat()), state, "person_summary")
 
 
-PUBLISHED = ("persons", "redirects", "visits", "bills", "bill_items", "numeric_results", "text_results", "golden_records", "visit_summary", "person_summary")
+PUBLISHED = ("identifier_index", "persons", "redirects", "visits", "bills", "bill_items", "numeric_results", "text_results", "golden_records", "visit_summary", "person_summary")
 
 
 def published_counts(spark: SparkSession, state: str) -> DataFrame:
