@@ -117,8 +117,8 @@ def resolve_identities(records: DataFrame, rounds: int = 2, current_year: int =
         recs, exact_maps = identity.exact_merge(recs, exact_keys, hops=4)
         mappings += [(f"round{r}_{k}", m) for k, m in exact_maps]
         mapping, _ = fuzzy_pass(recs, current_year)
-        mapping = checkpoint(mapping, "fuzzy-mapping")
-        recs = checkpoint(identity.relabel(recs, mapping), "relabel")
+        if not mapping.isEmpty():
+            recs = checkpoint(identity.relabel(recs, mapping), "relabel")
         mappings.append((f"round{r}_fuzzy", mapping))
     return recs, mappings
 

@@ -160,6 +160,8 @@ def propagate_min_id(edges: DataFrame, hops: int | None = 4) -> DataFrame:
     nothing (every later level would equal it), so short chains cost few passes.
     """
     e = checkpoint(edges.select("src", "dst").distinct(), "edges")
+    if e.isEmpty():
+        return e
     best = checkpoint(e.groupBy("src").agg(F.min("dst").alias("dst")), "reach")
     level = 1
     while hops is None or level < hops:
@@ -186,14 +188,16 @@ EXACT_KEYS = ("pid", "mobileid", "alternatemobileid")
 
 
 def exact_merge(records: DataFrame, keys=EXACT_KEYS, hops: int | None = 4):
-    """Exact-key passes in order; each builds edges on the current ids, propagates and relabels.
+    """Exact-key passes in order; each builds edges on the current ids, propagates and relabels
+    (a pass without edges leaves the records as they are).
 
     Returns the relabelled records and the list of (key, mapping) pairs.
     """
     mappings = []
     for key in keys:
         mapping = propagate_min_id(exact_match_edges(records, key), hops)
-        records = checkpoint(relabel(records, mapping), "relabel")
+        if not mapping.isEmpty():
+            records = checkpoint(relabel(records, mapping), "relabel")
         mappings.append((key, mapping))
     return records, mappings
 
