@@ -7,19 +7,20 @@ word and merges that pair wherever the word has it. Words without a known pair l
 
 from __future__ import annotations
 
-import hashlib
 import json
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinimerge.llm.common import batches, documents, tokenizer_file
-from clinimerge.llm.pretokens import PRETOKENS, segments, special_pattern, special_tokens
+from clinimerge.llm.common import documents, tokenizer_file
+from clinimerge.llm.pretokens import PRETOKENS, TextEncoder, cut_ids, id_lists, special_tokens
+from clinimerge.llm.words import slices
 
-BATCH_CHARS = 8_000_000
+#: Slices of about this many bytes of text keep a worker's memory flat.
+SLICE_BYTES = 4_000_000
 
 
 def _printable_bytes() -> dict[str, int]:
@@ -33,17 +34,13 @@ def _printable_bytes() -> dict[str, int]:
 
 
 class BytePairCoder:
-    """Encodes and decodes with the merges of a byte-level BPE tokenizer file.
+    """Encodes and decodes with the merges of a byte-level BPE tokenizer file."""
 
-    ``kept`` bounds how many pieces of text are remembered between batches; it changes speed only.
-    """
-
-    def __init__(self, path: str, kept: int = 300_000):
+    def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             model = json.load(file)["model"]
         byte_of, vocabulary = _printable_bytes(), model["vocab"]
         self.special = special_tokens(path)
-        self.special_pattern = special_pattern(self.special)
         self.bytes_of = {
             i: text.encode() if text in self.special else bytes(map(byte_of.__getitem__, text))
             for text, i in (vocabulary | self.special).items()
@@ -56,9 +53,9 @@ class BytePairCoder:
         order = keys.argsort()
         self.keys, self.ranks = keys[order], order
         self.merged = np.array([vocabulary[a + b] for a, b in merges])[order]
-        self.kept, self.known = kept, {}
+        self.encode = TextEncoder(self.encode_pieces, self.special)
 
-    def merge_words(self, words: list[bytes]) -> list[np.ndarray]:
+    def merge_words(self, words: list[bytes]) -> list[bytes]:
         """Ids of each word (not empty)."""
         symbols = self.symbol_of_byte[np.frombuffer(b"".join(words), "uint8")]
         word = np.repeat(np.arange(len(words)), [len(w) for w in words])
@@ -85,21 +82,15 @@ class BytePairCoder:
             symbols, word = symbols[stays], word[stays]
         owner = np.concatenate([w for w, _ in done]) if done else np.array([], "int64")
         ids = np.concatenate([s for _, s in done])[owner.argsort(kind="stable")] if done else owner
-        return np.split(ids, np.bincount(owner, minlength=len(words)).cumsum()[:-1]) if words else []
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each whole text, special strings in it included."""
-        if len(self.known) > self.kept:
-            self.known = {text: np.array([i], "<u4").tobytes() for text, i in self.special.items()}
-        self.known = self.known or {text: np.array([i], "<u4").tobytes() for text, i in self.special.items()}
-        cut = [segments(text, self.special_pattern) for text in texts]
-        new = list(set().union(*cut) - self.known.keys())
-        parts = [PRETOKENS.findall(piece) for piece in new]
+        lengths = np.bincount(owner, minlength=len(words))
+        return cut_ids(ids, lengths.cumsum() - lengths)
+
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece of text: those of its pretokens, one after the other."""
+        parts = [PRETOKENS.findall(piece) for piece in pieces]
         distinct = list(set().union(*parts))
-        ids = dict(zip(distinct, (x.astype("<u4").tobytes() for x in self.merge_words([w.encode() for w in distinct])), strict=True))
-        for piece, words in zip(new, parts, strict=True):
-            self.known[piece] = b"".join(map(ids.__getitem__, words))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4") for pieces in cut]
+        ids = dict(zip(distinct, self.merge_words([w.encode() for w in distinct]), strict=True))
+        return [b"".join(map(ids.__getitem__, words)) for words in parts]
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of the ids; bytes that are no UTF-8 become replacement characters."""
@@ -113,21 +104,17 @@ def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     like any other. Other columns are not read.
     """
 
-    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = BytePairCoder(tokenizer)
-        for frame in batches(frames, "text", BATCH_CHARS):
-            tokens = coder.encode(frame["text"].fillna("").tolist())
-            yield pd.DataFrame(
-                {
-                    "id": frame["id"],
-                    "n_tokens": [len(x) for x in tokens],
-                    "tokens": [x.astype("int32") for x in tokens],
-                    "decoded": [coder.decode(x) for x in tokens],
-                }
-            )
+        for batch in batches:
+            for rows in slices(batch, "text", SLICE_BYTES):
+                tokens = coder.encode(rows.column("text"))
+                decoded = pa.array([coder.decode(ids) for ids in tokens], pa.string())
+                counts = pa.array([len(ids) for ids in tokens], pa.int64())
+                yield pa.RecordBatch.from_arrays([rows.column("id"), counts, id_lists(tokens), decoded], ["id", "n_tokens", "tokens", "decoded"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(encode, f"id {dict(rows.dtypes)['id']}, n_tokens long, tokens array<int>, decoded string")
+    return rows.mapInArrow(encode, f"id {dict(rows.dtypes)['id']}, n_tokens long, tokens array<int>, decoded string")
 
 
 def document_encodings(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:

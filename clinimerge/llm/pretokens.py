@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 #: Unicode white space, as the tokenizer's split pattern understands it.
@@ -15,19 +19,8 @@ PRETOKENS = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
 
-_INSIDE_A_RUN = re.compile(rf"[{SPACE}] (?:[{SPACE}]|\Z)")
-
-
-def pieces(text: str) -> list[str]:
-    """Cut a text before its single spaces, where a new pretoken always begins.
-
-    Encoding the pieces one by one gives the ids of the whole text. A space inside a longer
-    run of white space is no such place; texts with such runs are cut by the full pattern.
-    """
-    if _INSIDE_A_RUN.search(text) or "\0" in text:
-        return PRETOKENS.findall(text)
-    found = text.replace(" ", "\0 ").split("\0")
-    return found if found[0] else found[1:]
+#: A space inside a longer run of white space.
+_INSIDE_A_RUN = rf"[{SPACE}] (?:[{SPACE}]|\z)"
 
 
 def special_tokens(path: str) -> dict[str, int]:
@@ -36,16 +29,69 @@ def special_tokens(path: str) -> dict[str, int]:
         return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
 
 
-def segments(text: str, special: re.Pattern | None) -> list[str]:
-    """Pieces of the text, with each special string as a piece of its own."""
-    if special is None or not special.search(text):
-        return pieces(text)
-    found: list[str] = []
-    for part in special.split(text):
-        if part:
-            found += [part] if special.fullmatch(part) else pieces(part)
-    return found
+class TextEncoder:
+    """Encodes whole texts, each distinct piece of text once.
+
+    Texts are cut before their single spaces, where a new pretoken always begins, so the ids
+    of the pieces make up those of the text. Texts with special strings or with longer runs
+    of white space are cut by the full pattern. ``encode`` gives the ids of pieces that have
+    neither, as little-endian unsigned 32-bit integers. ``kept`` bounds how many pieces are remembered between calls; it changes speed only.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], special: dict[str, int], kept: int = 700_000):
+        self.encode, self.special, self.kept = encode, special, kept
+        names = sorted(map(re.escape, special), key=len, reverse=True)
+        self.cut = re.compile("(" + "|".join(names) + ")") if names else None
+        self.unusual = "|".join([_INSIDE_A_RUN, *names])
+        self.known: dict[str, bytes] = {}
+
+    def _ids(self, pieces: list[str]) -> list[bytes]:
+        if len(self.known) > self.kept:
+            self.known = {}
+        self.known |= {"": b""} | {text: i.to_bytes(4, "little") for text, i in self.special.items()}
+        new = list(set(pieces) - self.known.keys())
+        for start in range(0, len(new), 20_000):
+            part = new[start : start + 20_000]
+            self.known.update(zip(part, self.encode(part), strict=True))
+        return list(map(self.known.__getitem__, pieces))
+
+    def _unusual(self, text: str) -> np.ndarray:
+        parts = self.cut.split(text) if self.cut else [text]
+        pieces = [p for part in parts for p in ([part] if part in self.special else PRETOKENS.findall(part))]
+        return np.frombuffer(b"".join(self._ids(pieces)), "<u4")
+
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of each text; NULL counts as empty."""
+        texts = pc.fill_null(texts, "")
+        unusual = pc.match_substring_regex(texts, self.unusual).to_numpy(zero_copy_only=False)
+        cut = pc.split_pattern(pc.if_else(pa.array(unusual), "", texts), " ")
+        pieces = cut.flatten().dictionary_encode()
+        codes = pieces.indices.to_numpy(zero_copy_only=False).astype("int64")
+        counts = pc.list_value_length(cut).to_numpy(zero_copy_only=False)
+        first = counts.cumsum() - counts
+        words = pieces.dictionary.to_pylist()
+        # All but a text's first piece begin with the space they were cut at.
+        ids = self._ids([" " + w for w in words] + [words[c] for c in codes[first]])
+        codes[first] = len(words) + np.arange(len(first))
+        lengths = np.fromiter(map(len, ids), "int64", len(ids)) // 4
+        starts, joined = lengths.cumsum() - lengths, np.frombuffer(b"".join(ids), "<u4")
+        of_piece = lengths[codes]
+        ends = of_piece.cumsum()
+        found = joined[np.repeat(starts[codes] - ends + of_piece, of_piece) + np.arange(of_piece.sum())]
+        result = np.split(found, np.append(0, ends)[(first + counts)[:-1]]) if len(first) else []
+        for i in np.flatnonzero(unusual):
+            result[i] = self._unusual(texts[i].as_py())
+        return result
+
+
+def cut_ids(ids: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    """The ids from each start to the next, as bytes."""
+    joined, places = ids.astype("<u4").tobytes(), [*(starts * 4).tolist(), len(ids) * 4]
+    return [joined[a:b] for a, b in zip(places, places[1:], strict=False)]
 
 
-def special_pattern(tokens: dict[str, int]) -> re.Pattern | None:
-    return re.compile("(" + "|".join(map(re.escape, sorted(tokens, key=len, reverse=True))) + ")") if tokens else None
+def id_lists(ids: list[np.ndarray]) -> pa.Array:
+    """An Arrow column of id lists."""
+    offsets = np.append(0, np.cumsum([len(x) for x in ids])).astype("int32")
+    values = np.concatenate([np.array([], "uint32"), *ids]).astype("int32", copy=False)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))

@@ -9,49 +9,47 @@ dataset follows from one total per file.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clinimerge.llm.common import batches, documents, tokenizer_file
-from clinimerge.llm.pretokens import segments, special_pattern, special_tokens
+from clinimerge.llm.common import documents, tokenizer_file
+from clinimerge.llm.pretokens import TextEncoder, cut_ids, id_lists, special_tokens
+from clinimerge.llm.words import slices
 from clinimerge.session import scratch_dir
 
-#: Batches of this many characters keep a worker's memory flat, whatever the texts' lengths.
-BATCH_CHARS = 8_000_000
+#: Slices of about this many bytes of text keep a worker's memory flat, whatever the texts' lengths.
+SLICE_BYTES = 4_000_000
+#: How byte-level vocabularies write a space.
+SPACED = "\u0120"
 
 
-class PieceEncoder:
-    """Encodes whole texts with the tokenizers library, each distinct piece of text once.
+def text_encoder(path: str) -> TextEncoder:
+    """Whole texts through the tokenizers library, without truncation, padding or added tokens."""
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
 
-    ``kept`` bounds how many pieces are remembered between batches; it changes speed only.
-    """
+    spaced = np.zeros(tokenizer.get_vocab_size(), bool)
+    spaced[[i for token, i in tokenizer.get_vocab().items() if token.startswith(SPACED)]] = True
+
+    def encode(pieces: list[str]) -> list[bytes]:
+        # Words with a space before them are encoded in one go: each begins with a token that has the space.
+        words = [p[0] == " " and len(p) > 1 and not (p[1].isspace() or p[-1].isspace()) for p in pieces]
+        together = np.array(tokenizer.encode("".join(compress(pieces, words)), add_special_tokens=False).ids, "int64")
+        found = iter(cut_ids(together, np.flatnonzero(spaced[together])))
+        others = [p for p, word in zip(pieces, words, strict=True) if not word]
+        alone = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        return [next(found) if word else np.array(next(alone).ids, "<u4").tobytes() for word in words]
 
-    def __init__(self, path: str, kept: int = 400_000):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.special: re.Pattern | None = special_pattern(special_tokens(path))
-        self.kept, self.known = kept, {}
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.known) > self.kept:
-            self.known = {}
-        cut = [segments(text, self.special) for text in texts]
-        new = list(set().union(*cut) - self.known.keys())
-        for start in range(0, len(new), 20_000):
-            part = new[start : start + 20_000]
-            for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[piece] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+    return TextEncoder(encode, special_tokens(path))
 
 
 def write_token_files(
@@ -71,14 +69,16 @@ def write_token_files(
     dataset without rows. Other columns are not read.
     """
 
-    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part, start = PieceEncoder(tokenizer), TaskContext.get().partitionId(), 0
-        for frame in batches(frames, "text", BATCH_CHARS):
-            tokens = [np.append(np.frombuffer(ids, "<u4"), end_id).astype("int32") for ids in encoder(frame["text"].fillna("").tolist())]
-            counts = np.array([len(x) for x in tokens], "int64")
-            ends = start + counts.cumsum()
-            yield pd.DataFrame({"id": frame["id"], "part": part, "part_start": ends - counts, "n_tokens": counts, "tokens": tokens})
-            start = int(ends[-1])
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, part, start = text_encoder(tokenizer), TaskContext.get().partitionId(), 0
+        for batch in batches:
+            for rows in slices(batch, "text", SLICE_BYTES):
+                tokens = [np.append(ids, np.uint32(end_id)) for ids in encoder(rows.column("text"))]
+                counts = np.array([len(x) for x in tokens], "int64")
+                ends = start + counts.cumsum()
+                columns = [rows.column("id"), pa.array([part] * len(rows), pa.int32()), pa.array(ends - counts), pa.array(counts), id_lists(tokens)]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "part", "part_start", "n_tokens", "tokens"])
+                start = int(ends[-1])
 
     spark = docs.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -86,7 +86,7 @@ def write_token_files(
         docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
         .repartitionByRange(n, "id")
         .sortWithinPartitions("id")
-        .mapInPandas(encode, "id long, part int, part_start long, n_tokens long, tokens array<int>")
+        .mapInArrow(encode, "id long, part int, part_start long, n_tokens long, tokens array<int>")
         .write.option("parquet.writer.version", "PARQUET_2_0")
         .option("parquet.enable.dictionary", "false")
         .option("parquet.enable.dictionary#tokens.list.element", "true")
@@ -116,12 +116,15 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 def token_checksums(tokens: DataFrame) -> DataFrame:
     """Replace the ids of each row by their CRC-32, taken over unsigned 32-bit integers."""
 
-    def digest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            sums = [zlib.crc32(np.asarray(ids, "<u4").tobytes()) for ids in frame["tokens"]]
-            yield frame.drop(columns="tokens").assign(ids_crc32=np.array(sums, "int64"))
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("tokens")
+            ids, ends = lists.values.to_numpy().astype("<u4", copy=False), lists.offsets.to_numpy()
+            sums = [zlib.crc32(ids[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
+            counters = [batch.column(c) for c in ("id", "start", "n_tokens")]
+            yield pa.RecordBatch.from_arrays([*counters, pa.array(sums, pa.int64())], ["id", "start", "n_tokens", "ids_crc32"])
 
-    return tokens.mapInPandas(digest, "id long, start long, n_tokens long, ids_crc32 long")
+    return tokens.mapInArrow(digest, "id long, start long, n_tokens long, ids_crc32 long")
 
 
 def document_token_files(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
