@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from clinimerge.llm.pretokens import PRETOKENS, TextEncoder, cut_ids, id_lists,
 from clinimerge.llm.words import slices
 
 #: Slices of about this many bytes of text keep a worker's memory flat.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 3_000_000
 
 
 def _printable_bytes() -> dict[str, int]:
@@ -97,6 +98,12 @@ class BytePairCoder:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def coder(path: str) -> BytePairCoder:
+    """One for each worker process, so that its tasks share what it has learned."""
+    return BytePairCoder(path)
+
+
 def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, n_tokens, tokens, decoded`` for every row: the ids of the whole text and the text they give back.
 
@@ -105,11 +112,11 @@ def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = BytePairCoder(tokenizer)
+        own = coder(tokenizer)
         for batch in batches:
             for rows in slices(batch, "text", SLICE_BYTES):
-                tokens = coder.encode(rows.column("text"))
-                decoded = pa.array([coder.decode(ids) for ids in tokens], pa.string())
+                tokens = own.encode(rows.column("text"))
+                decoded = pa.array([own.decode(ids) for ids in tokens], pa.string())
                 counts = pa.array([len(ids) for ids in tokens], pa.int64())
                 yield pa.RecordBatch.from_arrays([rows.column("id"), counts, id_lists(tokens), decoded], ["id", "n_tokens", "tokens", "decoded"])
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clinimerge.operators.common import checkpoint
 
-__all__ = ["WORDS", "batches", "checkpoint", "documents", "id_remainder", "lower_ascii", "tokenizer_file", "unsigned_crc32"]
+__all__ = ["WORDS", "batches", "checkpoint", "match_ids", "documents", "id_remainder", "lower_ascii", "tokenizer_file", "unsigned_crc32"]
 
 #: A word: anything between ASCII white space.
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -39,6 +39,15 @@ def unsigned_crc32(text_col: str) -> Column:
     return F.crc32(F.coalesce(F.col(text_col), F.lit("")).cast("binary"))
 
 
+def match_ids(docs: DataFrame, ids: DataFrame, id_col: str, how: str, most_sent: int = 1_000_000) -> DataFrame:
+    """``docs`` with (``left_semi``) or without (``left_anti``) the ids in the one column of ``ids``.
+
+    Up to ``most_sent`` ids travel to the texts; of more, ids and texts meet in a shuffle.
+    """
+    ids = checkpoint(ids.toDF(id_col), "ids")
+    return docs.join(F.broadcast(ids) if ids.count() <= most_sent else ids, id_col, how).select(*docs.columns)
+
+
 def tokenizer_file(path: str | None, name: str = "byte_bpe_50k.json") -> str:
     """``path`` or the named file in the folder that TOKENIZER_DIR gives."""
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinimerge.llm.common import checkpoint, documents
+from clinimerge.llm.common import checkpoint, documents, match_ids
 
 
 def _bucket(keys: list[str], buckets: int) -> Column:
@@ -77,8 +77,8 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the rows whose text a row with a larger id repeats; all columns stay."""
-    dropped = exact_duplicates(docs, id_col, text_col).where("not kept").select(F.col("id").alias(id_col))
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    dropped = exact_duplicates(docs, id_col, text_col).where("not kept").select("id")
+    return match_ids(docs, dropped, id_col, "left_anti")
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinimerge.llm.common import checkpoint, documents
+from clinimerge.llm.common import checkpoint, documents, match_ids
 from clinimerge.llm.components import components
 from clinimerge.llm.words import scramble, shingle_sets, slices
 
@@ -152,7 +152,7 @@ def _similar(pairs: DataFrame, docs: DataFrame, width: int, threshold: Threshold
 
     pairs = checkpoint(pairs, "candidate-pairs")
     asked = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    found = checkpoint(docs.join(asked, "id", "left_semi").mapInArrow(sets, "id long, shingles array<long>"), "candidate-sets")
+    found = checkpoint(match_ids(docs, asked, "id", "left_semi").mapInArrow(sets, "id long, shingles array<long>"), "candidate-sets")
     both = pairs.join(found.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b").join(
         found.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a"
     )
@@ -234,8 +234,8 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of similar texts, the one with the smallest id; all columns stay."""
-    dropped = near_duplicates(docs, id_col, text_col).where("id != component").select(F.col("id").alias(id_col))
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    dropped = near_duplicates(docs, id_col, text_col).where("id != component").select("id")
+    return match_ids(docs, dropped, id_col, "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,7 +38,7 @@ class TextEncoder:
     neither, as little-endian unsigned 32-bit integers. ``kept`` bounds how many pieces are remembered between calls; it changes speed only.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], special: dict[str, int], kept: int = 700_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], special: dict[str, int], kept: int = 300_000):
         self.encode, self.special, self.kept = encode, special, kept
         names = sorted(map(re.escape, special), key=len, reverse=True)
         self.cut = re.compile("(" + "|".join(names) + ")") if names else None
@@ -46,8 +46,8 @@ class TextEncoder:
         self.known: dict[str, bytes] = {}
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
-        if len(self.known) > self.kept:
-            self.known = {}
+        if len(self.known) > self.kept:  # what this call needs is likely to come again
+            self.known = {p: self.known[p] for p in set(pieces) & self.known.keys()}
         self.known |= {"": b""} | {text: i.to_bytes(4, "little") for text, i in self.special.items()}
         new = list(set(pieces) - self.known.keys())
         for start in range(0, len(new), 20_000):

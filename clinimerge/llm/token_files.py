@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import compress
 
 import numpy as np
@@ -26,13 +27,17 @@ from clinimerge.llm.words import slices
 from clinimerge.session import scratch_dir
 
 #: Slices of about this many bytes of text keep a worker's memory flat, whatever the texts' lengths.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 3_000_000
 #: How byte-level vocabularies write a space.
 SPACED = "\u0120"
 
 
+@lru_cache(maxsize=1)
 def text_encoder(path: str) -> TextEncoder:
-    """Whole texts through the tokenizers library, without truncation, padding or added tokens."""
+    """Whole texts through the tokenizers library, without truncation, padding or added tokens.
+
+    One for each worker process, so that its tasks share what it has learned.
+    """
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
