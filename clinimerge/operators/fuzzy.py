@@ -1,62 +1,76 @@
 """Fuzzy merging: grading candidate pairs, accepted edges, near misses for review, and the
 two-round identity resolution that combines exact and fuzzy passes.
 
-The grader is Python, so the job keeps it off the hot path: cheap built-in tests run first
-(exact names, edit distance), only unmatched pairs with names longer than two letters are
-graded, and each distinct input is graded once in Arrow batches, then joined back.
+Grades and sound matching are built-in expressions over the names' token arrays, so they run
+in the same pass that pairs the records.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
-from clinimerge.functions.namescore import name_score
 from clinimerge.operators import identity
 from clinimerge.operators.common import checkpoint
 
-SCORE_INPUTS = ("a_name", "b_name", "a_birthyear", "b_birthyear", "a_gender", "b_gender")
 MERGE_SCORES = (1, 6)
 NEAR_MISS_ABOVE = 6
-FUZZY_HOPS = 6
 
+#: Words that tie a record to another person's name, as in "baby of" or "wife of".
+KIN_WORDS = ("baby", "child", "daughter", "father", "husband", "mother", "of", "son", "wife", "bo", "do", "so", "wo")
+#: Years between the birth years of one person, allowing for guessed ages.
+SAME_PERSON_YEARS = 5
 
-def _opt_int(v):
-    return None if v is None or (isinstance(v, float) and v != v) or v is pd.NA else int(v)
+# How well one word stands for another, from the same word to no likeness.
+SAME, INITIAL, BEGINNING, ONE_TYPO, TWO_TYPOS, UNLIKE = 0, 1, 2, 3, 4, 9
 
 
-def _opt_str(v):
-    return None if v is None or (isinstance(v, float) and v != v) or v is pd.NA else v
+def _words(name: str) -> Column:
+    return F.filter(F.split(F.col(name), " "), lambda w: (w != "") & ~w.isin(*KIN_WORDS))
 
 
-def score_udf(current_year: int):
-    @pandas_udf("int")
-    def score(a: pd.Series, b: pd.Series, ya: pd.Series, yb: pd.Series, ga: pd.Series, gb: pd.Series) -> pd.Series:
-        return pd.Series(
-            [
-                name_score(_opt_str(x), _opt_str(y), _opt_int(p), _opt_int(q), _opt_str(g), _opt_str(h), current_year)
-                for x, y, p, q, g, h in zip(a, b, ya, yb, ga, gb)
-            ],
-            dtype="int32",
-        )
-
-    return score
+def _likeness(a: Column, b: Column) -> Column:
+    shorter = F.least(F.length(a), F.length(b))
+    typos = F.levenshtein(a, b)
+    return (
+        F.when(a == b, SAME)
+        .when((shorter == 1) & (F.substring(a, 1, 1) == F.substring(b, 1, 1)), INITIAL)
+        .when((shorter >= 3) & (a.startswith(b) | b.startswith(a)), BEGINNING)
+        .when((shorter >= 4) & (typos <= 1), ONE_TYPO)
+        .when((shorter >= 6) & (typos <= 2), TWO_TYPOS)
+        .otherwise(UNLIKE)
+    )
 
 
-def score_candidate_pairs(matched_pairs: DataFrame, current_year: int = 2025) -> DataFrame:
-    """Adds ``score`` to edit-distance-matched candidate pairs.
+def name_grade() -> Column:
+    """Grade of a pair of names: 0 nothing in common, 1-6 one person, 7-17 worth a review.
 
-    Matched pairs and pairs with a name of two letters or fewer are not graded (NULL).
+    1: the same words in another order, or written together. 2: one name lacks some words of
+    the other, but has two or more. 3-6: every word of the shorter name has a counterpart, the
+    weakest being an initial, a beginning, a word with one typo or with two. 7-11: only some
+    words agree, graded by how well the best pair of words does. Where birth years, genders or
+    a kinship word on one side speak against one person, a grade of 1-6 becomes 12-17.
     """
-    todo = matched_pairs.where(~F.col("matched") & (F.length("a_name") > 2) & (F.length("b_name") > 2))
-    inputs = todo.select(*SCORE_INPUTS).distinct()
-    graded = inputs.withColumn("score", score_udf(current_year)(*[F.col(c) for c in SCORE_INPUTS]))
-    graded = checkpoint(graded, "name-scores")
-    cond = [matched_pairs[c].eqNullSafe(graded[c]) for c in SCORE_INPUTS]
-    cond.append(~matched_pairs["matched"])
-    return matched_pairs.join(graded, cond, "left").select(matched_pairs["*"], graded["score"])
+    a, b = _words("a_name"), _words("b_name")
+    fewer, more = F.when(F.size(a) <= F.size(b), a).otherwise(b), F.when(F.size(a) <= F.size(b), b).otherwise(a)
+    best = F.transform(fewer, lambda w: F.array_min(F.transform(more, lambda v: _likeness(w, v))))
+    weakest, strongest = F.array_max(best), F.array_min(best)
+    alone = (F.size(fewer) == 1) & (F.size(more) > 1)
+    grade = (
+        F.when((F.size(fewer) == 0) | (strongest == UNLIKE), 0)
+        .when((F.array_sort(a) == F.array_sort(b)) | (F.array_join(a, "") == F.array_join(b, "")), 1)
+        .when(alone | (weakest == UNLIKE), 7 + strongest)
+        .otherwise(2 + weakest)
+    )
+    kin = [F.arrays_overlap(F.split(F.col(n), " "), F.array(*map(F.lit, KIN_WORDS))) for n in ("a_name", "b_name")]
+    years = F.abs(F.col("a_birthyear") - F.col("b_birthyear")) > SAME_PERSON_YEARS
+    against = F.coalesce(years, F.lit(False)) | F.coalesce(F.col("a_gender") != F.col("b_gender"), F.lit(False)) | (kin[0] != kin[1])
+    return F.when(grade.between(*MERGE_SCORES) & against, grade + 11).otherwise(grade)
+
+
+def score_candidate_pairs(matched_pairs: DataFrame) -> DataFrame:
+    """Adds ``score`` to edit-distance-matched candidate pairs; matched pairs need no grade (NULL)."""
+    return matched_pairs.withColumn("score", F.when(~F.col("matched"), name_grade()).cast("int"))
 
 
 def accepted_match_edges(scored: DataFrame) -> DataFrame:
@@ -96,95 +110,55 @@ def block_pairs(records: DataFrame, with_email: bool = False) -> DataFrame:
     return identity.candidate_pairs_by_block(blocks, records)
 
 
-def fuzzy_pass(records: DataFrame, current_year: int, hops: int = FUZZY_HOPS):
-    """One fuzzy pass: pairs, grades, accepted edges, propagation. Returns (mapping, scored pairs)."""
-    pairs = identity.candidate_pairs(identity.blocking_keys(records), records).where("candidate")
-    scored = score_candidate_pairs(identity.match_by_edit_distance(pairs), current_year)
-    edges = accepted_match_edges(scored)
-    return identity.propagate_min_id(edges, hops=hops), scored
+def fuzzy_pass(records: DataFrame) -> DataFrame:
+    """One fuzzy pass: pairs, grades, accepted edges, and the mapping they lead to."""
+    # Merging doesn't look at joining dates; without them a frequent visitor is one side, not many.
+    people = records.withColumn("joiningdate", F.lit(None).cast(records.schema["joiningdate"].dataType))
+    pairs = identity.candidate_pairs(identity.blocking_keys(people), people).where("candidate")
+    return identity.propagate_min_id(accepted_match_edges(score_candidate_pairs(identity.match_by_edit_distance(pairs))), hops=None)
 
 
-def resolve_identities(records: DataFrame, rounds: int = 2, current_year: int = 2025, exact_keys=identity.EXACT_KEYS):
+def resolve_identities(records: DataFrame, rounds: int = 2, exact_keys=identity.EXACT_KEYS):
     """Assigns every record its final person id.
 
-    Each round runs the exact passes (patient id, then both phones; 4 hops each) and then
-    one fuzzy pass (6 hops), relabelling after each. Returns the relabelled records (with
+    Each round runs the exact passes (patient id, then both phones) and then one fuzzy pass,
+    each followed to the end of its chains, relabelling after each. Returns the relabelled records (with
     ``initialpersonid``) and the list of (pass name, mapping) pairs of all passes.
     """
     recs = records.withColumn("initialpersonid", F.col("personid"))
     mappings = []
     for r in range(1, rounds + 1):
-        recs, exact_maps = identity.exact_merge(recs, exact_keys, hops=4)
+        recs, exact_maps = identity.exact_merge(recs, exact_keys, hops=None)
         mappings += [(f"round{r}_{k}", m) for k, m in exact_maps]
-        mapping, _ = fuzzy_pass(recs, current_year)
+        mapping = fuzzy_pass(recs)
         if not mapping.isEmpty():
             recs = checkpoint(identity.relabel(recs, mapping), "relabel")
         mappings.append((f"round{r}_fuzzy", mapping))
     return recs, mappings
 
 
-# ---------------------------------------------------------------- phonetic matching
+# ---------------------------------------------------------------- sound matching
 
 SOUND_DISTANCE = 2
 SOUND_YEARS = 5
 
 
-def phonetic_udf():
-    from clinimerge.functions.phonetic import double_metaphone
-
-    @pandas_udf("array<string>")
-    def codes(tokens: pd.Series) -> pd.Series:
-        out = []
-        for t in tokens:
-            p, a = double_metaphone(t)
-            out.append(sorted({c for c in (p, a) if c}))
-        return pd.Series(out)
-
-    return codes
-
-
-def token_codes(names: DataFrame) -> DataFrame:
-    """Phonetic codes of every distinct name token (each token is encoded once)."""
-    tokens = names.select(F.explode(F.split(F.col("name"), " ")).alias("token")).where(F.col("token") != "").distinct()
-    return checkpoint(tokens.withColumn("codes", phonetic_udf()(F.col("token"))), "token-codes")
-
-
 def match_by_sound(pairs: DataFrame) -> DataFrame:
     """Candidate pairs whose names sound alike.
 
-    Tokens are compared by position over the shorter name: each must share a non-empty
-    Double Metaphone code with its counterpart and be within edit distance 2. Two-token
-    names with the same first token need only a shared code on the second. Birth years
-    must be unknown or within 5. Only matching pairs are returned.
+    Words are compared by position over the shorter name: each must have the Soundex code of
+    its counterpart and be within edit distance 2. Two-word names with the same first word need
+    only the same code on the second. Birth years must be unknown or within 5. Only matching
+    pairs are returned.
     """
-    years_ok = F.coalesce(F.abs(F.col("a_birthyear") - F.col("b_birthyear")) <= SOUND_YEARS, F.lit(True))
-    src = pairs.where(F.col("a_name").isNotNull() & F.col("b_name").isNotNull() & years_ok)
-    names = src.select(F.col("a_name").alias("name")).unionByName(src.select(F.col("b_name").alias("name")))
-    codes = token_codes(names)
-    distinct_names = src.select("a_name", "b_name").distinct()
-    a = distinct_names.select("a_name", "b_name", F.posexplode(F.split("a_name", " ")).alias("pos", "a_tok"))
-    b = distinct_names.select("a_name", "b_name", F.posexplode(F.split("b_name", " ")).alias("pos", "b_tok"))
-    aligned = (
-        a.join(b, ["a_name", "b_name", "pos"])
-        .join(codes.select(F.col("token").alias("a_tok"), F.col("codes").alias("a_codes")), "a_tok", "left")
-        .join(codes.select(F.col("token").alias("b_tok"), F.col("codes").alias("b_codes")), "b_tok", "left")
-    )
-    shared = F.coalesce(F.arrays_overlap("a_codes", "b_codes"), F.lit(False))
-    close = F.levenshtein("a_tok", "b_tok", SOUND_DISTANCE).between(0, SOUND_DISTANCE)
-    per_pair = aligned.groupBy("a_name", "b_name").agg(
-        F.count(F.lit(1)).alias("_aligned"),
-        F.count_if(shared & close).alias("_sound"),
-        F.max(F.when(F.col("pos") == 0, F.col("a_tok") == F.col("b_tok"))).alias("_same_first"),
-        F.max(F.when(F.col("pos") == 1, shared)).alias("_second_shared"),
+    a, b = F.split("a_name", " "), F.split("b_name", " ")
+    aligned = F.arrays_zip(F.slice(a, 1, F.least(F.size(a), F.size(b))).alias("a"), F.slice(b, 1, F.least(F.size(a), F.size(b))).alias("b"))
+    sounds = lambda w: F.soundex(w["a"]) == F.soundex(w["b"])
+    alike = F.forall(aligned, lambda w: sounds(w) & (F.levenshtein(w["a"], w["b"]) <= SOUND_DISTANCE))
+    second = (F.size(a) == 2) & (F.size(b) == 2) & (a[0] == b[0]) & (F.soundex(a[1]) == F.soundex(b[1]))
+    years = F.coalesce(F.abs(F.col("a_birthyear") - F.col("b_birthyear")) <= SOUND_YEARS, F.lit(True))
+    return (
+        pairs.where(years & (F.col("a_name") != "") & (F.col("b_name") != "") & (alike | second))
+        .select("labname", "a_personid", "b_personid", "a_name", "b_name", "a_birthyear", "b_birthyear", F.lit(True).alias("soundmatch"))
+        .distinct()
     )
-    na, nb = F.size(F.split("a_name", " ")), F.size(F.split("b_name", " "))
-    decided = per_pair.select(
-        "a_name", "b_name",
-        (
-            ((na == 2) & (nb == 2) & F.coalesce("_same_first", F.lit(False)) & F.coalesce("_second_shared", F.lit(False)))
-            | (F.col("_sound") == F.least(na, nb))
-        ).alias("soundmatch"),
-    ).where("soundmatch")
-    return src.join(decided, ["a_name", "b_name"]).select(
-        "labname", "a_personid", "b_personid", "a_name", "b_name", "a_birthyear", "b_birthyear", "soundmatch"
-    ).distinct()

@@ -59,21 +59,26 @@ def upsert_person_records(history: DataFrame | None, resolved: DataFrame, blackl
     Per (patient id, fingerprint, tenant) the distinct union of old and new versions is kept
     under the new person id. A phone or e-mail that is blacklisted for the tenant is blanked.
     """
-    new = resolved
-    if blacklist is not None:
-        for col, kind in (("mobile", "mobile"), ("alternatemobile", "mobile"), ("email", "email")):
-            bl = blacklist.where(F.col("kind") == kind).select(
-                F.col("identifier").alias("_v"), F.col("labname").alias("_l"), F.lit(True).alias("_listed")
-            )
-            new = new.join(bl, (new[col] == bl._v) & (new.labname == bl._l), "left")
-            new = new.withColumn(col, F.when(F.col("_listed").isNull(), F.col(col))).drop("_v", "_l", "_listed")
     if history is None:
-        return new.distinct()
-    ids = new.select(*RECORD_KEYS, F.col("personid").alias("_newid")).distinct()
-    ids = ids.groupBy(*RECORD_KEYS).agg(F.min("_newid").alias("_newid"))
+        return _without_listed(resolved, blacklist).distinct()
+    ids = resolved.groupBy(*RECORD_KEYS).agg(F.min("personid").alias("_newid"))
     cond = [history[k].eqNullSafe(ids[k]) for k in RECORD_KEYS]
     old = history.join(ids, cond, "left").select(
         *[history[c] for c in history.columns if c != "personid"],
         F.coalesce(F.col("_newid"), history["personid"]).alias("personid"),
     )
-    return old.select(*new.columns).unionByName(new).distinct()
+    return _without_listed(old.select(*resolved.columns).unionByName(resolved), blacklist).distinct()
+
+
+def _without_listed(records: DataFrame, blacklist: DataFrame | None) -> DataFrame:
+    """Blank phones and e-mails that the tenant's blacklist names, on old and new records alike."""
+    if blacklist is None:
+        return records
+    for col, kind in (("mobile", "mobile"), ("alternatemobile", "mobile"), ("email", "email")):
+        listed = blacklist.where(F.col("kind") == kind).select(
+            F.col("identifier").alias(col), "labname", F.lit(True).alias("_listed")
+        ).distinct()
+        records = records.join(listed, [col, "labname"], "left").select(
+            *(F.when(F.col("_listed").isNull(), F.col(c)).alias(c) if c == col else F.col(c) for c in records.columns)
+        )
+    return records

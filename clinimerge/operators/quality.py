@@ -20,19 +20,17 @@ def _num(df: DataFrame, name: str):
 def rule_measures(spark: SparkSession, rules: DataFrame) -> DataFrame:
     """Runs each enabled rule's SQL over the registered views: (id, measure, part, whole).
 
-    A query that returns no row gives no measure row; one that returns several counts its
-    first row.
+    A query that returns no row gives no measure row; one that returns several fails the run,
+    naming the rule.
     """
     texts = rules.where(F.col("enabled")).select("id", "query").collect()
     out = None
     for r in texts:
         res = spark.sql(r["query"])
-        m = res.select(
-            F.lit(r["id"]).cast("bigint").alias("id"),
-            _num(res, "measure").alias("measure"),
-            _num(res, "part").alias("part"),
-            _num(res, "whole").alias("whole"),
-        ).limit(1)
+        names = ("measure", "part", "whole")
+        one = res.agg(F.count(F.lit(1)).alias("n"), *(F.max(_num(res, c)).alias(c) for c in names)).where("n > 0")
+        several = F.raise_error(F.lit(f"rule {r['id']} returns more than one row"))
+        m = one.select(F.when(F.col("n") > 1, several).otherwise(F.lit(r["id"])).cast("bigint").alias("id"), *names)
         out = m if out is None else out.unionByName(m)
     if out is None:
         out = spark.createDataFrame([], "id bigint, measure double, part double, whole double")

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinimerge.operators import quality
+from clinimerge.operators.common import checkpoint
 from clinimerge.session import scratch_dir
+from clinimerge.sinks.tables import path_exists
 from clinimerge.sources.tables import read_table, register_views
 
 RULE_TABLES = ("registrations", "bill_lines", "invoice_lines", "lab_results", "audit_log")
@@ -27,15 +29,15 @@ def validation_report(spark: SparkSession, folder: str, as_of: str = REPORT_DAY)
 
 
 def log_validation_results(spark: SparkSession, folder: str, log_root: str | None = None) -> DataFrame:
-    """Appends this run's outcomes to the results log and returns the appended rows."""
+    """Appends this run's outcomes to the results log and returns the appended rows; ids go on from the log's."""
     rules = read_table(spark, folder, "check_rules")
-    history = read_table(spark, folder, "check_results")
-    rows = quality.validation_log_rows(run_validation(spark, folder), rules, history)
+    ids = read_table(spark, folder, "check_results").select("id")
     root = log_root or scratch_dir(spark, "check_results_log")
-    stamped = rows.withColumn("creationdate", F.localtimestamp())
-    stamped.write.mode("append").parquet(root)
-    appended = spark.read.parquet(root).join(rows.select("id"), "id", "left_semi")
-    return appended.select("id", "queryid", "testname", "query", "result", "ispass")
+    if path_exists(spark, root):
+        ids = ids.unionByName(spark.read.parquet(root).select("id"))
+    rows = checkpoint(quality.validation_log_rows(run_validation(spark, folder), rules, ids), "validation-log")
+    rows.withColumn("creationdate", F.localtimestamp()).write.mode("append").parquet(root)
+    return rows
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -193,7 +193,6 @@ def min_person_per_patient(spark: SparkSession, folder: str) -> DataFrame:
     return identity.min_person_per_patient(RegistrationState(spark, folder).records)
 
 
-AS_OF_YEAR = 2025
 
 
 def score_name_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,7 +200,7 @@ def score_name_pairs(spark: SparkSession, folder: str) -> DataFrame:
     from clinimerge.operators import fuzzy
 
     pairs = candidate_pairs(spark, folder).where("candidate")
-    return fuzzy.score_candidate_pairs(identity.match_by_edit_distance(pairs), AS_OF_YEAR).select(
+    return fuzzy.score_candidate_pairs(identity.match_by_edit_distance(pairs)).select(
         "labname", "a_personid", "b_personid", "a_name", "b_name", "a_birthyear", "b_birthyear", "a_gender",
         "b_gender", "matched", "score",
     )
@@ -216,7 +215,7 @@ def accepted_match_edges(spark: SparkSession, folder: str) -> DataFrame:
 def resolved_records(st: RegistrationState, rounds: int = 2):
     from clinimerge.operators import fuzzy
 
-    return fuzzy.resolve_identities(st.records, rounds=rounds, current_year=AS_OF_YEAR)
+    return fuzzy.resolve_identities(st.records, rounds=rounds)
 
 
 def resolve_identities(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,7 +233,7 @@ def review_near_misses(spark: SparkSession, folder: str) -> DataFrame:
     final, _ = resolved_records(st)
     recs = identity.attach_email_ids(st.records, st.index, st.blacklist)
     pairs = fuzzy.block_pairs(recs, with_email=True).where(F.col("candidate") & F.col("keytype").isin("mobile", "email"))
-    scored = fuzzy.score_candidate_pairs(identity.match_by_edit_distance(pairs), AS_OF_YEAR)
+    scored = fuzzy.score_candidate_pairs(identity.match_by_edit_distance(pairs))
     return fuzzy.near_misses(scored, final.select("personid"))
 
 

@@ -26,7 +26,7 @@ from clinimerge.operators import facts, fuzzy, marts, master, quality
 from clinimerge.operators.common import checkpoint
 from clinimerge.plans import ingest
 from clinimerge.plans.facts import FactState
-from clinimerge.plans.identity import AS_OF_YEAR, RegistrationState, person_of_registrations
+from clinimerge.plans.identity import RegistrationState, person_of_registrations
 from clinimerge.session import scratch_dir
 from clinimerge.sinks import tables as sinks
 from clinimerge.sources import extract
@@ -91,7 +91,7 @@ def resolve_and_publish_persons(spark: SparkSession, state: str):
         stored_index = spark.createDataFrame([], "kind string, value string, labname string, id bigint")
     st = RegistrationState(spark, ingest.archive_folder(state), stored_index=stored_index)
     _publish(st.index, state, "identifier_index")
-    final, _ = fuzzy.resolve_identities(st.records, rounds=2, current_year=AS_OF_YEAR)
+    final, _ = fuzzy.resolve_identities(st.records, rounds=2)
     previous = _published(spark, state, "persons")
     cols = ["personid", "labname", "patientid", "patienthash", "name", "mobile", "alternatemobile", "email", "birthyear", "gender", "joiningdate"]
     persons = master.upsert_person_records(previous, final.select(*cols), st.blacklist)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MARK_FORMAT = "yyyy-MM-dd HH:mm:ss"
+MARK_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 FLOOR_MARK = "2000-01-01 00:00:00"
 
 
@@ -39,9 +39,9 @@ def event_time(feed: Feed) -> Column:
 
 
 def parse_mark(text: Column) -> Column:
-    """Mark text 'yyyy-MM-dd HH:mm:ss' as a timestamp without zone; anything else is NULL."""
-    ok = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
-    return F.when(ok, F.try_to_timestamp(text, F.lit(MARK_FORMAT)).cast("timestamp_ntz"))
+    """Mark text 'yyyy-MM-dd HH:mm:ss', with or without a fraction, as a timestamp without zone; anything else is NULL."""
+    ok = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$")
+    return F.when(ok, text.try_cast("timestamp_ntz"))
 
 
 def read_mark(marks: DataFrame, taskname: str) -> dt.datetime:
