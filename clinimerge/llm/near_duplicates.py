@@ -195,7 +195,7 @@ def near_duplicates(
     repeats = checkpoint(
         keyed.join(equal.where("copies > 1"), "digest").select("id", "first").where("id != first").distinct(), "equal-sets"
     )
-    sets = keyed.where("id IS NOT NULL").join(repeats.select("id"), "id", "left_anti")
+    sets = match_ids(keyed.where("id IS NOT NULL"), repeats.select("id"), "id", "left_anti")
 
     # Small sets: a shared subset proves the link. Under an odd key, sets of both sizes make all one component.
     subsets = sets.select("id", "n", F.explode("subsets").alias("key"))
