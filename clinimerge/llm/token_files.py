@@ -27,7 +27,7 @@ from clinimerge.llm.words import slices
 from clinimerge.session import scratch_dir
 
 #: Slices of about this many bytes of text keep a worker's memory flat, whatever the texts' lengths.
-SLICE_BYTES = 3_000_000
+SLICE_BYTES = 5_000_000
 #: How byte-level vocabularies write a space.
 SPACED = "\u0120"
 
@@ -48,7 +48,7 @@ def text_encoder(path: str) -> TextEncoder:
     def encode(pieces: list[str]) -> list[bytes]:
         # Words with a space before them are encoded in one go: each begins with a token that has the space.
         words = [p[0] == " " and len(p) > 1 and not (p[1].isspace() or p[-1].isspace()) for p in pieces]
-        together = np.array(tokenizer.encode("".join(compress(pieces, words)), add_special_tokens=False).ids, "int64")
+        together = np.array(tokenizer.encode_batch_fast(["".join(compress(pieces, words))], add_special_tokens=False)[0].ids, "int64")
         found = iter(cut_ids(together, np.flatnonzero(spaced[together])))
         others = [p for p, word in zip(pieces, words, strict=True) if not word]
         alone = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
