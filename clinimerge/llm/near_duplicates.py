@@ -105,40 +105,53 @@ def _sample(docs: DataFrame, width: int, sampled: int) -> tuple[np.ndarray, np.n
     return top["shingle"].to_numpy("int64"), top["count"].to_numpy("int64"), sizes
 
 
-def _keys_of_sets(docs: DataFrame, width: int, threshold: Threshold, small: int, often: np.ndarray, counts: np.ndarray) -> DataFrame:
-    """For each document: set size, a digest of the set, subset keys (small) and listed shingles (large)."""
+def _keys_of_sets(docs: DataFrame, width: int, threshold: Threshold, small: int) -> DataFrame:
+    """For each document: set size, a digest of the set and, for small sets, subset keys."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
                 sets = shingle_sets(part.column("text"), width)
-                digest, light, heavy, common = [], [], [], []
+                digest, light = [], []
                 for elements in sets:
                     n = len(elements)
                     bits = elements.view("uint64")
                     digest.append(f"{int(bits.sum()):x}-{int(scramble(bits).sum()):x}" if n else None)
                     light.append(_subset_keys(elements, small, threshold) if 0 < n <= small else [])
-                    listed, frequent = elements[:0], 0
-                    if n * 100 > small * threshold.percent and n:
-                        at = np.searchsorted(often, elements).clip(max=max(len(often) - 1, 0))
-                        known = np.where(often[at] == elements, counts[at], 0) if len(often) else np.zeros(n, "int64")
-                        frequent = int((known > 0).sum())
-                        listed = elements[np.argsort(known, kind="stable")[: threshold.prefix(n)]]
-                    heavy.append(listed)
-                    common.append(n - frequent)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("id"),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(digest, pa.string()),
                         pa.array(light, pa.list_(pa.int64())),
-                        pa.array(heavy, pa.list_(pa.int64())),
-                        pa.array(common, pa.int32()),
                     ],
-                    ["id", "n", "digest", "subsets", "listed", "rare"],
+                    ["id", "n", "digest", "subsets"],
+                )
+
+    return docs.mapInArrow(keys, "id long, n long, digest string, subsets array<long>")
+
+
+def _listed_shingles(docs: DataFrame, width: int, threshold: Threshold, small: int, often: np.ndarray, counts: np.ndarray) -> DataFrame:
+    """For each large set: its size, its number of rare shingles, and the shingles under which it is listed, rare ones first."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", SLICE_BYTES):
+                rows = []
+                for key, elements in zip(part.column("id").to_pylist(), shingle_sets(part.column("text"), width), strict=True):
+                    n = len(elements)
+                    if n * 100 > small * threshold.percent and n:
+                        at = np.searchsorted(often, elements).clip(max=max(len(often) - 1, 0))
+                        known = np.where(often[at] == elements, counts[at], 0) if len(often) else np.zeros(n, "int64")
+                        first = elements[np.argsort(known, kind="stable")[: threshold.prefix(n)]]
+                        rows.append((key, n, int((known == 0).sum()), first))
+                ids, sizes, rare, lists = zip(*rows, strict=True) if rows else ([], [], [], [])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(rare, pa.int32()), pa.array(lists, pa.list_(pa.int64()))],
+                    ["id", "n", "rare", "listed"],
                 )
 
-    return docs.mapInArrow(keys, "id long, n long, digest string, subsets array<long>, listed array<long>, rare int")
+    return docs.mapInArrow(listed, "id long, n long, rare int, listed array<long>")
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, width: int, threshold: Threshold) -> DataFrame:
@@ -186,7 +199,7 @@ def near_duplicates(
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     often, counts, sizes = _sample(rows, width, sampled)
     small = _dividing_size(sizes, threshold)
-    keyed = checkpoint(_keys_of_sets(rows, width, threshold, small, often, counts), "shingle-keys")
+    keyed = checkpoint(_keys_of_sets(rows, width, threshold, small), "shingle-keys")
 
     # Equal sets are one set, under the smallest id.
     equal = keyed.where("digest IS NOT NULL AND id IS NOT NULL").groupBy("digest").agg(
@@ -203,13 +216,13 @@ def near_duplicates(
     light = light.where("least < most AND (key % 2 = 0 OR lo < hi)").select("key", "least")
     light_links = subsets.join(light, "key").where("id != least").select(F.col("least").alias("a"), F.col("id").alias("b"))
 
-    # Large sets: inverted lists of more than one set.
-    entry = F.struct("rare", "id", "n", "at").alias("entry")
-    lists = sets.select("id", "n", "rare", F.posexplode("listed").alias("at", "key"))
-    shared_keys = lists.groupBy("key").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("key")
-    lists = checkpoint(lists.join(shared_keys, "key").select("key", entry), "inverted-lists")
-    central = lists.groupBy("key").agg(F.min("entry").alias("centre"))
-    met = lists.join(central, "key").where("entry.id != centre.id").where(_may_be_similar("entry", "centre", threshold))
+    # Large sets: inverted lists of more than one set. One shuffle serves both the lists and their central sets.
+    large = _listed_shingles(rows.where("id IS NOT NULL"), width, threshold, small, often, counts)
+    lists = match_ids(large, repeats.select("id"), "id", "left_anti").select("id", "n", "rare", F.posexplode("listed").alias("at", "key"))
+    lists = lists.select("key", F.struct("rare", "id", "n", "at").alias("entry")).repartition("key")
+    central = lists.groupBy("key").agg(F.min("entry").alias("centre"), F.max("entry").alias("last")).where("centre.id != last.id")
+    lists = checkpoint(lists.join(central.drop("last"), "key"), "inverted-lists")
+    met = lists.where("entry.id != centre.id").where(_may_be_similar("entry", "centre", threshold))
     met = met.select(F.least("entry.id", "centre.id").alias("a"), F.greatest("entry.id", "centre.id").alias("b")).distinct()
     links = checkpoint(light_links.unionByName(_similar(met, rows, width, threshold)), "links")
 
