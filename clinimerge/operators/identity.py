@@ -220,6 +220,8 @@ def blocking_keys(records: DataFrame) -> DataFrame:
 
 
 PAIR_SIDE = ("personid", "name", "birthyear", "gender", "joiningdate")
+#: Tasks over which the pairs of one block are spread.
+BLOCK_SHARES = 8
 
 
 def candidate_pairs(blocks: DataFrame, records: DataFrame) -> DataFrame:
@@ -241,9 +243,12 @@ def candidate_pairs_by_block(blocks: DataFrame, records: DataFrame) -> DataFrame
         .select("labname", "keytype", "keyvalue", *PAIR_SIDE)
         .distinct()
     )
-    a = side.select("labname", "keytype", "keyvalue", *[F.col(c).alias("a_" + c) for c in PAIR_SIDE])
-    b = side.select("labname", "keytype", "keyvalue", *[F.col(c).alias("b_" + c) for c in PAIR_SIDE])
-    pairs = a.join(b, ["labname", "keytype", "keyvalue"]).where(F.col("a_personid") > F.col("b_personid"))
+    # A frequent visitor makes a large block: each share of one side meets a copy of the other.
+    share = F.pmod(F.xxhash64("personid"), F.lit(BLOCK_SHARES)).cast("int").alias("share")
+    copies = F.explode(F.sequence(F.lit(0), F.lit(BLOCK_SHARES - 1))).alias("share")
+    a = side.select("labname", "keytype", "keyvalue", share, *[F.col(c).alias("a_" + c) for c in PAIR_SIDE])
+    b = side.select("labname", "keytype", "keyvalue", copies, *[F.col(c).alias("b_" + c) for c in PAIR_SIDE])
+    pairs = a.join(b, ["labname", "keytype", "keyvalue", "share"]).where(F.col("a_personid") > F.col("b_personid"))
     days = F.abs(
         whole_days(F.col("a_joiningdate"), F.col("b_joiningdate"))
     )
@@ -310,8 +315,10 @@ def min_person_per_patient(records: DataFrame) -> DataFrame:
     """Smallest person id per (labname, patientid) over its own records and same-name
     records sharing a phone id with one of them (either column against either), one hop."""
     own = records.where(F.col("patientid").isNotNull()).select("labname", "patientid", "personid")
-    mine = _phones(records.where(F.col("patientid").isNotNull() & F.col("name").isNotNull()), "labname", "patientid", "name")
+    mine = _phones(records.where(F.col("patientid").isNotNull() & F.col("name").isNotNull()), "labname", "patientid", "name").distinct()
+    # Only the smallest id of a name and phone can be the answer, so a busy phone adds one row.
     others = _phones(records.where(F.col("name").isNotNull()), "labname", "name", "personid")
+    others = others.groupBy("labname", "name", "phone").agg(F.min("personid").alias("personid"))
     shared = mine.join(others, ["labname", "name", "phone"]).select("labname", "patientid", "personid")
     return own.unionByName(shared).groupBy("labname", "patientid").agg(F.min("personid").alias("minpersonid"))
 

@@ -26,6 +26,20 @@ def build_redirects(mappings: Sequence[DataFrame], published: DataFrame | None =
     return redirects.withColumn("applied", F.lit(False))
 
 
+def extend_redirects(logged: DataFrame | None, new: DataFrame) -> DataFrame:
+    """The redirect log with a run's redirects: one successor for each retired id.
+
+    A new successor replaces the logged one. Logged redirects to an id that is now retired
+    itself lead on to its successor.
+    """
+    if logged is None:
+        return new
+    kept = logged.join(new.select("src"), "src", "left_anti")
+    onward = new.select(F.col("src").alias("dst"), F.col("dst").alias("_next"))
+    kept = kept.join(onward, "dst", "left").select("src", F.coalesce("_next", "dst").alias("dst"), "applied")
+    return kept.unionByName(new.select("src", "dst", "applied"))
+
+
 def apply_redirects(table: DataFrame, redirects: DataFrame, id_col: str = "personid", touched_col: str | None = None) -> DataFrame:
     """Rewrites retired person ids to their successors; ``redirected`` tells which rows changed.
 

@@ -39,7 +39,11 @@ class FactState:
     def _feed(self, name: str) -> DataFrame:
         df = read_table(self.spark, self.folder, name)
         if self.batch_id is not None:
-            df = df.where(F.col("batch_id") == self.batch_id)
+            # Rows that came before their registration had no person; they return with it.
+            arrived = read_table(self.spark, self.folder, "registrations").where(F.col("batch_id") == self.batch_id)
+            earlier = df.where(F.col("batch_id") < self.batch_id)
+            earlier = earlier.join(arrived.select(*self.person_keys).distinct(), list(self.person_keys), "left_semi")
+            df = df.where(F.col("batch_id") == self.batch_id).unionByName(earlier)
         return df.drop("batch_id") if "batch_id" in df.columns else df
 
     @property

@@ -98,10 +98,7 @@ def resolve_and_publish_persons(spark: SparkSession, state: str):
     composed = final.select(F.col("initialpersonid").alias("src"), F.col("personid").alias("dst"))
     published = previous.select("personid") if previous is not None else final.select("personid").limit(0)
     new_redirects = master.build_redirects([composed], published)
-    logged = _published(spark, state, "redirects")
-    if logged is not None:
-        new_redirects = logged.unionByName(new_redirects).groupBy("src", "dst").agg(F.max("applied").alias("applied"))
-    redirects = checkpoint(new_redirects, "redirects")
+    redirects = checkpoint(master.extend_redirects(_published(spark, state, "redirects"), new_redirects), "redirects")
     _publish(persons, state, "persons")
     _publish(redirects, state, "redirects")
     lookup = (
@@ -143,7 +140,7 @@ def upsert_facts(spark: SparkSession, state: str, new: dict[str, DataFrame], red
         if current is None:
             merged = batch
         else:
-            stored = master.apply_redirects(current, redirects).drop("redirected")
+            stored = master.apply_redirects(current, redirects.where(~F.col("applied"))).drop("redirected")
             merge = sinks.merge_by_key if name in MERGED_FACTS else sinks.replace_by_key
             merged = merge(stored, batch, FACT_KEYS[name])
         _publish(merged, state, name)
@@ -174,6 +171,7 @@ def daily_load(spark: SparkSession, folder: str, as_of: dt.date = ingest.DEFAULT
     st, _, lookup, redirects = resolve_and_publish_persons(spark, state)
     new = batch_facts(spark, state, lookup, as_of.isoformat())
     upsert_facts(spark, state, new, redirects, FACT_KEYS)
+    _publish(master.mark_applied(redirects, redirects), state, "redirects")
     rebuild_marts(spark, state, st, lookup, as_of)
     return published_counts(spark, state)
 
