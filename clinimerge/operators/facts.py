@@ -256,3 +256,19 @@ def summarize_result_types(results: DataFrame, cleansed_registrations: DataFrame
         code.cast("bigint").alias("gendercode"),
         F.concat(F.col("labname"), F.lit(":"), F.col("patientid")).alias("patientkey"),
     )
+
+
+def centre_daily_revenue(lines: DataFrame) -> DataFrame:
+    """Net billed amount per tenant, centre and day over good lines; a package counts once.
+
+    A package takes amount, centre and day of its latest member. Other lines that only repeat
+    a booking's test on the same day count once.
+    """
+    good = good_bill_lines(lines).withColumn("day", F.to_date("bookingdate"))
+    order = [desc_nulls_last("bookingdate"), desc_nulls_last("netamount"), asc_nulls_last("testid"), asc_nulls_last("centreid")]
+    packages = top1(good.where("packageid IS NOT NULL"), ["labname", "bookingid", "packageid"], order)
+    line = ("labname", "bookingid", "encounterid", "patientid", "day", "testid", "netamount")
+    single = good.where("packageid IS NULL").groupBy(*line).agg(F.min("centreid").alias("centreid"))
+    counted = [part.select("labname", "centreid", "day", "netamount") for part in (packages, single)]
+    amount = F.coalesce(F.col("netamount").cast("decimal(28,2)"), F.lit(0).cast("decimal(28,2)"))
+    return counted[0].unionByName(counted[1]).groupBy("labname", "centreid", "day").agg(F.sum(amount).alias("net"))

@@ -6,7 +6,7 @@ per-person aggregates that combine map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinimerge.functions import billing as B
@@ -133,3 +133,21 @@ def text_result_history(text: DataFrame, catalog: DataFrame) -> DataFrame:
     return text.join(cat, (text.labname == cat.labname) & (text.testid == cat.testid) & (text.rawbiomarkername == cat._bm)).select(
         "personid", text.labname, text.testid, F.col("rawbiomarkername").alias("biomarkername"), "text", "resultdate", "catalogid"
     )
+
+
+def biomarker_trend(numeric: DataFrame) -> DataFrame:
+    """Each numeric result of a person and biomarker code against the one before it.
+
+    Results at the same time count as one, with the highest value. ``days`` counts calendar days.
+    """
+    results = numeric.where("code IS NOT NULL AND resultdate IS NOT NULL").groupBy("personid", "labname", "code", "resultdate").agg(
+        F.max("value").alias("value")
+    )
+    before = Window.partitionBy("personid", "code").orderBy("resultdate")
+    return (
+        results.withColumn("previousdate", F.lag("resultdate").over(before))
+        .withColumn("previousvalue", F.lag("value").over(before))
+        .where("previousdate IS NOT NULL")
+        .withColumn("change", F.col("value") - F.col("previousvalue"))
+        .withColumn("days", F.datediff("resultdate", "previousdate").cast("long"))
+    )

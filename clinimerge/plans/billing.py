@@ -36,6 +36,10 @@ def cleanse_bill_lines(spark: SparkSession, folder: str) -> DataFrame:
     return cleanse.cleanse_bill_lines(_lines(spark, folder))
 
 
+def centre_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return facts.centre_daily_revenue(_lines(spark, folder))
+
+
 def booking_net_totals(spark: SparkSession, folder: str) -> DataFrame:
     return facts.booking_net_totals(cleanse.allocate_package_amounts(_lines(spark, folder), as_set=True))
 

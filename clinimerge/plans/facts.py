@@ -166,6 +166,10 @@ def biomarker_history(spark: SparkSession, folder: str, persons: DataFrame, pane
     return marts.biomarker_history(numeric, panel)
 
 
+def biomarker_trend(spark: SparkSession, folder: str, persons: DataFrame) -> DataFrame:
+    return marts.biomarker_trend(FactState(spark, folder, persons).load_numeric_results()[0])
+
+
 def latest_biomarkers(spark: SparkSession, folder: str, persons: DataFrame, panel=None) -> DataFrame:
     numeric = FactState(spark, folder, persons).load_numeric_results()[0]
     return marts.latest_biomarkers(numeric, panel)

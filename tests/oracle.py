@@ -6,6 +6,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = (
+    "person_records", "person_merges", "person_facts", "person_redirects",
     "registrations", "bill_lines", "invoice_lines", "lab_results", "audit_log", "biomarker_map", "centre_master",
     "check_rules", "check_results", "derived_defs", "watermarks",
 )

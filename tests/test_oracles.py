@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from clinimerge.plans import billing, checks, facts, identity, ingest, registrations, results, streams
+from clinimerge.plans import audit, billing, checks, facts, identity, ingest, registrations, results, streams
 
 from .oracle import assert_same_bag
 
@@ -60,6 +60,8 @@ CASES = [
     (identity.distinct_people, identity.DISTINCT_PEOPLE_SQL),
     (identity.encounter_lookup, identity.ENCOUNTER_LOOKUP_SQL),
     (identity.attach_nameless_records, identity.ATTACH_NAMELESS_RECORDS_SQL),
+    (audit.person_merge_audit, audit.PERSON_MERGE_AUDIT_SQL),
+    (audit.fact_person_consistency, audit.FACT_PERSON_CONSISTENCY_SQL),
     (identity.min_person_per_patient, identity.MIN_PERSON_PER_PATIENT_SQL),
     (ingest.refresh_table, ingest.REFRESH_TABLE_SQL),
     (streams.stream_cleanse_registrations, streams.STREAM_CLEANSE_REGISTRATIONS_SQL),
