@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinimerge.llm.common import documents, tokenizer_file
-from clinimerge.llm.pretokens import PRETOKENS, TextEncoder, cut_ids, id_lists, special_tokens
+from clinimerge.llm.pretokens import PRETOKENS, Packed, TextEncoder, cut_ids, id_lists, pack, special_tokens
 from clinimerge.llm.words import slices
 
 #: Slices of about this many bytes of text keep a worker's memory flat.
@@ -86,12 +86,12 @@ class BytePairCoder:
         lengths = np.bincount(owner, minlength=len(words))
         return cut_ids(ids, lengths.cumsum() - lengths)
 
-    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+    def encode_pieces(self, pieces: list[str]) -> Packed:
         """Ids of each piece of text: those of its pretokens, one after the other."""
         parts = [PRETOKENS.findall(piece) for piece in pieces]
         distinct = list(set().union(*parts))
         ids = dict(zip(distinct, self.merge_words([w.encode() for w in distinct]), strict=True))
-        return [b"".join(map(ids.__getitem__, words)) for words in parts]
+        return pack([b"".join(map(ids.__getitem__, words)) for words in parts])
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of the ids; bytes that are no UTF-8 become replacement characters."""

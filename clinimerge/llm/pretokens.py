@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,9 @@ PRETOKENS = regex.compile(
 #: A space inside a longer run of white space.
 _INSIDE_A_RUN = rf"[{SPACE}] (?:[{SPACE}]|\z)"
 
+#: Token ids of several pieces in one array, with each piece's first place and number of ids.
+Packed = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def special_tokens(path: str) -> dict[str, int]:
     """The tokenizer file's special strings, which it finds in a text before anything else."""
@@ -29,36 +33,74 @@ def special_tokens(path: str) -> dict[str, int]:
         return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
 
 
+def pack(ids: list[bytes]) -> Packed:
+    """Pack id lists given as little-endian unsigned 32-bit integers."""
+    lengths = np.fromiter(map(len, ids), "int64", len(ids)) // 4
+    return np.frombuffer(b"".join(ids), "<u4"), lengths.cumsum() - lengths, lengths
+
+
+def unpack(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The ids of all places, one after the other."""
+    ends = lengths.cumsum()
+    return ids[np.repeat(starts - ends + lengths, lengths) + np.arange(lengths.sum())]
+
+
 class TextEncoder:
     """Encodes whole texts, each distinct piece of text once.
 
     Texts are cut before their single spaces, where a new pretoken always begins, so the ids
     of the pieces make up those of the text. Texts with special strings or with longer runs
-    of white space are cut by the full pattern. ``encode`` gives the ids of pieces that have
-    neither, as little-endian unsigned 32-bit integers. ``kept`` bounds how many pieces are remembered between calls; it changes speed only.
+    of white space are cut by the full pattern. ``encode`` gives the packed ids of pieces that
+    have neither. ``kept`` bounds how many pieces are remembered between calls; it changes
+    speed only.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], special: dict[str, int], kept: int = 700_000):
+    def __init__(self, encode: Callable[[list[str]], Packed], special: dict[str, int], kept: int = 700_000):
         self.encode, self.special, self.kept = encode, special, kept
         names = sorted(map(re.escape, special), key=len, reverse=True)
         self.cut = re.compile("(" + "|".join(names) + ")") if names else None
         self.unusual = "|".join([_INSIDE_A_RUN, *names])
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, pieces: list[str]) -> list[bytes]:
-        if len(self.known) > self.kept:  # what this call needs is likely to come again
-            self.known = {p: self.known[p] for p in set(pieces) & self.known.keys()}
-        self.known |= {"": b""} | {text: i.to_bytes(4, "little") for text, i in self.special.items()}
-        new = list(set(pieces) - self.known.keys())
-        for start in range(0, len(new), 20_000):
-            part = new[start : start + 20_000]
-            self.known.update(zip(part, self.encode(part), strict=True))
-        return list(map(self.known.__getitem__, pieces))
+        self.known = {"": 0} | {text: n for n, text in enumerate(special, 1)}
+        self.packed = pack([b"", *(i.to_bytes(4, "little") for i in special.values())])
+
+    def _learn(self, pieces: list[str]) -> None:
+        ids, starts, lengths = ([x] for x in self.packed)
+        for first in range(0, len(pieces), 20_000):
+            found = self.encode(pieces[first : first + 20_000])
+            starts.append(found[1] + sum(map(len, ids)))
+            ids.append(found[0])
+            lengths.append(found[2])
+        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces)), strict=True))
+        self.packed = np.concatenate(ids), np.concatenate(starts), np.concatenate(lengths)
+
+    def _forget(self, pieces: list[str]) -> None:
+        """Keep special strings and ``pieces`` only: what is needed now is likely to come again."""
+        words = list(dict.fromkeys(["", *self.special, *(p for p in pieces if p in self.known)]))
+        ids, starts, lengths = self.packed
+        places = np.fromiter(map(self.known.__getitem__, words), "int64", len(words))
+        lengths = lengths[places]
+        self.packed = unpack(ids, starts[places], lengths), lengths.cumsum() - lengths, lengths
+        self.known = dict(zip(words, range(len(words)), strict=True))
+
+    def _places(self, pieces: list[str]) -> np.ndarray:
+        """The number under which the ids of each piece are packed."""
+        if len(self.known) > self.kept:
+            self._forget(pieces)
+        places = np.fromiter(map(self.known.get, pieces, repeat(-1)), "int64", len(pieces))
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            missing = list(map(pieces.__getitem__, new.tolist()))
+            self._learn(list(dict.fromkeys(missing)))
+            places[new] = np.fromiter(map(self.known.__getitem__, missing), "int64", len(missing))
+        return places
+
+    def _ids(self, places: np.ndarray) -> np.ndarray:
+        ids, starts, lengths = self.packed
+        return unpack(ids, starts[places], lengths[places])
 
     def _unusual(self, text: str) -> np.ndarray:
         parts = self.cut.split(text) if self.cut else [text]
-        pieces = [p for part in parts for p in ([part] if part in self.special else PRETOKENS.findall(part))]
-        return np.frombuffer(b"".join(self._ids(pieces)), "<u4")
+        return self._ids(self._places([p for part in parts for p in ([part] if part in self.special else PRETOKENS.findall(part))]))
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text; NULL counts as empty."""
@@ -69,16 +111,13 @@ class TextEncoder:
         codes = pieces.indices.to_numpy(zero_copy_only=False).astype("int64")
         counts = pc.list_value_length(cut).to_numpy(zero_copy_only=False)
         first = counts.cumsum() - counts
-        words = pieces.dictionary.to_pylist()
         # All but a text's first piece begin with the space they were cut at.
-        ids = self._ids([" " + w for w in words] + [words[c] for c in codes[first]])
-        codes[first] = len(words) + np.arange(len(first))
-        lengths = np.fromiter(map(len, ids), "int64", len(ids)) // 4
-        starts, joined = lengths.cumsum() - lengths, np.frombuffer(b"".join(ids), "<u4")
-        of_piece = lengths[codes]
-        ends = of_piece.cumsum()
-        found = joined[np.repeat(starts[codes] - ends + of_piece, of_piece) + np.arange(of_piece.sum())]
-        result = np.split(found, np.append(0, ends)[(first + counts)[:-1]]) if len(first) else []
+        spaced = pc.binary_join_element_wise("", pieces.dictionary, " ").to_numpy(zero_copy_only=False).tolist()
+        places = self._places(spaced + [spaced[c][1:] for c in codes[first].tolist()])
+        codes[first] = len(spaced) + np.arange(len(first))
+        of_piece = places[codes]
+        ends = np.append(0, self.packed[2][of_piece].cumsum())
+        result = np.split(self._ids(of_piece), ends[(first + counts)[:-1]]) if len(first) else []
         for i in np.flatnonzero(unusual):
             result[i] = self._unusual(texts[i].as_py())
         return result

@@ -16,13 +16,14 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clinimerge.llm.common import documents, tokenizer_file
-from clinimerge.llm.pretokens import TextEncoder, cut_ids, id_lists, special_tokens
+from clinimerge.llm.pretokens import SPACE, Packed, TextEncoder, id_lists, pack, special_tokens
 from clinimerge.llm.words import slices
 from clinimerge.session import scratch_dir
 
@@ -30,6 +31,8 @@ from clinimerge.session import scratch_dir
 SLICE_BYTES = 5_000_000
 #: How byte-level vocabularies write a space.
 SPACED = "\u0120"
+#: A space and one word: no white space on either side of what follows the space.
+SPACED_WORD = rf"\A [^{SPACE}](?:(?s:.)*[^{SPACE}])?\z"
 
 
 @lru_cache(maxsize=1)
@@ -45,14 +48,17 @@ def text_encoder(path: str) -> TextEncoder:
     spaced = np.zeros(tokenizer.get_vocab_size(), bool)
     spaced[[i for token, i in tokenizer.get_vocab().items() if token.startswith(SPACED)]] = True
 
-    def encode(pieces: list[str]) -> list[bytes]:
+    def encode(pieces: list[str]) -> Packed:
         # Words with a space before them are encoded in one go: each begins with a token that has the space.
-        words = [p[0] == " " and len(p) > 1 and not (p[1].isspace() or p[-1].isspace()) for p in pieces]
-        together = np.array(tokenizer.encode_batch_fast(["".join(compress(pieces, words))], add_special_tokens=False)[0].ids, "int64")
-        found = iter(cut_ids(together, np.flatnonzero(spaced[together])))
-        others = [p for p, word in zip(pieces, words, strict=True) if not word]
-        alone = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
-        return [next(found) if word else np.array(next(alone).ids, "<u4").tobytes() for word in words]
+        words = pc.match_substring_regex(pa.array(pieces, pa.string()), SPACED_WORD).to_numpy(zero_copy_only=False)
+        together = np.array(tokenizer.encode_batch_fast(["".join(compress(pieces, words))], add_special_tokens=False)[0].ids, "uint32")
+        found = np.flatnonzero(spaced[together])
+        others = tokenizer.encode_batch_fast(list(compress(pieces, ~words)), add_special_tokens=False)
+        alone, after, sizes = pack([np.array(e.ids, "<u4").tobytes() for e in others])
+        starts, lengths = np.empty((2, len(pieces)), "int64")
+        starts[words], lengths[words] = found, np.diff(np.append(found, len(together)))
+        starts[~words], lengths[~words] = after + len(together), sizes
+        return np.concatenate([together, alone]), starts, lengths
 
     return TextEncoder(encode, special_tokens(path))
 
