@@ -7,10 +7,11 @@ rows into one partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinimerge.functions import billing as B
+from clinimerge.functions import quality as Q
 from clinimerge.functions import results as RS
 from clinimerge.functions.text import empty_to_null, fingerprint, strip_ws
 from clinimerge.operators.common import dense_ids
@@ -50,6 +51,50 @@ def channel_values(lines: DataFrame) -> DataFrame:
     return lines.select(empty_to_null(F.lower(strip_ws("channel"))).alias("value"), F.col("channelid").alias("code"))
 
 
+def feed_labels(registrations: DataFrame, lines: DataFrame, results: DataFrame) -> DataFrame:
+    """``dictionary, value, code, insertedon`` of the good rows' departments, item types, indicators and nationalities.
+
+    Labels are lower-cased and trimmed; empty ones are left out. Only departments have a code.
+    """
+    def label(name: str) -> Column:
+        return empty_to_null(F.lower(strip_ws(name)))
+
+    item = F.when(F.col("packageid").isNotNull(), "package").otherwise("test")
+    department = ("department", label("department"), F.col("departmentid").cast("string"))
+    feeds = [
+        (registrations, Q.REGISTRATION_FLAGS, Q.REGISTRATION_REQUIRED, [("nationality", label("nationality"), None)]),
+        (lines, Q.BILL_FLAGS, Q.BILL_REQUIRED, [department, ("itemtype", item, None)]),
+        (results, Q.RESULT_FLAGS, Q.RESULT_REQUIRED, [department, ("itemtype", item, None), ("indicator", label("indicator"), None)]),
+    ]
+    found = []
+    for feed, flags, required, labels in feeds:
+        entries = [
+            F.struct(F.lit(name).alias("dictionary"), value.alias("value"), (F.lit(None).cast("string") if code is None else code).alias("code"))
+            for name, value, code in labels
+        ]
+        good = Q.with_bad_rows(feed, flags, required).where(~F.col("baddata"))
+        found.append(good.select("insertedon", F.inline(F.array(*entries))).where("value IS NOT NULL"))
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
+def extend_dictionaries(stored: DataFrame | None, labels: DataFrame) -> DataFrame:
+    """Grow several dictionaries at once (``dictionary, id, value, sourcecode, isnew``); see :func:`extend_dictionary`.
+
+    Ids are dense within each dictionary and never change once given.
+    """
+    keys = ["dictionary", "value"]
+    codes = labels.groupBy(*keys).agg(F.max("code").alias("_code"))
+    if stored is None:
+        stored = labels.sparkSession.createDataFrame([], "dictionary string, id bigint, value string, sourcecode string")
+    new = codes.select(*keys).join(stored.select(*keys), keys, "left_anti")
+    new = dense_ids(new, ["value"], group=["dictionary"], base=_max_id(stored, ["dictionary"]))
+    new = new.select("dictionary", "id", "value", F.lit(None).cast("string").alias("sourcecode"), F.lit(True).alias("isnew"))
+    entries = stored.select("dictionary", "id", "value", "sourcecode", F.lit(False).alias("isnew")).unionByName(new)
+    return entries.join(codes, keys, "left").select(
+        "dictionary", "id", "value", F.greatest("sourcecode", "_code").alias("sourcecode"), "isnew"
+    )
+
+
 CENTRE_FIELDS = ("labname", "centreid", "centrename", "centrecode")
 
 

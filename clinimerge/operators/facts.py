@@ -7,14 +7,15 @@ failing the load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinimerge.functions import billing as B
 from clinimerge.functions import quality as Q
-from clinimerge.functions.text import fingerprint, ts_text
+from clinimerge.functions.text import fingerprint, micros, ts_text
 from clinimerge.operators.cleanse import cleanse_lab_results_full
 from clinimerge.operators.common import asc_nulls_last, desc_nulls_last, top1
+from clinimerge.operators.conform import conform_results, derive_line_amounts
 from clinimerge.operators.dimensions import stamp_codes
 
 PERSON_KEYS = ("labname", "patientid")
@@ -258,8 +259,13 @@ def summarize_result_types(results: DataFrame, cleansed_registrations: DataFrame
     )
 
 
-def centre_daily_revenue(lines: DataFrame) -> DataFrame:
-    """Net billed amount per tenant, centre and day over good lines; a package counts once.
+def _money(amount: str) -> Column:
+    """An amount with two decimal places, rounded half up; NULL counts as nothing."""
+    return F.coalesce(F.col(amount).cast("decimal(28,2)"), F.lit(0).cast("decimal(28,2)"))
+
+
+def counted_lines(lines: DataFrame) -> DataFrame:
+    """``labname, bookingid, centreid, day, net`` of the good lines that revenue counts; a package counts once.
 
     A package takes amount, centre and day of its latest member. Other lines that only repeat
     a booking's test on the same day count once.
@@ -269,6 +275,64 @@ def centre_daily_revenue(lines: DataFrame) -> DataFrame:
     packages = top1(good.where("packageid IS NOT NULL"), ["labname", "bookingid", "packageid"], order)
     line = ("labname", "bookingid", "encounterid", "patientid", "day", "testid", "netamount")
     single = good.where("packageid IS NULL").groupBy(*line).agg(F.min("centreid").alias("centreid"))
-    counted = [part.select("labname", "centreid", "day", "netamount") for part in (packages, single)]
-    amount = F.coalesce(F.col("netamount").cast("decimal(28,2)"), F.lit(0).cast("decimal(28,2)"))
-    return counted[0].unionByName(counted[1]).groupBy("labname", "centreid", "day").agg(F.sum(amount).alias("net"))
+    counted = [part.select("labname", "bookingid", "centreid", "day", _money("netamount").alias("net")) for part in (packages, single)]
+    return counted[0].unionByName(counted[1])
+
+
+def centre_daily_revenue(lines: DataFrame) -> DataFrame:
+    """Net billed amount per tenant, centre and day (see :func:`counted_lines`)."""
+    return counted_lines(lines).groupBy("labname", "centreid", "day").agg(F.sum("net").alias("net"))
+
+
+def reconcile_invoices(lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Each booking's billed amount against the sum of its invoice positions.
+
+    Positions that differ in their insertion time only count once. A side without rows is
+    NULL and named by ``status``.
+    """
+    keys = ["labname", "bookingid"]
+    billed = counted_lines(lines).groupBy(*keys).agg(F.sum("net").alias("billed"))
+    positions = derive_line_amounts(invoices.drop("insertedon").distinct())
+    invoiced = positions.groupBy(*keys).agg(F.sum(_money("net")).alias("invoiced"))
+    difference = (F.col("invoiced") - F.col("billed")).cast("decimal(38,2)")
+    status = (
+        F.when(F.col("invoiced").isNull(), "no invoice")
+        .when(F.col("billed").isNull(), "no bill")
+        .when(difference == 0, "equal")
+        .otherwise("different")
+    )
+    return billed.join(invoiced, keys, "full").withColumn("difference", difference).withColumn("status", status)
+
+
+# ---------------------------------------------------------------- how the laboratory works
+
+
+def result_turnaround(results: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per tenant and test: reports, pending reports, and the minutes from booking to authentication.
+
+    A report is a booking's test. The median and the 95th percentile are minutes that occur,
+    over finished reports.
+    """
+    good = Q.with_bad_rows(results, Q.RESULT_FLAGS, Q.RESULT_REQUIRED).where(~F.col("baddata"))
+    reports = good.groupBy("labname", "bookingid", "testid").agg(F.max("authenticateddate").alias("ready"))
+    taken = F.floor((micros("ready") - micros("bookingdate")) / F.lit(60_000_000))
+    reports = conform_results(reports, lines).select("labname", "testid", "ready", taken.alias("minutes"))
+    return reports.groupBy("labname", "testid").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.count_if(F.col("ready").isNull()).alias("pending"),
+        F.expr("percentile_disc(0.5) within group (order by minutes)").cast("long").alias("medianminutes"),
+        F.expr("percentile_disc(0.95) within group (order by minutes)").cast("long").alias("p95minutes"),
+    )
+
+
+def visit_retention(visits: DataFrame) -> DataFrame:
+    """Of the persons who first came in a month (their cohort), how many came in each month since.
+
+    ``visits`` has one tenant per person. Months in which nobody came have no row.
+    """
+    came = visits.where("visittime IS NOT NULL").select("labname", "personid", F.trunc("visittime", "month").alias("month")).distinct()
+    came = came.withColumn("cohort", F.min("month").over(Window.partitionBy("labname", "personid")))
+    after = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    persons = came.groupBy("labname", "cohort", after.cast("long").alias("monthsafter")).agg(F.count(F.lit(1)).alias("persons"))
+    everyone = F.max(F.when(F.col("monthsafter") == 0, F.col("persons"))).over(Window.partitionBy("labname", "cohort"))
+    return persons.withColumn("cohortsize", everyone).withColumn("share", F.col("persons") / F.col("cohortsize"))

@@ -6,7 +6,7 @@ per-person aggregates that combine map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinimerge.functions import billing as B
@@ -36,6 +36,28 @@ def golden_records(records: DataFrame, attributes=GOLDEN_ATTRIBUTES, history=GOL
     return records.groupBy("personid").agg(*aggs)
 
 
+#: Attributes beyond the names and phones whose history the golden record keeps.
+OTHER_ATTRIBUTES = (
+    "gender", "birthyear", "birthdate", "address", "alternatemobile", "email", "patientid", "encounterid", "salutation",
+    "maritalstatus", "state", "country", "pin", "remarks", "centreid", "nationality",
+)
+
+
+def attribute_history(records: DataFrame, attributes=OTHER_ATTRIBUTES) -> DataFrame:
+    """Per person and attribute: the newest value, and all values as text, newest first and with repeats.
+
+    Attributes without any value have no row; an empty text is a value.
+    """
+    def text(name: str) -> Column:
+        return (F.to_date(name) if name == "birthdate" else F.col(name)).cast("string")
+
+    values = F.array(*[F.struct(F.lit(a).alias("attribute"), text(a).alias("value")) for a in attributes])
+    rows = records.select("personid", "labname", F.struct(*NEWEST_FIRST).alias("order"), F.inline(values)).where("value IS NOT NULL")
+    newest = F.sort_array(F.collect_list(F.struct("order", "value")), asc=False)
+    history = rows.groupBy("personid", "labname", "attribute").agg(F.transform(newest, lambda x: x["value"]).alias("history"))
+    return history.select("personid", "labname", "attribute", F.col("history")[0].alias("currentvalue"), "history")
+
+
 def latest_activity(items: DataFrame, golden: DataFrame, visits_summary: DataFrame) -> DataFrame:
     """Each person's latest bill line with labels, last visit, nationality and deceased flag."""
     latest = top1(

@@ -40,6 +40,11 @@ def centre_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return facts.centre_daily_revenue(_lines(spark, folder))
 
 
+def reconcile_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings whose invoice is missing or differs from what was billed, and those that agree."""
+    return facts.reconcile_invoices(_lines(spark, folder), _invoices(spark, folder))
+
+
 def booking_net_totals(spark: SparkSession, folder: str) -> DataFrame:
     return facts.booking_net_totals(cleanse.allocate_package_amounts(_lines(spark, folder), as_set=True))
 
@@ -168,6 +173,26 @@ select labname, bookingid, testid, channelid,
 from bill_lines
 """
 
+RECONCILE_INVOICES_SQL = f"""
+with good as (select *, cast(bookingdate as date) as day from bill_lines where {GOOD_BILL_LINE_PREDICATE}),
+packages as (
+  select labname, bookingid, netamount from (
+    select *, row_number() over (partition by labname, bookingid, packageid
+      order by bookingdate desc nulls last, netamount desc nulls last, testid asc nulls last, centreid asc nulls last) as rn
+    from good where packageid is not null) where rn = 1),
+singles as (select distinct labname, bookingid, encounterid, patientid, day, testid, netamount from good where packageid is null),
+billed as (
+  select labname, bookingid, sum(coalesce(cast(netamount as decimal(28, 2)), 0)) as billed
+  from (select * from packages union all select labname, bookingid, netamount from singles) group by 1, 2),
+positions as (select distinct * exclude (insertedon) from invoice_lines),
+amounts as ({DERIVE_LINE_AMOUNTS_SQL.replace("from invoice_lines", "from positions")}),
+invoiced as (select labname, bookingid, sum(coalesce(cast(net as decimal(28, 2)), 0)) as invoiced from amounts group by 1, 2)
+select labname, bookingid, billed, invoiced, invoiced - billed as difference,
+  case when invoiced is null then 'no invoice' when billed is null then 'no bill'
+       when invoiced = billed then 'equal' else 'different' end as status
+from billed full join invoiced using (labname, bookingid)
+"""
+
 JOIN_INVOICE_PRODUCT_CODES_SQL = """
 with inv as (
   select *, case when regexp_full_match(productcode, '[0-9]+')

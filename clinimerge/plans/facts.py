@@ -114,6 +114,15 @@ def load_visits(spark: SparkSession, folder: str, persons: DataFrame) -> DataFra
     return FactState(spark, folder, persons).load_visits()[0].select(*facts.VISIT_FIELDS, "personid")
 
 
+def visit_retention(spark: SparkSession, folder: str, persons: DataFrame) -> DataFrame:
+    return facts.visit_retention(FactState(spark, folder, persons).load_visits()[0])
+
+
+def person_attribute_history(spark: SparkSession, folder: str, persons: DataFrame) -> DataFrame:
+    good = RegistrationState(spark, folder).good().withColumnRenamed("marital_status", "maritalstatus")
+    return marts.attribute_history(good.join(persons, list(facts.PERSON_KEYS)))
+
+
 def summarize_visits(spark: SparkSession, folder: str, persons: DataFrame) -> DataFrame:
     return FactState(spark, folder, persons).visit_summary
 

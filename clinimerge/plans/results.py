@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinimerge.operators import cleanse, conform, dimensions
+from clinimerge.operators import cleanse, conform, dimensions, facts
 from clinimerge.sources.tables import read_table
 
 
@@ -44,6 +44,11 @@ def conform_results(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def result_turnaround(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each test takes from booking to authenticated report, and how many reports are pending."""
+    return facts.result_turnaround(_results(spark, folder), read_table(spark, folder, "bill_lines"))
+
+
 def extend_biomarker_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.extend_biomarker_catalog(None, _results(spark, folder), read_table(spark, folder, "biomarker_map"))
 
@@ -120,6 +125,20 @@ typed as (
       case when testname is null or regexp_matches(testname, '^\\s*$') then 'testname does not exist' end), '') as c_badreasons
   from t0)"""
 
+RESULT_TURNAROUND_SQL = f"""with {TYPED_RESULTS_CTES},
+reports as (
+  select labname, bookingid, testid, max(authenticateddate) as ready from typed where c_badreasons is null group by 1, 2, 3),
+bookings as (
+  select labname, bookingid, min(bookingdate) as bookingdate from bill_lines
+  where bookingdate > timestamp '2022-01-01 00:00:00' group by 1, 2),
+timed as (
+  select r.*, cast(floor(date_diff('microsecond', b.bookingdate, r.ready) / 60000000.0) as bigint) as minutes
+  from reports r join bookings b on r.labname = b.labname and r.bookingid = b.bookingid)
+select labname, testid, count(*) as reports, count(*) filter (where ready is null) as pending,
+  quantile_disc(minutes, 0.5) as medianminutes, quantile_disc(minutes, 0.95) as p95minutes
+from timed group by 1, 2
+"""
+
 TYPE_RESULTS_SQL = f"""with {TYPED_RESULTS_CTES}
 select labname, bookingid, biomarkerid, c_type as resulttype_c, c_text as resulttext, c_number as resultnumber from typed
 """

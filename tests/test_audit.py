@@ -20,6 +20,23 @@ def test_trend_compares_with_the_result_before(spark):
     assert [(r["personid"], r["change"], r["days"]) for r in got.orderBy("resultdate").collect()] == [(1, 2.5, 1), (1, -1.0, 10)]
 
 
+def test_attribute_history_is_newest_first(spark):
+    rows = [
+        (1, "lab", dt.datetime(2024, 1, 1), None, None, "e1", "a@x.in", dt.date(1980, 2, 3)),
+        (1, "lab", dt.datetime(2024, 5, 1), None, None, "e2", None, None),
+        (1, "lab", None, dt.datetime(2024, 9, 1), None, "e3", "", None),
+        (2, "lab", None, None, None, "e4", None, None),
+    ]
+    schema = "personid bigint, labname string, updateddate timestamp_ntz, joiningdate timestamp_ntz, insertedon timestamp_ntz, encounterid string, email string, birthdate date"
+    got = marts.attribute_history(spark.createDataFrame(rows, schema), ("encounterid", "email", "birthdate"))
+    assert {(r.personid, r.attribute): (r.currentvalue, r.history) for r in got.collect()} == {
+        (1, "encounterid"): ("e2", ["e2", "e1", "e3"]),
+        (1, "email"): ("a@x.in", ["a@x.in", ""]),
+        (1, "birthdate"): ("1980-02-03", ["1980-02-03"]),
+        (2, "encounterid"): ("e4", ["e4"]),
+    }
+
+
 def test_revenue_counts_each_package_once(spark, small):
     lines = read_table(spark, small, "bill_lines")
     packages, single = {}, {}

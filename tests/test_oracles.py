@@ -13,6 +13,8 @@ CASES = [
     (billing.bill_headers, billing.BILL_HEADERS_SQL),
     (billing.flag_orphan_lines, billing.FLAG_ORPHAN_LINES_SQL),
     (billing.derive_line_amounts, billing.DERIVE_LINE_AMOUNTS_SQL),
+    (billing.reconcile_invoices, billing.RECONCILE_INVOICES_SQL),
+    (results.result_turnaround, results.RESULT_TURNAROUND_SQL),
     (billing.decode_codes, billing.DECODE_CODES_SQL),
     (billing.join_invoice_product_codes, billing.JOIN_INVOICE_PRODUCT_CODES_SQL),
     (billing.booking_net_totals, billing.BOOKING_NET_TOTALS_SQL),
