@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinimerge.plans.registrations import CLEANSED_REGISTRATIONS_CTES
 from clinimerge.session import scratch_dir
+from clinimerge.sources.tables import table_path
 from clinimerge.streaming import jobs
 
 
 def stream_cleanse_registrations(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     root = state or scratch_dir(spark, "stream-cleanse")
     sink, progress = f"{root}/cleansed", f"{root}/progress"
-    q = jobs.cleanse_registrations_stream(jobs.stream_source(spark, folder, "registrations.parquet"), sink, progress)
+    q = jobs.cleanse_registrations_stream(jobs.stream_source(spark, table_path(folder, "registrations")), sink, progress)
     q.awaitTermination()
     return spark.read.parquet(sink).select("encounterid", "patientid", "labname", "name", "mobile", "email", "baddata")
 
@@ -21,7 +22,7 @@ def stream_cleanse_registrations(spark: SparkSession, folder: str, state: str |
 def stream_bill_line_upsert(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     root = state or scratch_dir(spark, "stream-lines")
     target, quarantine, progress = f"{root}/lines", f"{root}/quarantine", f"{root}/progress"
-    q = jobs.upsert_lines_stream(jobs.stream_source(spark, folder, "bill_lines.parquet"), target, quarantine, progress)
+    q = jobs.upsert_lines_stream(jobs.stream_source(spark, table_path(folder, "bill_lines")), target, quarantine, progress)
     q.awaitTermination()
     return spark.read.parquet(target).select(*jobs.LINE_COLUMNS)
 

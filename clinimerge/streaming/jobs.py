@@ -12,23 +12,24 @@ from pyspark.sql import functions as F
 
 from clinimerge.operators.cleanse import cleanse_registrations
 from clinimerge.operators.common import checkpoint, top1
-from clinimerge.sinks.tables import path_exists
+from clinimerge.sinks.tables import archive_batch, is_folder, path_exists
 
 LINE_KEY = ("labname", "bookingid", "testid", "productcode")
 LINE_COLUMNS = ("labname", "bookingid", "testid", "productcode", "encounterid", "netamount", "insertedon")
 BUCKETS = 64
 
 
-def stream_source(spark: SparkSession, folder: str, pattern: str | None = None, max_files: int = 1000) -> DataFrame:
-    """Files of a folder read as a stream (optionally only names matching ``pattern``), with
-    the schema taken from the data once."""
-    reader = spark.readStream
-    batch_reader = spark.read
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-        batch_reader = batch_reader.option("pathGlobFilter", pattern)
-    schema = batch_reader.parquet(folder).schema
-    return reader.schema(schema).option("maxFilesPerTrigger", max_files).parquet(folder)
+def stream_source(spark: SparkSession, path: str, max_files: int = 1000) -> DataFrame:
+    """A table as a stream of its files, with the schema taken from the data once.
+
+    The table is a folder of part files or a single file; Spark streams folders only, so a
+    single file is picked by name from the folder around it.
+    """
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", max_files)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    folder, name = path.rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def cleanse_registrations_stream(source: DataFrame, sink: str, progress: str):
@@ -56,14 +57,15 @@ def _bucket(df: DataFrame, buckets: int) -> DataFrame:
     return df.withColumn("bucket", F.pmod(F.xxhash64(*[F.col(k) for k in LINE_KEY]), F.lit(buckets)).cast("int"))
 
 
-def upsert_lines_batch(batch: DataFrame, target: str, quarantine: str, buckets: int = BUCKETS) -> None:
+def upsert_lines_batch(batch: DataFrame, batch_id: int, target: str, quarantine: str, buckets: int = BUCKETS) -> None:
     """Folds one micro-batch into the target, rewriting only the hash buckets it touches.
 
-    Rows with a NULL booking or test id go to the quarantine folder instead.
+    Rows with a NULL booking or test id go to the quarantine folder instead, under the
+    micro-batch's id, so that a replay after a failure adds none twice.
     """
     spark = batch.sparkSession
     bad = F.col("bookingid").isNull() | F.col("testid").isNull()
-    batch.where(bad).write.mode("append").parquet(quarantine)
+    archive_batch(batch.where(bad), quarantine, str(batch_id))
     fresh = _bucket(_newest_per_line(batch.where(~bad).select(*LINE_COLUMNS)), buckets)
     touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
     if not touched:
@@ -85,7 +87,7 @@ def upsert_lines_batch(batch: DataFrame, target: str, quarantine: str, buckets:
 def upsert_lines_stream(source: DataFrame, target: str, quarantine: str, progress: str, buckets: int = BUCKETS):
     """Keeps the newest version of every bill line in ``target`` as lines stream in."""
     return (
-        source.writeStream.foreachBatch(lambda df, _id: upsert_lines_batch(df, target, quarantine, buckets))
+        source.writeStream.foreachBatch(lambda df, batch_id: upsert_lines_batch(df, batch_id, target, quarantine, buckets))
         .option("checkpointLocation", progress)
         .trigger(availableNow=True)
         .start()
