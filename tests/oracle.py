@@ -2,20 +2,14 @@
 
 from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 
-TABLES = (
-    "person_records", "person_merges", "person_facts", "person_redirects",
-    "registrations", "bill_lines", "invoice_lines", "lab_results", "audit_log", "biomarker_map", "centre_master",
-    "check_rules", "check_results", "derived_defs", "watermarks",
-)
-
-
 def run_sql(folder, sql):
     con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"create view {t} as select * from read_parquet('{folder}/{t}.parquet')")
+    for table in Path(folder).glob("*.parquet"):
+        con.execute(f"create view {table.stem} as select * from read_parquet('{table}')")
     return con.execute(sql).fetchall()
 
 
