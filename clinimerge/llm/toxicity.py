@@ -24,7 +24,7 @@ LEXICON = "bastard clown disgusting fool garbage idiot imbecile loser moron path
 #: Lengths of word beginnings that can become patterns; None is the whole word.
 BEGINNINGS = (4, 5, 6, 7, 8, None)
 EDGES = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
-BATCH_CHARS = 8_000_000
+BATCH_CHARS = 2_000_000
 
 
 def beginnings(token: str) -> set[str]:
@@ -58,7 +58,10 @@ class LabelModel:
 
 
 def _associated(rows: DataFrame, target: str, most: int, least_rows: int) -> pd.DataFrame:
-    """Beginnings common in rows with a high target and rare in the others: ``pattern, inside, outside``."""
+    """The ``most`` frequent beginnings in rows with a high target that are rare in the others: ``pattern, inside``.
+
+    All beginnings that ``least_rows`` rows with a high target have are compared with the others.
+    """
 
     def count(frames: Iterator[pd.DataFrame], among: set[str] | None) -> Iterator[pd.DataFrame]:
         for frame in batches(frames, "text", BATCH_CHARS):
@@ -73,11 +76,10 @@ def _associated(rows: DataFrame, target: str, most: int, least_rows: int) -> pd.
         chosen = rows.where(where).select("text").mapInPandas(lambda frames: count(frames, among), "pattern string, n long")
         return chosen.groupBy("pattern").agg(F.sum("n").alias("n")).where(F.col("n") >= (least_rows if among is None else 1))
 
-    inside = counted(f"{target} >= 0.5", None).orderBy(F.desc("n"), "pattern").limit(20_000).toPandas().set_index("pattern")["n"]
-    outside = counted(f"{target} < 0.5", set(inside.index)).toPandas().set_index("pattern")["n"]
-    table = pd.DataFrame({"inside": inside, "outside": outside.reindex(inside.index).fillna(0)})
-    table = table[table["inside"] >= 4 * table["outside"]].rename_axis("pattern").reset_index()
-    return table.sort_values(["inside", "pattern"], ascending=[False, True]).head(most)
+    inside = checkpoint(counted(f"{target} >= 0.5", None), "patterns")
+    outside = counted(f"{target} < 0.5", set(inside.select("pattern").toPandas()["pattern"])).withColumnRenamed("n", "outside")
+    rare = inside.join(outside, "pattern", "left").where(F.col("n") >= 4 * F.coalesce("outside", F.lit(0)))
+    return rare.orderBy(F.desc("n"), "pattern").limit(most).select("pattern", F.col("n").alias("inside")).toPandas()
 
 
 def _voters(suggested: pd.DataFrame, most: int) -> list[str]:
