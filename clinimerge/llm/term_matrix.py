@@ -44,7 +44,7 @@ def _count_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.
     return found.dictionary, np.searchsorted(rows, np.arange(len(texts)), "right"), terms, counts
 
 
-def term_matrix(docs: DataFrame, text_col: str, slice_bytes: int = 16_000_000) -> tuple[DataFrame, DataFrame]:
+def term_matrix(docs: DataFrame, text_col: str, slice_bytes: int = 8_000_000) -> tuple[DataFrame, DataFrame]:
     """The words with their numbers (``word, term``), and the shards (``shard, rows, ends, terms, counts``).
 
     Words are what lies between ASCII white space, case kept. Each shard holds the texts of
