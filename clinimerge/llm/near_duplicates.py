@@ -18,6 +18,7 @@ from math import ceil, comb, floor
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ from clinimerge.llm.words import scramble, shingle_sets, slices
 SLICE_BYTES = 8_000_000
 #: Sets above this size always count as large; subsets would be too many.
 MOST_SMALL = 24
+#: Cells of the sketch that counts a large set's elements by their last bits.
+CELLS = 1024
 
 
 class Threshold:
@@ -106,29 +109,32 @@ def _sample(docs: DataFrame, width: int, sampled: int) -> tuple[np.ndarray, np.n
 
 
 def _keys_of_sets(docs: DataFrame, width: int, threshold: Threshold, small: int) -> DataFrame:
-    """For each document: set size, a digest of the set and, for small sets, subset keys."""
+    """For each document: set size, a digest of the set, subset keys of small sets, and a sketch of large ones."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
                 sets = shingle_sets(part.column("text"), width)
-                digest, light = [], []
+                digest, light, sketches = [], [], []
                 for elements in sets:
                     n = len(elements)
                     bits = elements.view("uint64")
                     digest.append(f"{int(bits.sum()):x}-{int(scramble(bits).sum()):x}" if n else None)
                     light.append(_subset_keys(elements, small, threshold) if 0 < n <= small else [])
+                    counts = np.bincount(elements & (CELLS - 1), minlength=CELLS) if n * 100 > small * threshold.percent else None
+                    sketches.append(counts.astype("uint8").tobytes() if counts is not None and counts.max() < 256 else None)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("id"),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(digest, pa.string()),
                         pa.array(light, pa.list_(pa.int64())),
+                        pa.array(sketches, pa.binary()),
                     ],
-                    ["id", "n", "digest", "subsets"],
+                    ["id", "n", "digest", "subsets", "sketch"],
                 )
 
-    return docs.mapInArrow(keys, "id long, n long, digest string, subsets array<long>")
+    return docs.mapInArrow(keys, "id long, n long, digest string, subsets array<long>, sketch binary")
 
 
 def _listed_shingles(docs: DataFrame, width: int, threshold: Threshold, small: int, often: np.ndarray, counts: np.ndarray) -> DataFrame:
@@ -154,7 +160,30 @@ def _listed_shingles(docs: DataFrame, width: int, threshold: Threshold, small: i
     return docs.mapInArrow(listed, "id long, n long, rare int, listed array<long>")
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, width: int, threshold: Threshold) -> DataFrame:
+def _asked(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
+
+
+def _overlapping(pairs: DataFrame, keyed: DataFrame, threshold: Threshold) -> DataFrame:
+    """Drop pairs whose sketches rule out enough common elements; a pair without sketches stays."""
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, *sketches = (batch.column(c) for c in ("sizes", "of_a", "of_b"))
+            known = np.flatnonzero(pc.and_(*(s.is_valid() for s in sketches)).to_numpy(zero_copy_only=False))
+            of_a, of_b = (np.frombuffer(b"".join(s.take(pa.array(known)).to_pylist()), "uint8").reshape(-1, CELLS) for s in sketches)
+            enough = np.ones(len(batch), bool)
+            most = np.minimum(of_a, of_b).sum(1, dtype="int64")
+            enough[known] = most * (100 + threshold.percent) >= n.to_numpy()[known] * threshold.percent
+            yield batch.select(["a", "b"]).filter(pa.array(enough))
+
+    own = checkpoint(match_ids(keyed.select("id", "n", "sketch"), _asked(pairs), "id", "left_semi"), "sketches")
+    of_a, of_b = (own.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"of_{x}")) for x in "ab")
+    both = pairs.join(of_a, "a").join(of_b, "b").select("a", "b", (F.col("n_a") + F.col("n_b")).alias("sizes"), "of_a", "of_b")
+    return both.mapInArrow(judge, "a long, b long")
+
+
+def _similar(pairs: DataFrame, keyed: DataFrame, docs: DataFrame, width: int, threshold: Threshold) -> DataFrame:
     """The pairs ``a, b`` whose whole sets are similar, by their exact intersection."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,9 +192,8 @@ def _similar(pairs: DataFrame, docs: DataFrame, width: int, threshold: Threshold
                 found = pa.array(shingle_sets(part.column("text"), width), pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([part.column("id"), found], ["id", "shingles"])
 
-    pairs = checkpoint(pairs, "candidate-pairs")
-    asked = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    found = checkpoint(match_ids(docs, asked, "id", "left_semi").mapInArrow(sets, "id long, shingles array<long>"), "candidate-sets")
+    pairs = checkpoint(_overlapping(checkpoint(pairs, "candidate-pairs"), keyed, threshold), "likely-pairs")
+    found = checkpoint(match_ids(docs, _asked(pairs), "id", "left_semi").mapInArrow(sets, "id long, shingles array<long>"), "candidate-sets")
     both = pairs.join(found.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b").join(
         found.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a"
     )
@@ -185,6 +213,24 @@ def _may_be_similar(left: str, right: str, threshold: Threshold) -> Column:
     return rest * (100 + threshold.percent) >= (n + m) * threshold.percent
 
 
+def _pairs_of_lists(owned: DataFrame, threshold: Threshold) -> DataFrame:
+    """Pairs ``a, b`` of one list but different components that may still be similar.
+
+    Where a meeting counts, all earlier ones of the pair do too. So sets share what has been
+    counted and, beyond the last of it, no more than what is left of the shorter rest.
+    """
+    other = owned.select("key", F.col("entry").alias("other"), F.col("component").alias("other_component"))
+    met = owned.join(other, "key").where("entry.id < other.id AND component != other_component").where(_may_be_similar("entry", "other", threshold))
+    pairs = met.groupBy(F.col("entry.id").alias("a"), F.col("other.id").alias("b")).agg(
+        F.count(F.lit(1)).alias("shared"),
+        F.max(F.struct("entry.at", "entry.n")).alias("of_a"),
+        F.max(F.struct("other.at", "other.n")).alias("of_b"),
+    )
+    rest = F.least(F.col("of_a.n") - F.col("of_a.at"), F.col("of_b.n") - F.col("of_b.at")) - 1
+    enough = (F.col("shared") + rest) * (100 + threshold.percent) >= (F.col("of_a.n") + F.col("of_b.n")) * threshold.percent
+    return pairs.where(enough).select("a", "b")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, width: int = 5, sampled: int = 20_000
 ) -> DataFrame:
@@ -224,7 +270,7 @@ def near_duplicates(
     lists = checkpoint(lists.join(central.drop("last"), "key"), "inverted-lists")
     met = lists.where("entry.id != centre.id").where(_may_be_similar("entry", "centre", threshold))
     met = met.select(F.least("entry.id", "centre.id").alias("a"), F.greatest("entry.id", "centre.id").alias("b")).distinct()
-    links = checkpoint(light_links.unionByName(_similar(met, rows, width, threshold)), "links")
+    links = checkpoint(light_links.unionByName(_similar(met, keyed, rows, width, threshold)), "links")
 
     # What is left: sets of one list that no link joins yet and that may be similar.
     joined = components(links)
@@ -234,10 +280,7 @@ def near_duplicates(
     owned = checkpoint(owned, "inverted-lists")
     apart = owned.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("key")
     owned = owned.join(apart, "key")
-    other = owned.select("key", F.col("entry").alias("other"), F.col("component").alias("other_component"))
-    left = owned.join(other, "key").where("entry.id < other.id AND component != other_component")
-    left = left.where(_may_be_similar("entry", "other", threshold)).select(F.col("entry.id").alias("a"), F.col("other.id").alias("b")).distinct()
-    links = links.unionByName(_similar(left, rows, width, threshold))
+    links = links.unionByName(_similar(_pairs_of_lists(owned, threshold), keyed, rows, width, threshold))
 
     all_links = links.unionByName(repeats.select(F.col("first").alias("a"), F.col("id").alias("b")))
     return keyed.select("id", F.col("n").alias("n_shingles")).join(components(all_links), "id", "left").select(
