@@ -61,6 +61,7 @@ class TextEncoder:
         self.cut = re.compile("(" + "|".join(names) + ")") if names else None
         self.unusual = "|".join([_INSIDE_A_RUN, *names])
         self.known = {"": 0} | {text: n for n, text in enumerate(special, 1)}
+        self.uses = np.zeros(len(self.known), "int32")
         self.packed = pack([b"", *(i.to_bytes(4, "little") for i in special.values())])
 
     def _learn(self, pieces: list[str]) -> None:
@@ -73,25 +74,29 @@ class TextEncoder:
         self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces)), strict=True))
         self.packed = np.concatenate(ids), np.concatenate(starts), np.concatenate(lengths)
 
-    def _forget(self, pieces: list[str]) -> None:
-        """Keep special strings and ``pieces`` only: what is needed now is likely to come again."""
-        words = list(dict.fromkeys(["", *self.special, *(p for p in pieces if p in self.known)]))
+    def _forget(self) -> None:
+        """Keep special strings and, up to half of the room, the pieces that most calls have used."""
+        fixed = len(self.special) + 1
+        often = np.argsort(-self.uses[fixed:], kind="stable")[: self.kept // 2] + fixed
+        places = np.append(np.arange(fixed), np.sort(often))
+        words = np.array(list(self.known), object)[places].tolist()
         ids, starts, lengths = self.packed
-        places = np.fromiter(map(self.known.__getitem__, words), "int64", len(words))
         lengths = lengths[places]
         self.packed = unpack(ids, starts[places], lengths), lengths.cumsum() - lengths, lengths
-        self.known = dict(zip(words, range(len(words)), strict=True))
+        self.known, self.uses = dict(zip(words, range(len(words)), strict=True)), self.uses[places]
 
     def _places(self, pieces: list[str]) -> np.ndarray:
         """The number under which the ids of each piece are packed."""
         if len(self.known) > self.kept:
-            self._forget(pieces)
+            self._forget()
         places = np.fromiter(map(self.known.get, pieces, repeat(-1)), "int64", len(pieces))
         new = np.flatnonzero(places < 0)
         if len(new):
             missing = list(map(pieces.__getitem__, new.tolist()))
             self._learn(list(dict.fromkeys(missing)))
             places[new] = np.fromiter(map(self.known.__getitem__, missing), "int64", len(missing))
+            self.uses = np.append(self.uses, np.zeros(len(self.known) - len(self.uses), "int32"))
+        self.uses[places] += 1
         return places
 
     def _ids(self, places: np.ndarray) -> np.ndarray:
