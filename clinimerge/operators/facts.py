@@ -117,8 +117,8 @@ def summarize_visits(visits: DataFrame) -> DataFrame:
     """Per person: first and last visit, gap in days, visit count, latest attributes and bookings.
 
     Visits are first reduced to one row per source row with earliest and latest time. The
-    count is the number of distinct days, less the days holding any row that is not the
-    newest of its booking, so a booking continued on a later day counts once.
+    count is the number of distinct days, less the days on which a booking that began earlier
+    went on, so a booking continued on a later day counts once.
     """
     grain = ["patientid", "encounterid", "bookingid", "referalid", "centreid", "channelid", "src", "labname", "personid"]
     rows = (
@@ -126,8 +126,8 @@ def summarize_visits(visits: DataFrame) -> DataFrame:
         .groupBy(*grain)
         .agg(F.min("visittime").alias("earliest"), F.max("visittime").alias("latest"))
     )
-    rank = F.dense_rank().over(Window.partitionBy("personid", "bookingid").orderBy(F.col("latest").desc()))
-    ranked = rows.withColumn("_rank", rank).withColumn("_day", F.to_date("latest"))
+    rank = F.dense_rank().over(Window.partitionBy("personid", "bookingid").orderBy("latest"))
+    ranked = rows.withColumn("_rank", F.when(F.col("bookingid").isNull(), 1).otherwise(rank)).withColumn("_day", F.to_date("latest"))
     per_person = ranked.groupBy("personid").agg(
         F.first("labname").alias("labname"),
         F.min("earliest").alias("firstvisit"),
@@ -189,12 +189,18 @@ ITEM_ORDER = ("bookingdate", "centrename", "channel", "department", "insertedon"
 ITEM_TIES = ("centreid", "channelid", "departmentid", "encounterid", "testname")
 
 
+PACKAGE_LABEL = "amount_on_package"
+
+
 def load_bill_items(cleansed_lines: DataFrame, persons: DataFrame, person_keys=PERSON_KEYS):
     """(one line per line fingerprint and patient with its person, lines without a person).
 
-    Keeps the latest version, then the greatest centre, channel and department labels.
+    Keeps the latest version, then the greatest centre, channel and department labels. A row
+    that stands for a whole package belongs to no single test or department; it is labelled so.
     """
     good = cleansed_lines.where(~F.col("baddata"))
+    for label in ("testname", "departmentid", "department"):
+        good = good.withColumn(label, F.when(F.col("linetype") == "package", PACKAGE_LABEL).otherwise(F.col(label)))
     with_person, orphans = attach_person(good, persons, person_keys)
     chosen = top1(with_person, ["bookinghash", "patientid"], [desc_nulls_last(c) for c in ITEM_ORDER + ITEM_TIES])
     return chosen, orphans

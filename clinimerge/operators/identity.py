@@ -7,10 +7,10 @@ always points from a higher id to a lower one and never crosses tenants.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinimerge.functions.text import empty_to_null, whole_days
+from clinimerge.functions.text import empty_to_null, micros, whole_days
 from clinimerge.operators.cleanse import dedupe_registrations
 from clinimerge.operators.common import asc_nulls_last, checkpoint, dense_ids, top1
 
@@ -155,9 +155,10 @@ def propagate_min_id(edges: DataFrame, hops: int | None = 4) -> DataFrame:
 
     Level 1 is each id's smallest direct target; level k takes, over all direct targets,
     the smaller of the target and its level k-1 answer. Edges are never followed
-    backwards, so this is not connected components. ``hops=None`` iterates until nothing
-    changes. Each level is checkpointed, and the loop stops early once a level changes
-    nothing (every later level would equal it), so short chains cost few passes.
+    backwards, so this is not connected components. ``hops=None`` goes on until nothing
+    changes; there each level also follows its own answers, which doubles its reach, so a chain
+    of a thousand ids takes about ten levels. Each level is checkpointed, and the loop stops
+    early once a level changes nothing (every later level would equal it).
     """
     e = checkpoint(edges.select("src", "dst").distinct(), "edges")
     if e.isEmpty():
@@ -165,7 +166,8 @@ def propagate_min_id(edges: DataFrame, hops: int | None = 4) -> DataFrame:
     best = checkpoint(e.groupBy("src").agg(F.min("dst").alias("dst")), "reach")
     level = 1
     while hops is None or level < hops:
-        nxt = checkpoint(_step(e, best), "reach")
+        nxt = _step(e, best)
+        nxt = checkpoint(nxt if hops else _step(nxt, best), "reach")
         level += 1
         changed = nxt.join(best.withColumnRenamed("dst", "_old"), "src").where(F.col("dst") != F.col("_old"))
         if changed.isEmpty():
@@ -348,6 +350,40 @@ def attach_nameless_records(records: DataFrame) -> DataFrame:
 
 
 IMPUTE_FALLBACK_DAYS = 180
+_DAY = 86_400_000_000
+
+
+def _nearest_donors(recipients: DataFrame, donors: DataFrame, keys: list[str], via: int) -> DataFrame:
+    """For each recipient the donor of its key with the fewest whole days between them, then the smallest id.
+
+    Running extremes over each key's sorted times give the fewest days; only donors on the days
+    that far away are then looked at. Without two dates to compare, the smallest id counts.
+    """
+    donors = donors.groupBy(*keys, "donorid", "time").agg(F.min(F.struct("birthyear", "gender")).alias("values"))
+    asked = recipients.select(*keys, "time", "groupkey")
+    known = [F.col(k).isNotNull() for k in keys]
+    for condition in known:
+        donors, asked = donors.where(condition), asked.where(condition)
+
+    events = asked.where("time IS NOT NULL").withColumn("donated", F.lit(None).cast("long")).unionByName(
+        donors.where("time IS NOT NULL").select(*keys, "time", F.lit(None).cast("string").alias("groupkey"), F.col("time").alias("donated")).distinct()
+    )
+    ordered = Window.partitionBy(*keys).orderBy("time")
+    before = F.max("donated").over(ordered.rangeBetween(Window.unboundedPreceding, 0))
+    after = F.min("donated").over(ordered.rangeBetween(0, Window.unboundedFollowing))
+    least = events.withColumn("days", F.floor(F.least(F.col("time") - before, after - F.col("time")) / _DAY)).where("groupkey IS NOT NULL")
+
+    day = F.floor(F.col("time") / _DAY)
+    reached = F.array_distinct(F.array(day - F.col("days") - 1, day - F.col("days"), day + F.col("days"), day + F.col("days") + 1))
+    near = least.where("days IS NOT NULL").select(*keys, "groupkey", "days", F.col("time").alias("asked"), F.explode(reached).alias("day"))
+    near = near.join(donors.withColumn("day", day), [*keys, "day"]).where(F.floor(F.abs(F.col("time") - F.col("asked")) / _DAY) == F.col("days"))
+    found = near.groupBy("groupkey", "days").agg(F.min(F.struct("donorid", "values")).alias("donor"))
+
+    undated = F.min(F.when(F.col("time").isNull(), F.struct("donorid", "values"))).alias("undated")
+    any_donor = donors.groupBy(*keys).agg(undated, F.min(F.struct("donorid", "values")).alias("first"))
+    others = least.where("days IS NULL").select(*keys, "time", "groupkey").unionByName(asked.where("time IS NULL")).join(any_donor, keys)
+    others = others.select("groupkey", F.lit(None).cast("long").alias("days"), F.when(F.col("time").isNull(), F.col("first")).otherwise(F.col("undated")).alias("donor"))
+    return found.unionByName(others).where("donor IS NOT NULL").withColumn("via", F.lit(via))
 
 
 def impute_demographics(records: DataFrame, fallback_days: int = IMPUTE_FALLBACK_DAYS) -> DataFrame:
@@ -358,33 +394,51 @@ def impute_demographics(records: DataFrame, fallback_days: int = IMPUTE_FALLBACK
     Without such a donor, a same-pid donor of any name within ``fallback_days`` is used.
     One row per recipient record (``groupkey`` identifies a record).
     """
-    recipients = records.where(F.col("name").isNotNull() & F.col("birthyear").isNull() & F.col("gender").isNull()).select(
-        "groupkey", "personid", "labname", "pid", "mobileid", "name", "joiningdate"
-    )
-    donors = records.where(F.col("birthyear").isNotNull() | F.col("gender").isNotNull()).select(
-        "labname", "pid", "mobileid", "name",
-        F.col("personid").alias("donorid"), F.col("joiningdate").alias("_djoin"),
-        F.col("birthyear").alias("_by"), F.col("gender").alias("_g"),
+    timed = records.withColumn("time", micros("joiningdate"))
+    recipients = timed.where("name IS NOT NULL AND birthyear IS NULL AND gender IS NULL")
+    donors = timed.where("birthyear IS NOT NULL OR gender IS NOT NULL").withColumnRenamed("personid", "donorid")
+    order = [asc_nulls_last("days"), "via", "donor"]
+    by_phone = _nearest_donors(recipients, donors, ["labname", "mobileid", "name"], 0)
+    best = top1(by_phone.unionByName(_nearest_donors(recipients, donors, ["labname", "pid", "name"], 1)), ["groupkey"], order)
+    fallback = _nearest_donors(recipients.join(best, "groupkey", "left_anti"), donors, ["labname", "pid"], 1)
+    chosen = best.unionByName(fallback.where(F.col("days") <= fallback_days))
+    return recipients.select("groupkey", "personid", "labname").join(chosen, "groupkey", "left").select(
+        "personid", "labname", F.col("donor.values.birthyear").alias("birthyear"), F.col("donor.values.gender").alias("gender"), F.col("donor.donorid").alias("donorid")
     )
 
-    def candidates(on, via, max_days=None):
-        d = donors.select("labname", *[c for c in on if c != "labname"], "donorid", "_djoin", "_by", "_g")
-        r = recipients.join(d, list(on))
-        days = F.abs(whole_days(F.col("joiningdate"), F.col("_djoin")))
-        r = r.withColumn("_days", days).withColumn("_via", F.lit(via))
-        if max_days is not None:
-            r = r.where(F.col("_days") <= max_days)
-        return r.select("groupkey", "donorid", "_days", "_via", "_by", "_g")
-
-    order = [asc_nulls_last("_days"), F.col("_via").asc(), F.col("donorid").asc()]
-    first = candidates(["labname", "pid", "name"], 1).unionByName(candidates(["labname", "mobileid", "name"], 0))
-    best = top1(first, ["groupkey"], order)
-    fallback = top1(candidates(["labname", "pid"], 1, fallback_days), ["groupkey"], order)
-    fallback = fallback.join(best.select("groupkey"), "groupkey", "left_anti")
-    chosen = best.unionByName(fallback)
-    return recipients.join(chosen, "groupkey", "left").select(
-        "personid", "labname", F.col("_by").alias("birthyear"), F.col("_g").alias("gender"), "donorid"
-    )
+
+# ---------------------------------------------------------------- matching a batch against stored persons
+
+
+def merge_records(records: DataFrame) -> DataFrame:
+    """Records under the ids they reach by the exact passes and then by names within a small edit distance."""
+    merged, _ = exact_merge(records, EXACT_KEYS, hops=4)
+    people = merged.withColumn("joiningdate", F.lit(None).cast(merged.schema["joiningdate"].dataType))
+    pairs = match_by_edit_distance(candidate_pairs(blocking_keys(people), people)).where("matched")
+    mapping = propagate_min_id(pairs.select(F.col("a_personid").alias("src"), F.col("b_personid").alias("dst")), hops=6)
+    return relabel(merged, mapping)
+
+
+def retired_by_batch(batch: DataFrame, history: DataFrame) -> DataFrame:
+    """Person ids that new records retire, with their successors: ``src, dst``.
+
+    ``history`` holds stored records under their stored ids, ``batch`` new ones under initial
+    ids. Only stored records that share a match key with the batch are matched again.
+    """
+    related = pull_related_history(batch, history).withColumn("_start", F.col("personid"))
+    merged = merge_records(checkpoint(related, "related-records"))
+    return checkpoint(merged.where("_start != personid").select(F.col("_start").alias("src"), F.col("personid").alias("dst")).distinct(), "retired-ids")
+
+
+def match_new_batch(batch: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All records under their persons once the batch is in, with ``from_history``; and the retired ids.
+
+    A stored id that the batch retires gives way on every stored record, related or not, so the
+    records of one stored person stay together.
+    """
+    retired = retired_by_batch(batch, history)
+    records = batch.withColumn("from_history", F.lit(False)).unionByName(history.withColumn("from_history", F.lit(True)))
+    return relabel(records, retired), retired
 
 
 def update_fingerprint_map(previous: DataFrame | None, mappings: DataFrame) -> DataFrame:

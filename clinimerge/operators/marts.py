@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinimerge.functions import billing as B
+from clinimerge.functions.results import result_number
 from clinimerge.operators.common import asc_nulls_last, desc_nulls_last, newest_non_null, top1
 
 GOLDEN_ATTRIBUTES = ("patientid", "name", "gender", "birthyear", "mobile", "email", "city", "nationality")
@@ -147,6 +148,26 @@ def latest_biomarkers(numeric: DataFrame, panel=None) -> DataFrame:
     )
 
 
+def out_of_range_follow_up(results: DataFrame, visits: DataFrame) -> DataFrame:
+    """Persons whose newest value of a biomarker lies outside its printed range, and whether they came again later.
+
+    ``results`` are good numeric results with person, ``code`` and ``value``. The newest counts,
+    then the highest value, the latest insert and the smallest bounds. A bound that is missing or no
+    number doesn't limit; a value on a bound is inside.
+    """
+    bounded = results.where("code IS NOT NULL").select(
+        "personid", "labname", "code", "value", "resultdate", "insertedon",
+        result_number("rangestart").cast("double").alias("low"), result_number("rangeend").cast("double").alias("high"),
+    )
+    order = [desc_nulls_last("resultdate"), desc_nulls_last("value"), desc_nulls_last("insertedon"), asc_nulls_last("low"), asc_nulls_last("high")]
+    newest = top1(bounded, ["personid", "code"], order)
+    side = F.when(F.col("value") < F.col("low"), "low").when(F.col("value") > F.col("high"), "high")
+    last = visits.groupBy("personid").agg(F.to_date(F.max("visittime")).alias("lastday"))
+    returned = F.coalesce(F.col("lastday") > F.to_date("resultdate"), F.lit(False))
+    outside = newest.withColumn("side", side).where("side IS NOT NULL").join(last, "personid", "left")
+    return outside.select("personid", "labname", "code", "value", "low", "high", "side", "resultdate", returned.alias("returned"))
+
+
 def text_result_history(text: DataFrame, catalog: DataFrame) -> DataFrame:
     """Text results joined to text-typed catalog rows of the same tenant, test and biomarker name."""
     cat = catalog.where(F.col("resulttype_c") == "t").select(

@@ -50,7 +50,10 @@ def booking_net_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def earliest_bill_versions(spark: SparkSession, folder: str) -> DataFrame:
-    return facts.earliest_versions(cleanse.with_bookinghash(_lines(spark, folder))).select(
+    """Fingerprints are those of the cleansed lines, where a package member's amount is 0."""
+    allocated = F.when(F.col("packageid").isNull(), F.col("netamount")).otherwise(F.lit(0.0))
+    lines = _lines(spark, folder).withColumn("netamount", allocated)
+    return facts.earliest_versions(cleanse.with_bookinghash(lines)).select(
         "bookinghash", "labname", "bookingid", "testid", "insertedon"
     )
 
@@ -224,7 +227,7 @@ EARLIEST_BILL_VERSIONS_SQL = """
 with h as (
   select *, sha256(concat_ws('|', coalesce(labname, ''), coalesce(bookingid, ''), coalesce(encounterid, ''),
       coalesce(patientid, ''), coalesce(strftime(bookingdate, '%Y-%m-%d'), ''), coalesce(testid, ''),
-      coalesce(cast(netamount as varchar), ''))) as bookinghash
+      coalesce(cast(case when packageid is null then netamount else 0.0 end as varchar), ''))) as bookinghash
   from bill_lines)
 select bookinghash, labname, bookingid, testid, insertedon from h
 where insertedon = (select min(insertedon) from h h2 where h2.bookinghash = h.bookinghash)

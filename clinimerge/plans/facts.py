@@ -184,6 +184,12 @@ def latest_biomarkers(spark: SparkSession, folder: str, persons: DataFrame, pane
     return marts.latest_biomarkers(numeric, panel)
 
 
+def out_of_range_follow_up(spark: SparkSession, folder: str, persons: DataFrame) -> DataFrame:
+    st = FactState(spark, folder, persons)
+    numeric = st.keyed_results.where("NOT baddata AND resulttype_c = 'n'").withColumn("value", F.col("resultnumber").cast("double"))
+    return marts.out_of_range_follow_up(facts.attach_person(numeric, persons, st.person_keys)[0], st.visits)
+
+
 def text_result_history(spark: SparkSession, folder: str, persons: DataFrame) -> DataFrame:
     st = FactState(spark, folder, persons)
     catalog = dimensions.extend_biomarker_catalog(
