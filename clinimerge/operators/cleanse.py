@@ -104,19 +104,11 @@ AMOUNTS = ("grossamount", "discount", "netamount", "tax")
 PACKAGE_KEYS = ("labname", "bookingid", "packageid")
 
 
-def allocate_package_amounts(lines: DataFrame, as_set: bool = True) -> DataFrame:
-    """Counts each package's amount once per booking.
+def package_members(lines: DataFrame) -> DataFrame:
+    """For each package of a booking the member line whose amounts stand for the whole.
 
-    Adds one row per (tenant, booking, package) with linetype 'package', testid = package
-    name and the four amounts of one member: an unflagged one if any, then the latest
-    booking date, the highest net amount and the smallest test id (remaining ties: the
-    highest gross, discount and tax, the smallest encounter and patient id, the latest insert). Members keep their
-    columns with zero amounts, linetype 'member' and ``ignoreitemamount``; lines outside a
-    package are linetype 'test'. ``as_set`` collapses exact repeats first.
+    Choosing again among chosen members and further lines gives what choosing among all would.
     """
-    src = lines.distinct() if as_set else lines
-    in_pkg = F.col("packageid").isNotNull()
-    members = src.where(in_pkg)
     choice = F.struct(
         F.when(F.col("srcbaddata") == F.lit(False), 0).otherwise(1).alias("k0"),
         F.col("bookingdate").isNull().alias("k1"),
@@ -126,19 +118,29 @@ def allocate_package_amounts(lines: DataFrame, as_set: bool = True) -> DataFrame
         F.col("testid").isNull().alias("k5"),
         F.col("testid").alias("k6"),
         *[k for a in ("grossamount", "discount", "tax") for k in (F.col(a).isNull().alias(a + "_null"), (-F.col(a)).alias(a + "_neg"))],
-        *[k for a in ("encounterid", "patientid") if a in src.columns
+        *[k for a in ("encounterid", "patientid") if a in lines.columns
           for k in (F.col(a).isNull().alias(a + "_null"), F.col(a).alias(a + "_asc"))],
         *([F.col("insertedon").isNull().alias("insertedon_null"), (-micros("insertedon")).alias("insertedon_neg")]
-          if "insertedon" in src.columns else []),
-    )
-    other_cols = [c for c in src.columns if c not in PACKAGE_KEYS]
-    packages = (
-        members.groupBy(*PACKAGE_KEYS)
-        .agg(F.min_by(F.struct(*[F.col(c) for c in other_cols]), choice).alias("_m"))
-        .select(*PACKAGE_KEYS, "_m.*")
-        .withColumn("testid", F.col("packagename"))
-        .withColumn("linetype", F.lit("package"))
+          if "insertedon" in lines.columns else []),
     )
+    other_cols = [c for c in lines.columns if c not in PACKAGE_KEYS]
+    chosen = lines.where("packageid IS NOT NULL").groupBy(*PACKAGE_KEYS).agg(F.min_by(F.struct(*[F.col(c) for c in other_cols]), choice).alias("_m"))
+    return chosen.select(*PACKAGE_KEYS, "_m.*")
+
+
+def allocate_package_amounts(lines: DataFrame, as_set: bool = True) -> DataFrame:
+    """Counts each package's amount once per booking.
+
+    Adds one row per (tenant, booking, package) with linetype 'package', testid = package
+    name and the four amounts of one member: an unflagged one if any, then the latest
+    booking date, the highest net amount and the smallest test id (remaining ties: the
+    highest gross, discount and tax, the smallest encounter and patient id, the latest insert). Members keep their
+    columns with zero amounts, linetype 'member' and ``ignoreitemamount``; lines outside a
+    package are linetype 'test'. ``as_set`` collapses exact repeats first.
+    """
+    src = lines.distinct() if as_set else lines
+    in_pkg = F.col("packageid").isNotNull()
+    packages = package_members(src).withColumn("testid", F.col("packagename")).withColumn("linetype", F.lit("package"))
     rest = src.withColumn("linetype", F.when(in_pkg, "member").otherwise("test"))
     for a in AMOUNTS:
         rest = rest.withColumn(a, F.when(in_pkg, F.lit(0.0)).otherwise(F.col(a)))

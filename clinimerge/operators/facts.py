@@ -176,12 +176,12 @@ def load_bills(lines: DataFrame, persons: DataFrame, person_keys=PERSON_KEYS):
     channel code, then the smallest centre.
     """
     with_person, orphans = attach_person(bill_candidates(lines), persons, person_keys)
-    chosen = top1(
-        with_person,
-        list(BILL_KEYS),
-        [desc_nulls_last("bookingdate"), desc_nulls_last("total"), desc_nulls_last("channelid"), asc_nulls_last("centreid")],
-    )
-    return chosen.select(*BILL_KEYS, "personid", "bookingdate", "total", "channelid", "centreid"), orphans
+    return newest_bills(with_person), orphans
+
+
+def newest_bills(versions: DataFrame) -> DataFrame:
+    order = [desc_nulls_last("bookingdate"), desc_nulls_last("total"), desc_nulls_last("channelid"), asc_nulls_last("centreid")]
+    return top1(versions, list(BILL_KEYS), order).select(*BILL_KEYS, "personid", "bookingdate", "total", "channelid", "centreid")
 
 
 ITEM_ORDER = ("bookingdate", "centrename", "channel", "department", "insertedon")
@@ -198,12 +198,19 @@ def load_bill_items(cleansed_lines: DataFrame, persons: DataFrame, person_keys=P
     Keeps the latest version, then the greatest centre, channel and department labels. A row
     that stands for a whole package belongs to no single test or department; it is labelled so.
     """
+    with_person, orphans = attach_person(item_candidates(cleansed_lines), persons, person_keys)
+    return newest_items(with_person), orphans
+
+
+def item_candidates(cleansed_lines: DataFrame) -> DataFrame:
     good = cleansed_lines.where(~F.col("baddata"))
     for label in ("testname", "departmentid", "department"):
         good = good.withColumn(label, F.when(F.col("linetype") == "package", PACKAGE_LABEL).otherwise(F.col(label)))
-    with_person, orphans = attach_person(good, persons, person_keys)
-    chosen = top1(with_person, ["bookinghash", "patientid"], [desc_nulls_last(c) for c in ITEM_ORDER + ITEM_TIES])
-    return chosen, orphans
+    return good
+
+
+def newest_items(versions: DataFrame) -> DataFrame:
+    return top1(versions, ["bookinghash", "patientid"], [desc_nulls_last(c) for c in ITEM_ORDER + ITEM_TIES])
 
 
 # ---------------------------------------------------------------- results
@@ -224,8 +231,11 @@ def with_result_keys(cleansed_results: DataFrame, mapping: DataFrame) -> DataFra
 def _latest_results(results: DataFrame, persons: DataFrame, kind: str, person_keys):
     typed = results.where(~F.col("baddata") & (F.col("resulttype_c") == kind))
     with_person, orphans = attach_person(typed, persons, person_keys)
-    chosen = top1(with_person, ["biomarkerhash", "patientid"], [desc_nulls_last("resultdate"), desc_nulls_last("insertedon")])
-    return chosen, orphans
+    return newest_results(with_person), orphans
+
+
+def newest_results(versions: DataFrame) -> DataFrame:
+    return top1(versions, ["biomarkerhash", "patientid"], [desc_nulls_last("resultdate"), desc_nulls_last("insertedon")])
 
 
 def load_numeric_results(keyed_results: DataFrame, persons: DataFrame, person_keys=PERSON_KEYS):

@@ -10,7 +10,8 @@ One run folds the day's batches into the state folder:
    handed out on one day means the same record on the next;
 3. build this batch's facts (visits, bills, bill lines, numeric and text results) against
    the encounter lookup and upsert them by key; rewrite retired person ids in stored facts;
-4. rebuild the marts (golden records, visit summary, person summary) from the facts.
+4. rebuild the marts (golden records, visit summary, person summary) from the facts;
+5. fail if a stored fact belongs to no stored person.
 
 Every table is versioned (see :mod:`clinimerge.sinks.tables`); nothing is deleted.
 """
@@ -22,7 +23,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinimerge.operators import facts, fuzzy, marts, master, quality
+from clinimerge.operators import audit, facts, fuzzy, marts, master, quality
 from clinimerge.operators.common import checkpoint
 from clinimerge.plans import ingest
 from clinimerge.plans.facts import FactState
@@ -81,9 +82,10 @@ def _publish(df: DataFrame, state: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(sinks.version_path(root, version))
 
 
-def resolve_and_publish_persons(spark: SparkSession, state: str):
+def resolve_and_publish_persons(spark: SparkSession, state: str, afresh: bool = False):
     """Resolves identities over the archive and publishes person records and the redirect log.
 
+    ``afresh`` leaves the stored person records out, so that only the archive's remain.
     Returns (registration state, resolved records, encounter lookup, redirects).
     """
     stored_index = _published(spark, state, "identifier_index")
@@ -94,7 +96,7 @@ def resolve_and_publish_persons(spark: SparkSession, state: str):
     final, _ = fuzzy.resolve_identities(st.records, rounds=2)
     previous = _published(spark, state, "persons")
     cols = ["personid", "labname", "patientid", "patienthash", "name", "mobile", "alternatemobile", "email", "birthyear", "gender", "joiningdate"]
-    persons = master.upsert_person_records(previous, final.select(*cols), st.blacklist)
+    persons = master.upsert_person_records(None if afresh else previous, final.select(*cols), st.blacklist)
     composed = final.select(F.col("initialpersonid").alias("src"), F.col("personid").alias("dst"))
     published = previous.select("personid") if previous is not None else final.select("personid").limit(0)
     new_redirects = master.build_redirects([composed], published)
@@ -161,6 +163,17 @@ def published_counts(spark: SparkSession, state: str) -> DataFrame:
     return quality.table_row_counts(tables)
 
 
+def check_fact_persons(spark: SparkSession, state: str) -> None:
+    """Fail the load if a stored fact belongs to no stored person."""
+    columns = [F.lit(None).cast("string").alias("factid"), "labname", "personid", "bookingid"]
+    loaded = None
+    for name in FACT_KEYS:
+        table = _published(spark, state, name).select(F.lit(name).alias("facttable"), *columns)
+        loaded = table if loaded is None else loaded.unionByName(table)
+    redirects = _published(spark, state, "redirects").select(F.lit(None).cast("string").alias("labname"), F.col("src").alias("retiredid"), "applied")
+    audit.require_consistent_facts(audit.fact_person_consistency(loaded, _published(spark, state, "persons"), redirects))
+
+
 def daily_load(spark: SparkSession, folder: str, as_of: dt.date = ingest.DEFAULT_AS_OF, state: str | None = None) -> DataFrame:
     """Runs one day's load into ``state`` and returns the row counts of the published tables."""
     state = state or scratch_dir(spark, "daily-load")
@@ -173,6 +186,7 @@ def daily_load(spark: SparkSession, folder: str, as_of: dt.date = ingest.DEFAULT
     upsert_facts(spark, state, new, redirects, FACT_KEYS)
     _publish(master.mark_applied(redirects, redirects), state, "redirects")
     rebuild_marts(spark, state, st, lookup, as_of)
+    check_fact_persons(spark, state)
     return published_counts(spark, state)
 
 
@@ -200,7 +214,7 @@ def backfill(spark: SparkSession, folder: str, subject: str, state: str, as_of:
             {f: read_table(spark, ingest.archive_folder(fresh), f) for f in extract.FEEDS}
         )
     if subject == "merged":
-        resolve_and_publish_persons(spark, state)
+        resolve_and_publish_persons(spark, state, afresh=True)
         return published_counts(spark, state).where(F.col("tablename").isin(*SUBJECT_TABLES["merged"], "redirects"))
     feed = SUBJECT_FEEDS[subject]
     names = SUBJECT_TABLES[subject]

@@ -2,12 +2,15 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from clinimerge.plans import pipeline
 from clinimerge.sinks import tables as sinks
 
 
 def _counts(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_rerun_changes_nothing_and_next_day_keeps_ids(spark, small, scratch):
@@ -21,3 +24,22 @@ def test_rerun_changes_nothing_and_next_day_keeps_ids(spark, small, scratch):
     changed = persons_1.join(persons_2, ["kind", "value", "labname"]).where(persons_1.id != persons_2.id)
     assert changed.count() == 0
     assert persons_2.count() >= persons_1.count()
+
+
+def test_persons_are_rebuilt_from_the_archive_alone(spark, small, scratch):
+    pipeline.daily_load(spark, small, dt.date(2024, 11, 1), scratch)
+    root = f"{scratch}/tables/persons"
+    persons = sinks.read_current(spark, root)
+    stray = persons.limit(1).withColumn("patientid", F.lit("no such patient"))
+    sinks.write_version(persons.unionByName(stray), root)
+    pipeline.backfill(spark, small, "merged", scratch)
+    assert _counts(sinks.read_current(spark, root).select("labname", "patientid", "personid")) == _counts(persons.select("labname", "patientid", "personid"))
+
+
+def test_a_fact_without_a_person_fails_the_load(spark, small, scratch):
+    pipeline.daily_load(spark, small, dt.date(2024, 11, 1), scratch)
+    root = f"{scratch}/tables/bills"
+    bills = sinks.read_current(spark, root)
+    sinks.write_version(bills.withColumn("personid", F.lit(-1).cast("long")), root)
+    with pytest.raises(ValueError, match="bills"):
+        pipeline.check_fact_persons(spark, scratch)
