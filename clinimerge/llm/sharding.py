@@ -57,13 +57,13 @@ def assign_shards(
     ``rows`` has the columns ``place`` (long; records of equal place lie side by side, as far
     as the balance allows), ``id`` (long, tells records of one place apart) and ``size``
     (long). Shards hold near equal sums of size: off by no more than one record. NULL ids
-    and places count as 0, sizes of NULL as 0. Extra columns stay. Records that repeat a whole key stay
+    and places count as 0, sizes of NULL as 0. Extra columns stay, but an earlier ``shard`` or ``slot`` is replaced. Records that repeat a whole key stay
     within one range, so ids should be unique. An empty table stays empty.
 
     The driver sees the sample (``n_shards * ranges_per_shard * drawn_per_range`` keys) and one
     total for each range, however large the table is.
     """
-    kept = [c for c in rows.columns if c not in ("place", "id", "size")]
+    kept = [c for c in rows.columns if c not in ("place", "id", "size", "shard", "slot")]
     rows = checkpoint(
         rows.select(*(F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("place", "id", "size")), F.struct(F.lit(0).alias("none"), *kept).alias("rest")),
         "shard-input",

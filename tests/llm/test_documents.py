@@ -72,6 +72,8 @@ def test_shards_are_even_and_gapless(spark, docs, empty):
     counts = sharding.assign_shards(hot, 6).groupBy("shard").count().toPandas()["count"]
     assert len(counts) == 6 and counts.max() - counts.min() <= 2
     assert sharding.assign_shards(rows.limit(0), 5).count() == 0
+    again = sharding.assign_shards(hot.withColumn("shard", F.lit("x")).withColumn("slot", F.lit(7)).withColumn("range", F.lit(1)), 6)
+    assert again.columns == ["place", "id", "size", "range", "shard", "slot"] and again.select("shard").distinct().count() == 6
 
 
 def test_encoders_agree_with_the_tokenizer(spark, docs, texts, empty, scratch):
