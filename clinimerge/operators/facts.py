@@ -28,6 +28,13 @@ def attach_person(df: DataFrame, persons: DataFrame, person_keys=PERSON_KEYS) ->
     return joined.where(F.col("personid").isNotNull()), joined.where(F.col("personid").isNull()).drop("personid")
 
 
+def follow_persons(table: DataFrame, moved: DataFrame) -> DataFrame:
+    """Stored facts under the present person of their key; ``moved`` has a row for each key whose person changed."""
+    keys = [c for c in moved.columns if c != "personid"]
+    found = table.join(moved.withColumnRenamed("personid", "_person"), keys, "left")
+    return found.withColumn("personid", F.coalesce("_person", "personid")).select(*table.columns)
+
+
 # ---------------------------------------------------------------- bookings
 
 
@@ -235,7 +242,7 @@ def _latest_results(results: DataFrame, persons: DataFrame, kind: str, person_ke
 
 
 def newest_results(versions: DataFrame) -> DataFrame:
-    return top1(versions, ["biomarkerhash", "patientid"], [desc_nulls_last("resultdate"), desc_nulls_last("insertedon")])
+    return top1(versions, ["biomarkerhash", "patientid"], [desc_nulls_last(c) for c in ("resultdate", "insertedon", "encounterid")])
 
 
 def load_numeric_results(keyed_results: DataFrame, persons: DataFrame, person_keys=PERSON_KEYS):

@@ -7,6 +7,8 @@ always points from a higher id to a lower one and never crosses tenants.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -419,14 +421,24 @@ def merge_records(records: DataFrame) -> DataFrame:
     return relabel(merged, mapping)
 
 
-def retired_by_batch(batch: DataFrame, history: DataFrame) -> DataFrame:
+def drop_shared_keys(records: DataFrame, index: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """Stored records without the match keys of identifiers that have since turned out to be shared."""
+    on = (F.col("b.kind") == F.col("i.kind")) & (F.col("b.identifier") == F.col("i.value")) & (F.col("b.labname") == F.col("i.labname"))
+    listed = checkpoint(blacklist.alias("b").join(index.alias("i"), on).select("i.kind", "i.labname", "i.id"), "shared-ids")
+    for key, kind in (("pid", "patientid"), ("mobileid", "mobile"), ("alternatemobileid", "mobile")):
+        ids = listed.where(F.col("kind") == kind).select("labname", F.col("id").alias(key), F.lit(True).alias("_listed"))
+        records = records.join(ids, ["labname", key], "left").withColumn(key, F.when(F.col("_listed").isNull(), F.col(key))).drop("_listed")
+    return records
+
+
+def retired_by_batch(batch: DataFrame, history: DataFrame, merge: Callable[[DataFrame], DataFrame] = merge_records) -> DataFrame:
     """Person ids that new records retire, with their successors: ``src, dst``.
 
     ``history`` holds stored records under their stored ids, ``batch`` new ones under initial
-    ids. Only stored records that share a match key with the batch are matched again.
+    ids. Only stored records that share a match key with the batch are matched again, by ``merge``.
     """
     related = pull_related_history(batch, history).withColumn("_start", F.col("personid"))
-    merged = merge_records(checkpoint(related, "related-records"))
+    merged = merge(checkpoint(related, "related-records"))
     return checkpoint(merged.where("_start != personid").select(F.col("_start").alias("src"), F.col("personid").alias("dst")).distinct(), "retired-ids")
 
 

@@ -13,7 +13,7 @@ Loading a batch again under its name changes no row. Every table is written as a
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ ITEM_COLUMNS = (
     "netamount", "centreid", "centrename", "channelid", "channel", "billstatusid", "departmentid", "department", "insertedon",
 )
 RESULT_COLUMNS = (
-    "biomarkerhash", "labname", "patientid", "bookingid", "testid", "biomarkerid", "stamp", "code", "resulttype_c", "resultnumber", "resulttext",
+    "biomarkerhash", "labname", "patientid", "encounterid", "bookingid", "testid", "biomarkerid", "stamp", "code", "resulttype_c", "resultnumber", "resulttext",
     "resultdate", "rawtestname", "rawbiomarkername", "insertedon",
 )
 #: Tables that each load reports on.
@@ -38,19 +38,30 @@ REPORTED = (
 )
 
 
+#: Stored facts with a person id.
+FACTS = ("visits", "bills", "bill_items", "numeric_results", "text_results")
+BILLING_TABLES = ("visits", "waiting_visits", "bills", "waiting_bills", "bill_items", "waiting_bill_items", "package_members")
+RESULT_TABLES = ("numeric_results", "text_results", "waiting_results")
+
+
 class StoredTables:
-    """Versioned tables of one folder, with the row counts that writing them has shown."""
+    """Versioned tables of one folder, with the row counts that writing them has shown.
+
+    Tables named in ``afresh`` count as missing until they are written, so they are built from
+    nothing while others still read their last version.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root, self.rows = spark, root.rstrip("/"), {}
+    def __init__(self, spark: SparkSession, state: str, afresh: Iterable[str] = ()):
+        self.spark, self.root, self.rows, self.afresh = spark, f"{state.rstrip('/')}/tables", {}, set(afresh)
 
     def read(self, name: str) -> DataFrame | None:
-        return sinks.read_current(self.spark, f"{self.root}/{name}")
+        return None if name in self.afresh else sinks.read_current(self.spark, f"{self.root}/{name}")
 
     def write(self, name: str, table: DataFrame) -> DataFrame:
         seen = Observation()
         sinks.write_version(table.observe(seen, F.count(F.lit(1)).alias("rows")), f"{self.root}/{name}")
         self.rows[name] = seen.get["rows"]
+        self.afresh.discard(name)
         return self.read(name)
 
     def extend(self, name: str, new: DataFrame) -> DataFrame:
@@ -70,10 +81,15 @@ def extend_persons(stored: DataFrame | None, good_registrations: DataFrame) -> D
     return stored.unionByName(found.select(*stored.columns))
 
 
+def persons_by_code(tables: StoredTables, cleansed: DataFrame, shared: DataFrame) -> tuple[DataFrame, None]:
+    """One person for each patient code of a tenant; no stored fact ever changes its person."""
+    return tables.write("persons", extend_persons(tables.read("persons"), cleansed.where(~F.col("baddata")))), None
+
+
 def _with_waiting(tables: StoredTables, name: str, new: DataFrame, persons: DataFrame) -> DataFrame:
     """New facts and those that have waited, as far as they have a person now; the others wait on."""
     facts_now = checkpoint(tables.extend(f"waiting_{name}", new).distinct(), f"{name}-to-load")
-    found, waiting = facts.attach_person(facts_now, persons, facts.PERSON_KEYS)
+    found, waiting = facts.attach_person(facts_now, persons, [c for c in persons.columns if c != "personid"])
     tables.write(f"waiting_{name}", waiting.select(*facts_now.columns))
     return found.select(*facts_now.columns, "personid")
 
@@ -99,44 +115,42 @@ def _load_items(tables: StoredTables, lines: DataFrame, persons: DataFrame, arch
     return tables.write("bill_items", facts.newest_items(tables.extend("bill_items", new)))
 
 
-def load_batch(
-    spark: SparkSession, state: str, batch_id: str, registrations: DataFrame, lines: DataFrame, results: DataFrame, mapping: DataFrame, as_of: str
-) -> DataFrame:
-    """Fold one batch of each feed into the tables under ``state``; ``tablename, rowsbefore, rowsafter, seconds``.
-
-    An empty table counts as -1. A batch that is loaded again must come under the same ``batch_id``.
-    """
-    began, archive = time.monotonic(), f"{state.rstrip('/')}/cleansed"
-    tables = StoredTables(spark, f"{state.rstrip('/')}/tables")
-    before = {name: stored.count() for name in REPORTED if (stored := tables.read(name)) is not None}
-
-    sinks.archive_batch(cleanse.with_dedupe_key(cleanse.with_clean_registration_fields(registrations)), f"{archive}/registrations", batch_id)
-    # A batch without registrations has no part files, so its own rows are found by the folder's column.
-    cleansed = sinks.read_archive(spark, f"{archive}/registrations").withColumn("batch_id", F.col("batch_id").cast("string"))
-    arrived = cleansed.where((F.col("batch_id") == batch_id) & ~F.col("baddata"))
-    persons = tables.write("persons", extend_persons(tables.read("persons"), arrived))
-
-    tables.write("centres", dimensions.extend_centres(tables.read("centres"), registrations, lines, results))
-    tables.write("referrers", dimensions.extend_referrers(tables.read("referrers"), lines))
-    items_catalog = tables.write("item_catalog", dimensions.extend_item_catalog(tables.read("item_catalog"), lines))
-    catalog = tables.write("biomarker_catalog", dimensions.extend_biomarker_catalog(tables.read("biomarker_catalog"), results, mapping))
-
-    came = facts.visits_from(facts.bill_headers(lines), arrived)
-    visits = tables.write("visits", tables.extend("visits", _with_waiting(tables, "visits", came, persons)).distinct())
+def load_billing(tables: StoredTables, registrations: DataFrame, lines: DataFrame, persons: DataFrame, archive: str, batch_id: str) -> None:
+    """Visits, bills and bill lines of new bill lines and good registrations."""
+    came = facts.visits_from(facts.bill_headers(lines), registrations)
+    tables.write("visits", tables.extend("visits", _with_waiting(tables, "visits", came, persons)).distinct())
     billed = _with_waiting(tables, "bills", facts.bill_candidates(lines), persons)
     tables.write("bills", facts.newest_bills(tables.extend("bills", billed.select(*facts.BILL_KEYS, "personid", "bookingdate", "total", "channelid", "centreid"))))
-    items = _load_items(tables, lines, persons, archive, batch_id)
+    _load_items(tables, lines, persons, archive, batch_id)
+
 
+def load_results(tables: StoredTables, results: DataFrame, mapping: DataFrame, persons: DataFrame, archive: str, batch_id: str) -> None:
+    """Numeric and text results of new lab results."""
     keyed = checkpoint(facts.with_result_keys(cleanse.cleanse_lab_results_full(results), mapping), "cleansed-results")
     sinks.archive_batch(keyed, f"{archive}/lab_results", batch_id)
     measured = checkpoint(_with_waiting(tables, "results", keyed.where("NOT baddata AND resulttype_c IN ('n', 't')").select(*RESULT_COLUMNS), persons), "results-to-load")
-    newest = lambda name, kind: tables.write(name, facts.newest_results(tables.extend(name, measured.where(F.col("resulttype_c") == kind))))
-    numeric = newest("numeric_results", "n").withColumn("value", F.col("resultnumber").cast("double"))
-    texts = newest("text_results", "t").withColumn("text", F.col("resulttext"))
+    for name, kind in (("numeric_results", "n"), ("text_results", "t")):
+        tables.write(name, facts.newest_results(tables.extend(name, measured.where(F.col("resulttype_c") == kind))))
 
-    golden = tables.write("golden_records", marts.golden_records(cleansed.where(~F.col("baddata")).join(persons, ["labname", "patientid"])))
-    summary = tables.write("visit_summary", facts.summarize_visits(visits))
-    shared = checkpoint(identity.find_shared_identifiers(identity.identifier_evidence(cleansed)), "shared-identifiers")
+
+def move_facts(tables: StoredTables, moved: DataFrame | None) -> None:
+    """Bring stored facts to the present persons of their encounters."""
+    if moved is None or moved.isEmpty():
+        return
+    for name in FACTS:
+        stored = tables.read(name)
+        if stored is not None:
+            tables.write(name, facts.follow_persons(stored, moved))
+
+
+def load_marts(tables: StoredTables, registrations: DataFrame, shared: DataFrame, as_of: str) -> None:
+    """Build the marts from the stored facts and all good cleansed registrations."""
+    persons = tables.read("persons")
+    items = tables.read("bill_items")
+    numeric = tables.read("numeric_results").withColumn("value", F.col("resultnumber").cast("double"))
+    texts = tables.read("text_results").withColumn("text", F.col("resulttext"))
+    golden = tables.write("golden_records", marts.golden_records(registrations.join(persons, [c for c in persons.columns if c != "personid"])))
+    summary = tables.write("visit_summary", facts.summarize_visits(tables.read("visits")))
     for name, mart in {
         "latest_activity": marts.latest_activity(items, golden, summary),
         "person_summary": marts.person_summary(golden, summary, shared, as_of),
@@ -144,11 +158,53 @@ def load_batch(
         "billing_detail": marts.billing_detail(items),
         "biomarker_history": marts.biomarker_history(numeric),
         "latest_biomarkers": marts.latest_biomarkers(numeric),
-        "text_result_history": marts.text_result_history(texts, catalog),
-        "item_name_groups": facts.item_name_groups(items_catalog),
+        "text_result_history": marts.text_result_history(texts, tables.read("biomarker_catalog")),
+        "item_name_groups": facts.item_name_groups(tables.read("item_catalog")),
     }.items():
         tables.write(name, mart)
 
+
+def cleansed_archive(state: str) -> str:
+    """Folder of the cleansed feeds, by batch."""
+    return f"{state.rstrip('/')}/cleansed"
+
+
+def cleansed_registrations(spark: SparkSession, state: str) -> DataFrame:
+    """Cleansed registrations of all batches, with ``batch_id`` as text."""
+    return sinks.read_archive(spark, f"{cleansed_archive(state)}/registrations").withColumn("batch_id", F.col("batch_id").cast("string"))
+
+
+def load_batch(
+    spark: SparkSession, state: str, batch_id: str, registrations: DataFrame, lines: DataFrame, results: DataFrame, mapping: DataFrame, as_of: str,
+    find_persons: Callable[[StoredTables, DataFrame, DataFrame], tuple[DataFrame, DataFrame | None]] = persons_by_code,
+) -> DataFrame:
+    """Fold one batch of each feed into the tables under ``state``; ``tablename, rowsbefore, rowsafter, seconds``.
+
+    An empty table counts as -1. A batch that is loaded again must come under the same ``batch_id``.
+    ``find_persons`` takes the stored tables, the batch's cleansed registrations and the identifiers
+    that many people share; it returns the person of each key and the keys whose person changed.
+    """
+    began, archive = time.monotonic(), cleansed_archive(state)
+    tables = StoredTables(spark, state)
+    before = {name: stored.count() for name in REPORTED if (stored := tables.read(name)) is not None}
+
+    sinks.archive_batch(cleanse.with_dedupe_key(cleanse.with_clean_registration_fields(registrations)), f"{archive}/registrations", batch_id)
+    # A batch without registrations has no part files, so its own rows are found by the folder's column.
+    cleansed = cleansed_registrations(spark, state)
+    arrived = cleansed.where(F.col("batch_id") == batch_id).drop("batch_id")
+    evidence = tables.write("identifier_evidence", identity.collect_identifier_evidence(tables.read("identifier_evidence"), arrived))
+    shared = checkpoint(identity.find_shared_identifiers(evidence), "shared-identifiers")
+    persons, moved = find_persons(tables, arrived, shared)
+    move_facts(tables, moved)
+
+    tables.write("centres", dimensions.extend_centres(tables.read("centres"), registrations, lines, results))
+    tables.write("referrers", dimensions.extend_referrers(tables.read("referrers"), lines))
+    tables.write("item_catalog", dimensions.extend_item_catalog(tables.read("item_catalog"), lines))
+    tables.write("biomarker_catalog", dimensions.extend_biomarker_catalog(tables.read("biomarker_catalog"), results, mapping))
+    load_billing(tables, arrived.where(~F.col("baddata")), lines, persons, archive, batch_id)
+    load_results(tables, results, mapping, persons, archive, batch_id)
+    load_marts(tables, cleansed.where(~F.col("baddata")), shared, as_of)
+
     seconds = time.monotonic() - began
     counts = [(name, before.get(name) or -1, tables.rows[name] or -1, seconds) for name in REPORTED]
     return spark.createDataFrame(counts, "tablename string, rowsbefore long, rowsafter long, seconds double")

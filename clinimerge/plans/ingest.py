@@ -36,27 +36,37 @@ def current_marks(spark: SparkSession, folder: str, state: str | None) -> DataFr
     return read_table(spark, folder, "watermarks")
 
 
-def archive_folder(state: str) -> str:
-    """Folder of the feed archives under a state folder; each feed is ``<name>.parquet`` in it."""
-    return f"{state.rstrip('/')}/archive"
+def archive_folder(spark: SparkSession, state: str) -> str:
+    """Folder of the current feed archives under a state folder; each feed is ``<name>.parquet`` in it.
+
+    A rebuilt archive has a folder of its own and becomes current when :func:`use_archive` names it.
+    """
+    current = sinks.read_current(spark, f"{state.rstrip('/')}/current_archive")
+    return f"{state.rstrip('/')}/{current.first()['folder'] if current is not None else 'archive'}"
+
+
+def use_archive(spark: SparkSession, state: str, folder: str) -> None:
+    sinks.write_version(spark.createDataFrame([(folder,)], "folder string"), f"{state.rstrip('/')}/current_archive")
 
 
 def extract_increment(
     spark: SparkSession, folder: str, feed_name: str, as_of: dt.date = DEFAULT_AS_OF, state: str | None = None,
-    marks: DataFrame | None = None,
+    marks: DataFrame | None = None, archive: str | None = None,
 ) -> DataFrame:
     """Reads one feed's new batch, archives it under the run date, then advances its mark.
 
     The batch id is the run date, so a retry of the same run replaces its own batch and
     adds nothing. The new mark is written only after the archive. An empty batch is
-    logged; for registrations it raises, which stops the run.
+    logged; for registrations it raises, which stops the run. ``archive`` names another
+    folder than the current archive.
     """
     feed = extract.FEEDS[feed_name]
     if marks is None:
         marks = current_marks(spark, folder, state)
     mark = extract.read_mark(marks, feed_name)
     batch = extract.incremental_extract(read_table(spark, folder, feed_name), feed, mark, as_of)
-    archive_root = _state(spark, state, f"archive/{feed_name}.parquet")
+    folder_of_feeds = archive or (archive_folder(spark, state) if state else scratch_dir(spark, "archive"))
+    archive_root = f"{folder_of_feeds}/{feed_name}.parquet"
     batch_id = as_of.isoformat()
     sinks.archive_batch(batch, archive_root, batch_id)
     archived = sinks.read_archive(spark, archive_root)

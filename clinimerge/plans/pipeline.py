@@ -4,14 +4,11 @@ One run folds the day's batches into the state folder:
 
 1. extract each feed after its mark (marks as they stood when this run date first ran, so
    a rerun of the same day reads the same batches) and archive it under the run date;
-2. cleanse and resolve identities over the archived registrations (two rounds of exact and
-   fuzzy merging), publish the person records and log redirects of published ids;
-   Person ids are fingerprint ids from the identifier index kept in the state, so an id
-   handed out on one day means the same record on the next;
-3. build this batch's facts (visits, bills, bill lines, numeric and text results) against
-   the encounter lookup and upsert them by key; rewrite retired person ids in stored facts;
-4. rebuild the marts (golden records, visit summary, person summary) from the facts;
-5. fail if a stored fact belongs to no stored person.
+2. match the batch's registrations against related stored records and log redirects of
+   retired person ids (see :mod:`clinimerge.plans.persons`);
+3. bring stored facts to their present persons, then add catalogs, visits, bills, bill lines,
+   results and marts of the batch (see :mod:`clinimerge.plans.batches`);
+4. fail if a stored fact belongs to no stored person.
 
 Every table is versioned (see :mod:`clinimerge.sinks.tables`); nothing is deleted.
 """
@@ -23,43 +20,30 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinimerge.operators import audit, facts, fuzzy, marts, master, quality
+from clinimerge.operators import audit, identity, master, quality
 from clinimerge.operators.common import checkpoint
-from clinimerge.plans import ingest
-from clinimerge.plans.facts import FactState
-from clinimerge.plans.identity import RegistrationState, person_of_registrations
+from clinimerge.plans import batches, ingest
+from clinimerge.plans.batches import StoredTables
+from clinimerge.plans.persons import match_persons
 from clinimerge.session import scratch_dir
 from clinimerge.sinks import tables as sinks
 from clinimerge.sources import extract
 from clinimerge.sources.tables import read_table
 
-MASTERS = ("biomarker_map", "centre_master")
-ENCOUNTER_KEYS = ("labname", "patientid", "encounterid")
-FACT_KEYS = {
-    "visits": ("labname", "encounterid"),
-    "bills": ("labname", "patientid", "encounterid", "bookingid"),
-    "bill_items": ("bookinghash", "patientid"),
-    "numeric_results": ("biomarkerhash", "patientid"),
-    "text_results": ("biomarkerhash", "patientid"),
-}
-# Visits of an encounter are united with the stored ones rather than replaced.
-MERGED_FACTS = ("visits",)
 SUBJECT_TABLES = {
-    "billing": ("visits", "bills", "bill_items"),
-    "results": ("numeric_results", "text_results"),
-    "merged": ("persons",),
+    "landing": (),
+    "merged": ("person_records", "encounter_persons"),
+    "billing": batches.BILLING_TABLES,
+    "results": batches.RESULT_TABLES,
 }
-SUBJECT_FEEDS = {"billing": "bill_lines", "results": "lab_results", "landing": None, "merged": None}
+SUBJECT_FEEDS = {"billing": "bill_lines", "results": "lab_results"}
 FLOOR_MARKS = {"registrations": "2000-01-01 00:00:00", "bill_lines": "2022-01-01 00:00:00", "lab_results": "2022-01-01 00:00:00"}
-
-
-def _path(state: str, *parts: str) -> str:
-    return "/".join([state.rstrip("/"), *parts])
+PUBLISHED = ("identifier_index", "person_records", "persons", "redirects", *batches.REPORTED, "visit_summary")
 
 
 def run_marks(spark: SparkSession, folder: str, state: str, as_of: dt.date) -> DataFrame:
     """The marks this run date starts from, frozen the first time the date runs."""
-    root = _path(state, "run_marks", as_of.isoformat())
+    root = f"{state.rstrip('/')}/run_marks/{as_of.isoformat()}"
     frozen = sinks.read_current(spark, root)
     if frozen is not None:
         return frozen
@@ -67,126 +51,41 @@ def run_marks(spark: SparkSession, folder: str, state: str, as_of: dt.date) -> D
     return sinks.read_current(spark, root)
 
 
-def copy_masters(spark: SparkSession, folder: str, state: str) -> None:
-    for name in MASTERS:
-        read_table(spark, folder, name).write.mode("overwrite").parquet(_path(state, "archive", f"{name}.parquet"))
-
-
-def _published(spark: SparkSession, state: str, name: str) -> DataFrame | None:
-    return sinks.read_current(spark, _path(state, "tables", name))
-
-
-def _publish(df: DataFrame, state: str, name: str) -> DataFrame:
-    root = _path(state, "tables", name)
-    version = sinks.write_version(df, root)
-    return df.sparkSession.read.parquet(sinks.version_path(root, version))
-
-
-def resolve_and_publish_persons(spark: SparkSession, state: str, afresh: bool = False):
-    """Resolves identities over the archive and publishes person records and the redirect log.
-
-    ``afresh`` leaves the stored person records out, so that only the archive's remain.
-    Returns (registration state, resolved records, encounter lookup, redirects).
-    """
-    stored_index = _published(spark, state, "identifier_index")
-    if stored_index is None:
-        stored_index = spark.createDataFrame([], "kind string, value string, labname string, id bigint")
-    st = RegistrationState(spark, ingest.archive_folder(state), stored_index=stored_index)
-    _publish(st.index, state, "identifier_index")
-    final, _ = fuzzy.resolve_identities(st.records, rounds=2)
-    previous = _published(spark, state, "persons")
-    cols = ["personid", "labname", "patientid", "patienthash", "name", "mobile", "alternatemobile", "email", "birthyear", "gender", "joiningdate"]
-    persons = master.upsert_person_records(None if afresh else previous, final.select(*cols), st.blacklist)
-    composed = final.select(F.col("initialpersonid").alias("src"), F.col("personid").alias("dst"))
-    published = previous.select("personid") if previous is not None else final.select("personid").limit(0)
-    new_redirects = master.build_redirects([composed], published)
-    redirects = checkpoint(master.extend_redirects(_published(spark, state, "redirects"), new_redirects), "redirects")
-    _publish(persons, state, "persons")
-    _publish(redirects, state, "redirects")
-    lookup = (
-        person_of_registrations(st, final)
-        .where(F.col("patientid").isNotNull())
-        .groupBy(*ENCOUNTER_KEYS)
-        .agg(F.min("finalpersonid").alias("personid"))
-    )
-    return st, final, checkpoint(lookup, "encounter-lookup"), redirects
-
-
-def batch_facts(spark: SparkSession, state: str, lookup: DataFrame, batch_id: str | None) -> dict[str, DataFrame]:
-    """Facts of one archived batch (or of the whole archive when ``batch_id`` is None)."""
-    fs = FactState(spark, ingest.archive_folder(state), lookup, ENCOUNTER_KEYS, batch_id=batch_id)
-    bills, _ = facts.load_bills(fs.lines, lookup, ENCOUNTER_KEYS)
-    return {
-        "visits": fs.load_visits()[0],
-        "bills": bills,
-        "bill_items": fs.load_bill_items()[0].select(
-            "bookinghash", "patientid", "personid", "labname", "bookingid", "testid", "testname", "packagename",
-            "bookingdate", "netamount", "centreid", "channelid", "billstatusid", "departmentid", "department",
-        ),
-        "numeric_results": fs.load_numeric_results()[0].select(
-            "biomarkerhash", "patientid", "personid", "labname", "bookingid", "testid", "biomarkerid", "stamp", "code",
-            "value", "resultdate", "rawtestname",
-        ),
-        "text_results": fs.load_text_results()[0].select(
-            "biomarkerhash", "patientid", "personid", "labname", "bookingid", "testid", "biomarkerid", "text",
-            "resultdate", "rawbiomarkername",
-        ),
-    }
-
-
-def upsert_facts(spark: SparkSession, state: str, new: dict[str, DataFrame], redirects: DataFrame, names) -> None:
-    """Upserts each fact table by its key, rewriting retired person ids in stored rows."""
-    for name in names:
-        current = _published(spark, state, name)
-        batch = new[name]
-        if current is None:
-            merged = batch
-        else:
-            stored = master.apply_redirects(current, redirects.where(~F.col("applied"))).drop("redirected")
-            merge = sinks.merge_by_key if name in MERGED_FACTS else sinks.replace_by_key
-            merged = merge(stored, batch, FACT_KEYS[name])
-        _publish(merged, state, name)
-
-
-def rebuild_marts(spark: SparkSession, state: str, st: RegistrationState, lookup: DataFrame, as_of: dt.date) -> None:
-    regs = st.good().join(lookup, list(ENCOUNTER_KEYS))
-    golden = _publish(marts.golden_records(regs), state, "golden_records")
-    summary = _publish(facts.summarize_visits(_published(spark, state, "visits")), state, "visit_summary")
-    _publish(marts.person_summary(golden, summary, st.blacklist, as_of.isoformat()), state, "person_summary")
-
-
-PUBLISHED = ("identifier_index", "persons", "redirects", "visits", "bills", "bill_items", "numeric_results", "text_results", "golden_records", "visit_summary", "person_summary")
-
-
-def published_counts(spark: SparkSession, state: str) -> DataFrame:
-    tables = {n: t for n in PUBLISHED if (t := _published(spark, state, n)) is not None}
-    return quality.table_row_counts(tables)
+def published_counts(spark: SparkSession, state: str, names=PUBLISHED) -> DataFrame:
+    tables = StoredTables(spark, state)
+    return quality.table_row_counts({n: t for n in names if (t := tables.read(n)) is not None})
 
 
 def check_fact_persons(spark: SparkSession, state: str) -> None:
     """Fail the load if a stored fact belongs to no stored person."""
-    columns = [F.lit(None).cast("string").alias("factid"), "labname", "personid", "bookingid"]
-    loaded = None
-    for name in FACT_KEYS:
-        table = _published(spark, state, name).select(F.lit(name).alias("facttable"), *columns)
+    tables, loaded = StoredTables(spark, state), None
+    for name in batches.FACTS:
+        columns = [F.lit(name).alias("facttable"), F.lit(None).cast("string").alias("factid"), "labname", "personid", "bookingid"]
+        table = tables.read(name).select(*columns)
         loaded = table if loaded is None else loaded.unionByName(table)
-    redirects = _published(spark, state, "redirects").select(F.lit(None).cast("string").alias("labname"), F.col("src").alias("retiredid"), "applied")
-    audit.require_consistent_facts(audit.fact_person_consistency(loaded, _published(spark, state, "persons"), redirects))
+    redirects = tables.read("redirects").select(F.lit(None).cast("string").alias("labname"), F.col("src").alias("retiredid"), "applied")
+    audit.require_consistent_facts(audit.fact_person_consistency(loaded, tables.read("persons"), redirects))
+
+
+def finish_redirects(spark: SparkSession, state: str) -> None:
+    """Mark the logged redirects as applied, once every stored fact is with its present person."""
+    check_fact_persons(spark, state)
+    tables = StoredTables(spark, state)
+    redirects = tables.read("redirects")
+    tables.write("redirects", master.mark_applied(redirects, redirects))
 
 
 def daily_load(spark: SparkSession, folder: str, as_of: dt.date = ingest.DEFAULT_AS_OF, state: str | None = None) -> DataFrame:
-    """Runs one day's load into ``state`` and returns the row counts of the published tables."""
+    """Runs one day's load into ``state`` and returns the row counts of the published tables.
+
+    ``load_reports/<day>`` in the state keeps each table's rows before and after the load, and its duration.
+    """
     state = state or scratch_dir(spark, "daily-load")
-    marks = run_marks(spark, folder, state, as_of)
-    for feed in extract.FEEDS:
-        ingest.extract_increment(spark, folder, feed, as_of, state, marks=marks)
-    copy_masters(spark, folder, state)
-    st, _, lookup, redirects = resolve_and_publish_persons(spark, state)
-    new = batch_facts(spark, state, lookup, as_of.isoformat())
-    upsert_facts(spark, state, new, redirects, FACT_KEYS)
-    _publish(master.mark_applied(redirects, redirects), state, "redirects")
-    rebuild_marts(spark, state, st, lookup, as_of)
-    check_fact_persons(spark, state)
+    marks, day = run_marks(spark, folder, state, as_of), as_of.isoformat()
+    feeds = [ingest.extract_increment(spark, folder, feed, as_of, state, marks=marks) for feed in ("registrations", "bill_lines", "lab_results")]
+    report = batches.load_batch(spark, state, day, *feeds, read_table(spark, folder, "biomarker_map"), day, find_persons=match_persons)
+    sinks.write_version(report, f"{state.rstrip('/')}/load_reports/{day}")
+    finish_redirects(spark, state)
     return published_counts(spark, state)
 
 
@@ -194,45 +93,48 @@ def daily_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     return daily_load(spark, folder)
 
 
+def reread_landing(spark: SparkSession, folder: str, state: str, as_of: dt.date) -> DataFrame:
+    """Read every feed from its floor into a new archive and make that the current one."""
+    name = scratch_dir(spark, "archive").rsplit("/", 1)[1]
+    floor = spark.createDataFrame(list(FLOOR_MARKS.items()), "taskname string, value string")
+    for feed in extract.FEEDS:
+        ingest.extract_increment(spark, folder, feed, as_of, state, marks=floor, archive=f"{state.rstrip('/')}/{name}")
+    ingest.use_archive(spark, state, name)
+    return quality.table_row_counts({f: read_table(spark, ingest.archive_folder(spark, state), f) for f in extract.FEEDS})
+
+
 def backfill(spark: SparkSession, folder: str, subject: str, state: str, as_of: dt.date = ingest.DEFAULT_AS_OF) -> DataFrame:
-    """Clears one subject, rewinds its mark to the floor date and rebuilds it from the archive.
+    """Rebuilds one subject from nothing and returns the row counts of its tables.
 
-    billing and results: the fact tables are republished empty, the feed's mark is set to
-    the floor, the facts are rebuilt from every archived batch and the mark is advanced to
-    the archive's latest time. merged: person records are rebuilt from the archive (marks
-    stay). landing: every feed is re-read from its floor into a fresh archive folder.
+    landing: every feed is read again from its floor into a new archive. merged: persons are
+    matched afresh over all stored registrations, and facts follow them. billing and results:
+    the subject's facts are built from every archived batch, and the feed's mark becomes the
+    archive's latest time. Until a table's new version is whole, readers see the last one.
     """
-    if subject not in SUBJECT_FEEDS:
+    if subject not in SUBJECT_TABLES:
         raise ValueError(f"unknown subject {subject!r}")
-    marks_root = _path(state, "marks")
     if subject == "landing":
-        fresh = _path(state, f"landing-{as_of.isoformat()}")
-        floor = spark.createDataFrame([(k, v) for k, v in FLOOR_MARKS.items()], "taskname string, value string")
-        for feed in extract.FEEDS:
-            ingest.extract_increment(spark, folder, feed, as_of, fresh, marks=floor)
-        return quality.table_row_counts(
-            {f: read_table(spark, ingest.archive_folder(fresh), f) for f in extract.FEEDS}
-        )
+        return reread_landing(spark, folder, state, as_of)
+    tables, day = StoredTables(spark, state, afresh=SUBJECT_TABLES[subject]), f"backfill-{as_of.isoformat()}"
+    registrations = batches.cleansed_registrations(spark, state).drop("batch_id")
+    good = registrations.where(~F.col("baddata"))
+    shared = checkpoint(identity.find_shared_identifiers(tables.read("identifier_evidence")), "shared-identifiers")
+    cleansed = f"{batches.cleansed_archive(state)}/{day}"
     if subject == "merged":
-        resolve_and_publish_persons(spark, state, afresh=True)
-        return published_counts(spark, state).where(F.col("tablename").isin(*SUBJECT_TABLES["merged"], "redirects"))
-    feed = SUBJECT_FEEDS[subject]
-    names = SUBJECT_TABLES[subject]
-    for name in names:
-        current = _published(spark, state, name)
-        if current is not None:
-            _publish(current.limit(0), state, name)
-    current_marks = ingest.current_marks(spark, folder, state)
-    rewound = current_marks.withColumn(
-        "value", F.when(F.col("taskname") == feed, F.lit(FLOOR_MARKS[feed])).otherwise(F.col("value"))
-    )
-    sinks.write_version(extract.next_marks(rewound, {}), marks_root)
-    _, _, lookup, redirects = resolve_and_publish_persons(spark, state)
-    rebuilt = batch_facts(spark, state, lookup, None)
-    upsert_facts(spark, state, rebuilt, redirects, names)
-    archive = read_table(spark, ingest.archive_folder(state), feed)
-    sinks.write_version(extract.next_marks(ingest.current_marks(spark, folder, state), {feed: archive}), marks_root)
-    return published_counts(spark, state).where(F.col("tablename").isin(*names))
+        _, moved = match_persons(tables, registrations, shared)
+        batches.move_facts(tables, moved)
+    else:
+        feed = SUBJECT_FEEDS[subject]
+        archived = read_table(spark, ingest.archive_folder(spark, state), feed).drop("batch_id")
+        if subject == "billing":
+            batches.load_billing(tables, good, archived, tables.read("persons"), cleansed, day)
+        else:
+            batches.load_results(tables, archived, read_table(spark, folder, "biomarker_map"), tables.read("persons"), cleansed, day)
+        marks = extract.next_marks(ingest.current_marks(spark, folder, state), {feed: archived})
+        sinks.write_version(marks, f"{state.rstrip('/')}/marks")
+    batches.load_marts(tables, good, shared, as_of.isoformat())
+    finish_redirects(spark, state)
+    return published_counts(spark, state, SUBJECT_TABLES[subject])
 
 
 def backfill_subject(spark: SparkSession, folder: str, subject: str = "billing") -> DataFrame:

@@ -13,7 +13,7 @@ def test_batches_add_up_and_a_retry_changes_nothing(spark, small, scratch):
     late = F.col("insertedon") >= F.lit("2024-04-01").cast("timestamp_ntz")
     mapping = read_table(spark, small, "biomarker_map")
     parts = {"early": [feed.where(~late) for feed in feeds], "late": [feed.where(late) for feed in feeds]}
-    tables = batches.StoredTables(spark, f"{scratch}/tables")
+    tables = batches.StoredTables(spark, scratch)
     reports, rows = [], []
     for name in ("early", "late", "late"):
         reports.append({r.tablename: (r.rowsbefore, r.rowsafter) for r in batches.load_batch(spark, scratch, name, *parts[name], mapping, "2025-01-01").collect()})
