@@ -14,7 +14,7 @@ from clinimerge.functions import billing as B
 from clinimerge.functions import quality as Q
 from clinimerge.functions.text import fingerprint, micros, ts_text
 from clinimerge.operators.cleanse import cleanse_lab_results_full
-from clinimerge.operators.common import asc_nulls_last, desc_nulls_last, top1
+from clinimerge.operators.common import asc_nulls_last, checkpoint, desc_nulls_last, top1
 from clinimerge.operators.conform import conform_results, derive_line_amounts
 from clinimerge.operators.dimensions import stamp_codes
 
@@ -359,3 +359,29 @@ def visit_retention(visits: DataFrame) -> DataFrame:
     persons = came.groupBy("labname", "cohort", after.cast("long").alias("monthsafter")).agg(F.count(F.lit(1)).alias("persons"))
     everyone = F.max(F.when(F.col("monthsafter") == 0, F.col("persons"))).over(Window.partitionBy("labname", "cohort"))
     return persons.withColumn("cohortsize", everyone).withColumn("share", F.col("persons") / F.col("cohortsize"))
+
+
+def tests_booked_together(lines: DataFrame) -> DataFrame:
+    """Pairs of tests that people book singly in one booking, with how much more often than chance.
+
+    ``lift`` is 1 for tests that have nothing to do with each other. ``packaged`` tells whether
+    one of the tenant's packages already holds both tests.
+    """
+    good = good_bill_lines(lines).select("labname", "bookingid", "packageid", "testid")
+    single = checkpoint(good.where("packageid IS NULL").select("labname", "bookingid", "testid").distinct(), "single-tests")
+    tests = single.groupBy("labname", "testid").agg(F.count(F.lit(1)).alias("bookings"))
+    everything = single.groupBy("labname").agg(F.count_distinct("bookingid").alias("n"))
+
+    def pairs(table: DataFrame, group: str) -> DataFrame:
+        a, b = (table.select("labname", group, F.col("testid").alias(name)) for name in ("testa", "testb"))
+        return a.join(b, ["labname", group]).where("testa < testb")
+
+    together = pairs(single, "bookingid").groupBy("labname", "testa", "testb").agg(F.count(F.lit(1)).alias("together"))
+    offered = pairs(good.where("packageid IS NOT NULL").select("labname", "packageid", "testid").distinct(), "packageid")
+    offered = offered.select("labname", "testa", "testb", F.lit(True).alias("packaged")).distinct()
+    for side in ("a", "b"):
+        together = together.join(tests.select("labname", F.col("testid").alias(f"test{side}"), F.col("bookings").alias(f"bookings{side}")), ["labname", f"test{side}"])
+    lift = F.col("together") * F.col("n") / (F.col("bookingsa") * F.col("bookingsb"))
+    return together.join(everything, "labname").join(offered, ["labname", "testa", "testb"], "left").select(
+        "labname", "testa", "testb", "together", "bookingsa", "bookingsb", lift.alias("lift"), F.coalesce("packaged", F.lit(False)).alias("packaged")
+    )

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinimerge.operators import audit
+from clinimerge.operators import audit, publish
+from clinimerge.session import scratch_dir
+from clinimerge.sinks import tables as sinks
 from clinimerge.sources.tables import read_table
 
 
@@ -17,6 +19,21 @@ def fact_person_consistency(spark: SparkSession, folder: str) -> DataFrame:
     return audit.fact_person_consistency(*tables)
 
 
+def publish_person_merges(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Publish the run under review and return the facts whose person changed.
+
+    Writes the next versions of ``person_records``, ``person_facts`` and ``person_redirects``
+    under ``state``, and the merges held back for review as ``held_back_merges``.
+    """
+    state = state or scratch_dir(spark, "published-run")
+    tables = (read_table(spark, folder, name) for name in ("person_records", "person_merges", "person_redirects", "person_facts"))
+    run = publish.publish_run(*tables)
+    written = {"person_records": run.records, "person_facts": run.facts, "person_redirects": run.redirects, "held_back_merges": run.held_back}
+    for name, table in written.items():
+        sinks.write_version(table, f"{state.rstrip('/')}/{name}")
+    return run.moves
+
+
 FACT_PERSON_CONSISTENCY_SQL = """
 SELECT facttable, factid, labname, personid, bookingid,
        EXISTS (SELECT 1 FROM person_redirects r WHERE r.labname = f.labname AND r.retiredid = f.personid) AS retired,

@@ -40,6 +40,10 @@ def centre_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return facts.centre_daily_revenue(_lines(spark, folder))
 
 
+def tests_booked_together(spark: SparkSession, folder: str) -> DataFrame:
+    return facts.tests_booked_together(read_table(spark, folder, "bill_lines"))
+
+
 def reconcile_invoices(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings whose invoice is missing or differs from what was billed, and those that agree."""
     return facts.reconcile_invoices(_lines(spark, folder), _invoices(spark, folder))
@@ -377,3 +381,19 @@ select bookingid, encounterid, patientid, labname, testid, c_testname as testnam
   ignoreitemamount, bookinghash, badreasons is not null as baddata, badreasons
 from cleansed_lines
 """
+
+TESTS_BOOKED_TOGETHER_SQL = f"""
+with good as (select labname, bookingid, packageid, testid from bill_lines where {GOOD_BILL_LINE_PREDICATE}),
+single as (select distinct labname, bookingid, testid from good where packageid is null),
+tests as (select labname, testid, count(*) as bookings from single group by all),
+together as (
+  select a.labname, a.testid as testa, b.testid as testb, count(*) as together
+  from single a join single b on a.labname = b.labname and a.bookingid = b.bookingid and a.testid < b.testid group by all)
+select t.labname, testa, testb, together, a.bookings, b.bookings,
+  together * (select count(distinct bookingid) from single s where s.labname = t.labname) / (a.bookings * b.bookings),
+  exists (select 1 from good p join good q on p.labname = q.labname and p.packageid = q.packageid
+          where p.labname = t.labname and p.testid = testa and q.testid = testb)
+from together t
+join tests a on a.labname = t.labname and a.testid = testa
+join tests b on b.labname = t.labname and b.testid = testb
+"""

@@ -14,6 +14,7 @@ CASES = [
     (billing.flag_orphan_lines, billing.FLAG_ORPHAN_LINES_SQL),
     (billing.derive_line_amounts, billing.DERIVE_LINE_AMOUNTS_SQL),
     (billing.reconcile_invoices, billing.RECONCILE_INVOICES_SQL),
+    (billing.tests_booked_together, billing.TESTS_BOOKED_TOGETHER_SQL),
     (results.result_turnaround, results.RESULT_TURNAROUND_SQL),
     (billing.decode_codes, billing.DECODE_CODES_SQL),
     (billing.join_invoice_product_codes, billing.JOIN_INVOICE_PRODUCT_CODES_SQL),
