@@ -9,3 +9,9 @@ def test_publishing_gathers_no_table_on_the_driver(spark, small):
     run = publish.publish_run(*(read_table(spark, small, name) for name in ("person_records", "person_merges", "person_redirects", "person_facts")))
     for table in (run.moves, run.records, run.facts):
         assert "Broadcast" not in table._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_blocks_of_several_persons_are_paired(spark):
+    rows = [(1, "a", "pid", 7), (2, "a", "pid", 7), (3, "a", "pid", 8), (4, "b", "pid", 7), (5, "a", "mobile", 7)]
+    blocks = spark.createDataFrame(rows, "personid long, labname string, keytype string, keyvalue long")
+    assert sorted(r.personid for r in identity.shared_blocks(blocks).collect()) == [1, 2]
