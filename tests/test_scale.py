@@ -15,3 +15,11 @@ def test_only_blocks_of_several_persons_are_paired(spark):
     rows = [(1, "a", "pid", 7), (2, "a", "pid", 7), (3, "a", "pid", 8), (4, "b", "pid", 7), (5, "a", "mobile", 7)]
     blocks = spark.createDataFrame(rows, "personid long, labname string, keytype string, keyvalue long")
     assert sorted(r.personid for r in identity.shared_blocks(blocks).collect()) == [1, 2]
+
+
+def test_related_records_travel_without_other_columns(spark):
+    schema = "personid long, labname string, name string, birthyear long, gender string, joiningdate timestamp_ntz, pid long, mobileid long, alternatemobileid long, address string"
+    people = spark.createDataFrame([(2, "a", "asha rao", 1980, "female", None, 7, None, None, "1 Main Road")], schema)
+    seen = []
+    identity.retired_by_batch(people, people.limit(0), merge=lambda related: seen.extend(related.columns) or related)
+    assert "pid" in seen and "address" not in seen
