@@ -23,3 +23,8 @@ def test_related_records_travel_without_other_columns(spark):
     seen = []
     identity.retired_by_batch(people, people.limit(0), merge=lambda related: seen.extend(related.columns) or related)
     assert "pid" in seen and "address" not in seen
+
+
+def test_match_records_leave_other_columns_behind(spark, small):
+    records = jobs.RegistrationState(spark, small).records
+    assert {"groupkey", "mobile", "pid"} <= set(records.columns) and not {"address", "sourcename"} & set(records.columns)
