@@ -28,3 +28,8 @@ def test_related_records_travel_without_other_columns(spark):
 def test_match_records_leave_other_columns_behind(spark, small):
     records = jobs.RegistrationState(spark, small).records
     assert {"groupkey", "mobile", "pid"} <= set(records.columns) and not {"address", "sourcename"} & set(records.columns)
+
+
+def test_shared_identifiers_are_found_once(spark, small):
+    listed = jobs.RegistrationState(spark, small).blacklist
+    assert "Aggregate" not in listed._jdf.queryExecution().optimizedPlan().toString()
