@@ -33,3 +33,11 @@ def test_match_records_leave_other_columns_behind(spark, small):
 def test_shared_identifiers_are_found_once(spark, small):
     listed = jobs.RegistrationState(spark, small).blacklist
     assert "Aggregate" not in listed._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_surviving_persons_are_reviewed(spark, small, monkeypatch):
+    paired, pair = [], fuzzy.block_pairs
+    monkeypatch.setattr(fuzzy, "block_pairs", lambda records, with_email: paired.append(records) or pair(records, with_email))
+    jobs.review_near_misses(spark, small)
+    final = jobs.resolve_identities(spark, small).select("personid").distinct()
+    assert paired[0].join(final, "personid", "left_anti").isEmpty()
