@@ -1,7 +1,11 @@
 """What keeps jobs small on large tables: narrow records, few pairs, nothing large on Spark's driver. All people are made up for the test."""
 
+from threading import Barrier
+
 from clinimerge.operators import fuzzy, identity, publish
+from clinimerge.operators.common import side_by_side
 from clinimerge.plans import identity as jobs
+from clinimerge.sinks import tables as sinks
 from clinimerge.sources.tables import read_table
 
 
@@ -41,3 +45,8 @@ def test_only_surviving_persons_are_reviewed(spark, small, monkeypatch):
     jobs.review_near_misses(spark, small)
     final = jobs.resolve_identities(spark, small).select("personid").distinct()
     assert paired[0].join(final, "personid", "left_anti").isEmpty()
+
+
+def test_steps_run_at_the_same_time(spark):
+    met = Barrier(2, timeout=60)
+    assert side_by_side(spark, lambda: (met.wait(), spark.range(3).count())[1], lambda: (met.wait(), spark.range(5).count())[1]) == [3, 5]
