@@ -50,3 +50,9 @@ def test_only_surviving_persons_are_reviewed(spark, small, monkeypatch):
 def test_steps_run_at_the_same_time(spark):
     met = Barrier(2, timeout=60)
     assert side_by_side(spark, lambda: (met.wait(), spark.range(3).count())[1], lambda: (met.wait(), spark.range(5).count())[1]) == [3, 5]
+
+
+def test_archived_batch_is_read_back(spark, scratch):
+    stored = sinks.archive_batch(spark.range(3), scratch, "1")
+    assert sorted(r.id for r in stored.collect()) == [0, 1, 2] and stored.columns == ["id"] and len(stored.inputFiles())
+    assert sinks.archive_batch(spark.range(3).where("id > 5"), scratch, "1").count() == 0
