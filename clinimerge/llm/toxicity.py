@@ -13,18 +13,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinimerge.llm.common import batches, checkpoint, documents, id_remainder
+from clinimerge.llm.common import checkpoint, documents, id_remainder
 from clinimerge.llm.linear import Logistic, Sparse, sigmoid
+from clinimerge.llm.words import slices
 
 #: Insults that vote for toxicity.
 LEXICON = "bastard clown disgusting fool garbage idiot imbecile loser moron pathetic scum stupid trash vermin worthless".split()
 #: Lengths of word beginnings that can become patterns; None is the whole word.
 BEGINNINGS = (4, 5, 6, 7, 8, None)
 EDGES = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
-BATCH_CHARS = 2_000_000
+#: Bytes of text that are Python strings at a time; the rest of a batch stays in Arrow's memory.
+SLICE_BYTES = 1_000_000
+
+
+def text_slices(found: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Slices of Arrow batches with their whole texts (NULL: empty)."""
+    for batch in found:
+        for part in slices(batch, "text", SLICE_BYTES):
+            yield part, [text or "" for text in part.column("text").to_pylist()]
 
 
 def beginnings(token: str) -> set[str]:
@@ -38,12 +48,16 @@ class Finder:
     def __init__(self, patterns: list[str]):
         self.number = {p: i for i, p in enumerate(patterns)}
 
-    def __call__(self, texts: pd.Series) -> list[set[int]]:
-        tokens = [set(t.lower().split()) for t in texts.fillna("")]
+    def __call__(self, texts: list[str]) -> list[set[int]]:
+        tokens = [set(t.lower().split()) for t in texts]
         hits = {t: found for t in set().union(*tokens) if (found := [self.number[b] for b in beginnings(t) if b in self.number])}
         return [{i for t in own & hits.keys() for i in hits[t]} for own in tokens]
 
 
+def _listed(found: list[set[int]]) -> pa.Array:
+    return pa.array([sorted(f) for f in found], pa.list_(pa.int32()))
+
+
 class LabelModel:
     """Chances that each voter speaks up in clean and in toxic texts, and the weight of its evidence."""
 
@@ -63,17 +77,17 @@ def _associated(rows: DataFrame, target: str, most: int, least_rows: int) -> pd.
     All beginnings that ``least_rows`` rows with a high target have are compared with the others.
     """
 
-    def count(frames: Iterator[pd.DataFrame], among: set[str] | None) -> Iterator[pd.DataFrame]:
-        for frame in batches(frames, "text", BATCH_CHARS):
+    def count(parts: Iterator[pa.RecordBatch], among: set[str] | None) -> Iterator[pa.RecordBatch]:
+        for _, texts in text_slices(parts):
             found: Counter[str] = Counter()
-            for text in frame["text"].fillna(""):
+            for text in texts:
                 own = {b for t in set(text.lower().split()) for b in beginnings(t)}
                 found.update(own if among is None else own & among)
             if found:
-                yield pd.DataFrame({"pattern": list(found), "n": list(found.values())})
+                yield pa.RecordBatch.from_pydict({"pattern": pa.array(found, pa.string()), "n": pa.array(found.values(), pa.int64())})
 
     def counted(where: str, among: set[str] | None) -> DataFrame:
-        chosen = rows.where(where).select("text").mapInPandas(lambda frames: count(frames, among), "pattern string, n long")
+        chosen = rows.where(where).select("text").mapInArrow(lambda parts: count(parts, among), "pattern string, n long")
         return chosen.groupBy("pattern").agg(F.sum("n").alias("n")).where(F.col("n") >= (least_rows if among is None else 1))
 
     inside = checkpoint(counted(f"{target} >= 0.5", None), "patterns")
@@ -155,14 +169,14 @@ def toxicity_scores(
     voters = _voters(_associated(labelled, "label", 4 * most_voters, 5), most_voters)
 
     def votes_of(finder: Finder):
-        def vote(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for frame in batches(frames, "text", BATCH_CHARS):
-                yield pd.DataFrame({"id": frame["id"], "votes": [sorted(v) for v in finder(frame["text"])]})
+        def vote(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part, found in text_slices(parts):
+                yield pa.RecordBatch.from_arrays([part.column("id"), _listed(finder(found))], ["id", "votes"])
 
         return vote
 
     kind = dict(texts.dtypes)["id"]
-    votes = checkpoint(texts.mapInPandas(votes_of(Finder(voters)), f"id {kind}, votes array<int>"), "votes")
+    votes = checkpoint(texts.mapInArrow(votes_of(Finder(voters)), f"id {kind}, votes array<int>"), "votes")
     share = labelled.agg(F.avg("label")).first()[0] or 0.05
     start = LabelModel(np.tile([[0.002], [0.2]], len(voters)), float(np.clip(share, 0.01, 0.5)), np.ones(len(voters)))
     patterns = votes.groupBy("votes").agg(F.count(F.lit(1)).alias("n"))
@@ -172,29 +186,29 @@ def toxicity_scores(
     drawn = min(1.0, most_fitted / max(votes.count(), 1))
     sample = texts.where(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1 << 20)) < int(drawn * (1 << 20)))
 
-    def label(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def label(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = Finder(voters)
-        for frame in batches(frames, "text", BATCH_CHARS):
-            yield frame[["text"]].assign(label=model.posterior(finder(frame["text"])))
+        for part, found in text_slices(parts):
+            yield pa.RecordBatch.from_arrays([part.column("text"), pa.array(model.posterior(finder(found)))], ["text", "label"])
 
-    sample = checkpoint(sample.mapInPandas(label, "text string, label double"), "posterior-labels")
+    sample = checkpoint(sample.mapInArrow(label, "text string, label double"), "posterior-labels")
     features = list(dict.fromkeys([*voters, *_associated(sample, "label", 2_000, 5)["pattern"]]))
-    found = sample.select(F.lit(0).alias("id"), "text", "label")
 
-    def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def describe(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = Finder(features)
-        for frame in batches(frames, "text", BATCH_CHARS):
-            yield pd.DataFrame({"label": frame["label"], "has": [sorted(v) for v in finder(frame["text"])]})
+        for part, found in text_slices(parts):
+            yield pa.RecordBatch.from_arrays([part.column("label"), _listed(finder(found))], ["label", "has"])
 
-    fitted = found.mapInPandas(describe, "label double, has array<int>").toPandas()
+    fitted = sample.mapInArrow(describe, "label double, has array<int>").toPandas()
     classifier = Logistic.fit(Sparse.of_sets([set(v) for v in fitted["has"]]), fitted["label"].to_numpy("float64"), len(features))
 
-    @F.pandas_udf("double")
-    def score(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         finder = Finder(features)
         for part in parts:
-            chances = [sigmoid(classifier.logits(Sparse.of_sets(finder(f["text"])))) for f in batches(iter([part.to_frame("text")]), "text", BATCH_CHARS)]
-            yield pd.Series(np.concatenate(chances) if chances else np.array([], "float64"))
+            batch = pa.RecordBatch.from_arrays([part], ["text"])
+            chances = [sigmoid(classifier.logits(Sparse.of_sets(finder(found)))) for _, found in text_slices(iter([batch]))]
+            yield pa.array(np.concatenate([np.array([], "float64"), *chances]))
 
     return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), score(F.col(text_col)).alias("score"))
 
