@@ -6,8 +6,11 @@ lists, by the shingles that any similar pair must share, rare ones first. The si
 divides small from large is where the two kinds of work cost least.
 
 Equal sets count once. In each inverted list all sets first meet one central set only; what
-that links needs no more comparing among itself, and only sets of different components that
-may still be similar meet afterwards. So a large group of copies costs about its own size.
+that links needs no more comparing among itself. Sets whose lists still hold several components
+are listed anew, by how many of these sets hold each shingle: a sample knows only the most
+frequent ones, and lists of the others would grow with the corpus. Again all meet a central set,
+and only sets of different components that may still be similar meet afterwards. So a large
+group of copies costs about its own size, and so do passages that many texts share.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from math import ceil, comb, floor
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinimerge.llm.common import checkpoint, documents, match_ids
@@ -147,8 +150,7 @@ def _listed_shingles(docs: DataFrame, width: int, threshold: Threshold, small: i
                 for key, elements in zip(part.column("id").to_pylist(), shingle_sets(part.column("text"), width), strict=True):
                     n = len(elements)
                     if n * 100 > small * threshold.percent and n:
-                        at = np.searchsorted(often, elements).clip(max=max(len(often) - 1, 0))
-                        known = np.where(often[at] == elements, counts[at], 0) if len(often) else np.zeros(n, "int64")
+                        known = _ranks(elements, often, counts)
                         first = elements[np.argsort(known, kind="stable")[: threshold.prefix(n)]]
                         rows.append((key, n, int((known == 0).sum()), first))
                 ids, sizes, rare, lists = zip(*rows, strict=True) if rows else ([], [], [], [])
@@ -160,6 +162,65 @@ def _listed_shingles(docs: DataFrame, width: int, threshold: Threshold, small: i
     return docs.mapInArrow(listed, "id long, n long, rare int, listed array<long>")
 
 
+def _ranks(elements: np.ndarray, often: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How often the sample holds each shingle; 0 for those it does not know as frequent."""
+    if not len(often):
+        return np.zeros(len(elements), "int64")
+    at = np.searchsorted(often, elements).clip(max=len(often) - 1)
+    return np.where(often[at] == elements, counts[at], 0)
+
+
+def _relisted(docs: DataFrame, owners: DataFrame, width: int, threshold: Threshold, often: np.ndarray, counts: np.ndarray) -> DataFrame:
+    """Inverted lists of the sets in ``owners`` (``id, component``), by shingles that several components hold.
+
+    All sets share one order of shingles: by the sample's count, then those of a single component,
+    then by the number of sets in ``owners`` that hold them. The first common shingle of
+    two components' sets is never one of a single component, so those only take up places.
+    """
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", SLICE_BYTES):
+                marks, sizes, keys, places = [], [], [np.zeros(0, "int64")], [np.zeros(0, "int64")]
+                for elements in shingle_sets(part.column("text"), width):
+                    known = _ranks(elements, often, counts)
+                    upto = np.searchsorted(np.sort(known), known, "right")
+                    if len(elements):  # what the sample counts more often than this can't be among the first
+                        first = threshold.prefix(len(elements)) - 1
+                        chosen = known <= np.partition(known, first)[first]
+                        upto = upto[chosen]
+                        keys.append(elements[chosen])
+                        places.append(upto)
+                    marks.append(int(scramble(elements.view("uint64")).sum(dtype="uint64").view("int64")))
+                    sizes.append((len(elements), len(upto)))
+                ends = np.cumsum([0, *(held for _, held in sizes)])
+                shingles = pa.StructArray.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(places))], ["key", "upto"])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part.column("id"),
+                        part.column("component"),
+                        pa.array(marks, pa.int64()),
+                        pa.array([n for n, _ in sizes], pa.int64()),
+                        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), shingles),
+                    ],
+                    ["id", "component", "mark", "n", "shingles"],
+                )
+
+    few = owners.count() <= 1_000_000
+    texts = docs.join(F.broadcast(owners) if few else owners, "id").select("id", "component", "text")
+    found = texts.mapInArrow(sets, "id long, component long, mark long, n long, shingles array<struct<key: long, upto: long>>")
+    rows = found.select("id", "component", "mark", "n", F.inline("shingles"))
+    same = Window.partitionBy("key")
+    held = rows.select("*", F.min("component").over(same).alias("least"), F.max("component").over(same).alias("most"), F.count("id").over(same).alias("sets"))
+    # ``upto`` counts a set's shingles up to the last that the sample counts as often as this one.
+    shared = held.where("least < most").groupBy("id", "component", "mark", "n", "upto")
+    listed = shared.agg(F.array_sort(F.collect_set(F.struct("sets", "key"))).alias("listed"))
+    own = F.col("upto") - F.size("listed")
+    lists = listed.select("id", "component", "n", own.alias("rare"), F.posexplode("listed").alias("place", "shingle"))
+    lists = lists.withColumn("at", F.col("rare") + F.col("place")).where((F.col("n") - F.col("at")) * 100 >= F.col("n") * threshold.percent)
+    return lists.select(F.col("shingle.key").alias("key"), F.struct("rare", "id", "n", "at").alias("entry"), "component")
+
+
 def _asked(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
 
@@ -213,6 +274,13 @@ def _may_be_similar(left: str, right: str, threshold: Threshold) -> Column:
     return rest * (100 + threshold.percent) >= (n + m) * threshold.percent
 
 
+def _owned(lists: DataFrame, joined: DataFrame) -> DataFrame:
+    """Inverted lists with the component of each entry's set; a set without links is its own."""
+    return lists.join(joined.withColumnRenamed("id", "member"), F.col("entry.id") == F.col("member"), "left").select(
+        "key", "entry", F.coalesce("component", "entry.id").alias("component")
+    )
+
+
 def _pairs_of_lists(owned: DataFrame, threshold: Threshold) -> DataFrame:
     """Pairs ``a, b`` of one list but different components that may still be similar.
 
@@ -272,14 +340,19 @@ def near_duplicates(
     met = met.select(F.least("entry.id", "centre.id").alias("a"), F.greatest("entry.id", "centre.id").alias("b")).distinct()
     links = checkpoint(light_links.unionByName(_similar(met, keyed, rows, width, threshold)), "links")
 
-    # What is left: sets of one list that no link joins yet and that may be similar.
-    joined = components(links)
-    owned = lists.join(joined.withColumnRenamed("id", "member"), F.col("entry.id") == F.col("member"), "left").select(
-        "key", "entry", F.coalesce("component", "entry.id").alias("component")
-    )
-    owned = checkpoint(owned, "inverted-lists")
+    # Sets of one list that no link joins yet: listed anew, they meet a central set of another component.
+    owned = checkpoint(_owned(lists.select("key", "entry"), components(links)), "inverted-lists")
     apart = owned.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("key")
-    owned = owned.join(apart, "key")
+    owners = checkpoint(owned.join(apart, "key").select(F.col("entry.id").alias("id"), "component").distinct(), "unsettled-sets")
+    lists = checkpoint(_relisted(rows, owners, width, threshold, often, counts), "inverted-lists")
+    central = lists.groupBy("key").agg(F.min(F.struct("entry", "component")).alias("central"))
+    met = lists.join(central.select("key", F.col("central.entry").alias("centre"), F.col("central.component").alias("centre_component")), "key")
+    met = met.where("component != centre_component").where(_may_be_similar("entry", "centre", threshold))
+    met = met.select(F.least("entry.id", "centre.id").alias("a"), F.greatest("entry.id", "centre.id").alias("b")).distinct()
+    links = checkpoint(links.unionByName(_similar(met, keyed, rows, width, threshold)), "links")
+
+    # What is left: sets of different components that may still be similar.
+    owned = checkpoint(_owned(lists.select("key", "entry"), components(links)), "inverted-lists")
     links = links.unionByName(_similar(_pairs_of_lists(owned, threshold), keyed, rows, width, threshold))
 
     all_links = links.unionByName(repeats.select(F.col("first").alias("a"), F.col("id").alias("b")))

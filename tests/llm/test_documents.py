@@ -112,6 +112,24 @@ def test_near_duplicates_match_all_pairs(docs, texts, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_texts_that_share_a_passage_are_not_compared_pairwise(spark, monkeypatch):
+    passage, left = sentence(500, 100), []
+    texts = [f"{sentence(600 + i, 100)} {passage}" for i in range(60)]
+    texts += [f"changed {t}" for t in texts[:5]]
+    pairs_of_lists = near_duplicates._pairs_of_lists
+
+    def counted(*args):
+        pairs = pairs_of_lists(*args)
+        left.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_duplicates, "_pairs_of_lists", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(near_duplicates.near_duplicates(docs, sampled=1))
+    assert got["component"].tolist() == [*range(60), *range(5)]
+    assert len(left) == 1 and left[0] <= len(texts)
+
+
 def test_small_sets_share_a_subset_exactly_when_similar():
     threshold, rng = near_duplicates.Threshold(80), np.random.default_rng(5)
     sets = [np.sort(rng.choice(13, rng.integers(1, 12), replace=False)) for _ in range(120)]
