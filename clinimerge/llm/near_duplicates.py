@@ -6,8 +6,9 @@ lists, by the shingles that any similar pair must share, rare ones first. The si
 divides small from large is where the two kinds of work cost least.
 
 Equal sets count once. In each inverted list all sets first meet one central set only; what
-that links needs no more comparing among itself. Sets whose lists still hold several components
-are listed anew, by how many of these sets hold each shingle: a sample knows only the most
+that links needs no more comparing among itself. Of sets whose lists still hold several components,
+most share a passage only: a fixed part of their shingles shows which can have a similar set at all.
+Those are listed anew, by how many of these sets hold each shingle: a sample knows only the most
 frequent ones, and lists of the others would grow with the corpus. Again all meet a central set,
 and only sets of different components that may still be similar meet afterwards. So a large
 group of copies costs about its own size, and so do passages that many texts share.
@@ -170,6 +171,50 @@ def _ranks(elements: np.ndarray, often: np.ndarray, counts: np.ndarray) -> np.nd
     return np.where(often[at] == elements, counts[at], 0)
 
 
+def _texts_of(docs: DataFrame, owners: DataFrame) -> DataFrame:
+    """``id, component, text`` of the sets in ``owners``."""
+    few = owners.count() <= 1_000_000
+    return docs.join(F.broadcast(owners) if few else owners, "id").select("id", "component", "text")
+
+
+def _with_partners(docs: DataFrame, owners: DataFrame, width: int, threshold: Threshold, often: np.ndarray, counts: np.ndarray) -> DataFrame:
+    """The sets in ``owners`` (``id, component``) that can have a similar set in another component.
+
+    A similar set lacks few of a set's shingles, so it lacks no more of any part of them. The
+    part taken is half as large again as what may be lacking, and the same shingles for all
+    sets; those that the sample counts as frequent are left out.
+    """
+    share = np.uint64(3 * (100 - threshold.percent))
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", SLICE_BYTES):
+                keys, needs = [], []
+                for elements in shingle_sets(part.column("text"), width):
+                    chosen = (elements.view("uint64") % np.uint64(200) < share) & (_ranks(elements, often, counts) == 0)
+                    needs.append(int(chosen.sum()) - threshold.prefix(len(elements)) + 1)
+                    if needs[-1] < 1:  # nothing can rule this set out; one row at least keeps it
+                        chosen[:1] = True
+                    keys.append(elements[chosen])
+                held = [len(k) for k in keys]
+                owner = pa.array(np.repeat(np.arange(len(part)), held))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part.column("id").take(owner),
+                        part.column("component").take(owner),
+                        pa.array(np.repeat(np.array(needs, "int64"), held)),
+                        pa.array(np.concatenate(keys)),
+                    ],
+                    ["id", "component", "need", "key"],
+                )
+
+    rows = _texts_of(docs, owners).mapInArrow(parts, "id long, component long, need long, key long")
+    same = Window.partitionBy("key")
+    met = rows.select("*", F.min("component").over(same).alias("least"), F.max("component").over(same).alias("most"))
+    met = met.where("least < most OR need < 1").groupBy("id", "component").agg(F.count(F.lit(1)).alias("held"), F.min("need").alias("need"))
+    return met.where("held >= need").select("id", "component")
+
+
 def _relisted(docs: DataFrame, owners: DataFrame, width: int, threshold: Threshold, often: np.ndarray, counts: np.ndarray) -> DataFrame:
     """Inverted lists of the sets in ``owners`` (``id, component``), by shingles that several components hold.
 
@@ -206,9 +251,7 @@ def _relisted(docs: DataFrame, owners: DataFrame, width: int, threshold: Thresho
                     ["id", "component", "mark", "n", "shingles"],
                 )
 
-    few = owners.count() <= 1_000_000
-    texts = docs.join(F.broadcast(owners) if few else owners, "id").select("id", "component", "text")
-    found = texts.mapInArrow(sets, "id long, component long, mark long, n long, shingles array<struct<key: long, upto: long>>")
+    found = _texts_of(docs, owners).mapInArrow(sets, "id long, component long, mark long, n long, shingles array<struct<key: long, upto: long>>")
     rows = found.select("id", "component", "mark", "n", F.inline("shingles"))
     same = Window.partitionBy("key")
     held = rows.select("*", F.min("component").over(same).alias("least"), F.max("component").over(same).alias("most"), F.count("id").over(same).alias("sets"))
@@ -274,6 +317,11 @@ def _may_be_similar(left: str, right: str, threshold: Threshold) -> Column:
     return rest * (100 + threshold.percent) >= (n + m) * threshold.percent
 
 
+def _links_of(joined: DataFrame) -> DataFrame:
+    """A link from each set to the smallest of its component, in place of all links found before."""
+    return joined.select(F.col("id").alias("a"), F.col("component").alias("b"))
+
+
 def _owned(lists: DataFrame, joined: DataFrame) -> DataFrame:
     """Inverted lists with the component of each entry's set; a set without links is its own."""
     return lists.join(joined.withColumnRenamed("id", "member"), F.col("entry.id") == F.col("member"), "left").select(
@@ -338,22 +386,23 @@ def near_duplicates(
     lists = checkpoint(lists.join(central.drop("last"), "key"), "inverted-lists")
     met = lists.where("entry.id != centre.id").where(_may_be_similar("entry", "centre", threshold))
     met = met.select(F.least("entry.id", "centre.id").alias("a"), F.greatest("entry.id", "centre.id").alias("b")).distinct()
-    links = checkpoint(light_links.unionByName(_similar(met, keyed, rows, width, threshold)), "links")
+    joined = components(light_links.unionByName(_similar(met, keyed, rows, width, threshold)))
 
     # Sets of one list that no link joins yet: listed anew, they meet a central set of another component.
-    owned = checkpoint(_owned(lists.select("key", "entry"), components(links)), "inverted-lists")
+    owned = checkpoint(_owned(lists.select("key", "entry"), joined), "inverted-lists")
     apart = owned.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("key")
     owners = checkpoint(owned.join(apart, "key").select(F.col("entry.id").alias("id"), "component").distinct(), "unsettled-sets")
+    owners = checkpoint(_with_partners(rows, owners, width, threshold, often, counts), "unsettled-sets")
     lists = checkpoint(_relisted(rows, owners, width, threshold, often, counts), "inverted-lists")
     central = lists.groupBy("key").agg(F.min(F.struct("entry", "component")).alias("central"))
     met = lists.join(central.select("key", F.col("central.entry").alias("centre"), F.col("central.component").alias("centre_component")), "key")
     met = met.where("component != centre_component").where(_may_be_similar("entry", "centre", threshold))
     met = met.select(F.least("entry.id", "centre.id").alias("a"), F.greatest("entry.id", "centre.id").alias("b")).distinct()
-    links = checkpoint(links.unionByName(_similar(met, keyed, rows, width, threshold)), "links")
+    joined = components(_links_of(joined).unionByName(_similar(met, keyed, rows, width, threshold)))
 
     # What is left: sets of different components that may still be similar.
-    owned = checkpoint(_owned(lists.select("key", "entry"), components(links)), "inverted-lists")
-    links = links.unionByName(_similar(_pairs_of_lists(owned, threshold), keyed, rows, width, threshold))
+    owned = checkpoint(_owned(lists.select("key", "entry"), joined), "inverted-lists")
+    links = _links_of(joined).unionByName(_similar(_pairs_of_lists(owned, threshold), keyed, rows, width, threshold))
 
     all_links = links.unionByName(repeats.select(F.col("first").alias("a"), F.col("id").alias("b")))
     return keyed.select("id", F.col("n").alias("n_shingles")).join(components(all_links), "id", "left").select(

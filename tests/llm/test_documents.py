@@ -130,6 +130,23 @@ def test_texts_that_share_a_passage_are_not_compared_pairwise(spark, monkeypatch
     assert len(left) == 1 and left[0] <= len(texts)
 
 
+def test_texts_that_share_only_a_short_passage_are_not_listed_anew(spark, monkeypatch):
+    passage, anew = sentence(700, 20), []
+    texts = [f"{sentence(800 + i, 200)} {passage}" for i in range(60)]
+    texts += [f"changed {t}" for t in texts[:5]]
+    relisted = near_duplicates._relisted
+
+    def counted(docs, owners, *args):
+        anew.append(owners.count())
+        return relisted(docs, owners, *args)
+
+    monkeypatch.setattr(near_duplicates, "_relisted", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(near_duplicates.near_duplicates(docs, sampled=1))
+    assert got["component"].tolist() == [*range(60), *range(5)]
+    assert len(anew) == 1 and anew[0] <= 10
+
+
 def test_small_sets_share_a_subset_exactly_when_similar():
     threshold, rng = near_duplicates.Threshold(80), np.random.default_rng(5)
     sets = [np.sort(rng.choice(13, rng.integers(1, 12), replace=False)) for _ in range(120)]
