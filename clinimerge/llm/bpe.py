@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,9 @@ from clinimerge.llm.pretokens import PRETOKENS, Packed, TextEncoder, cut_ids, id
 from clinimerge.llm.words import slices
 
 #: Slices of about this many bytes of text keep a worker's memory flat.
-SLICE_BYTES = 3_000_000
+SLICE_BYTES = 1_000_000
+#: Pieces of text whose ids a task remembers. More save a little time and take much memory.
+KEPT_PIECES = 250_000
 
 
 def _printable_bytes() -> dict[str, int]:
@@ -54,7 +55,6 @@ class BytePairCoder:
         order = keys.argsort()
         self.keys, self.ranks = keys[order], order
         self.merged = np.array([vocabulary[a + b] for a, b in merges])[order]
-        self.encode = TextEncoder(self.encode_pieces, self.special)
 
     def merge_words(self, words: list[bytes]) -> list[bytes]:
         """Ids of each word (not empty)."""
@@ -98,24 +98,22 @@ class BytePairCoder:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=1)
-def coder(path: str) -> BytePairCoder:
-    """One for each worker process, so that its tasks share what it has learned."""
-    return BytePairCoder(path)
-
-
 def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, n_tokens, tokens, decoded`` for every row: the ids of the whole text and the text they give back.
 
     A NULL text counts as empty: no ids, empty text. Repeated rows and NULL ids are encoded
     like any other. Other columns are not read.
+
+    Each task learns the ids of pieces anew. So the worker process, which Spark uses again,
+    doesn't hold them through the jobs that follow.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = coder(tokenizer)
+        own = BytePairCoder(tokenizer)
+        ids_of = TextEncoder(own.encode_pieces, own.special, KEPT_PIECES)
         for batch in batches:
             for rows in slices(batch, "text", SLICE_BYTES):
-                tokens = own.encode(rows.column("text"))
+                tokens = ids_of(rows.column("text"))
                 decoded = pa.array([own.decode(ids) for ids in tokens], pa.string())
                 counts = pa.array([len(ids) for ids in tokens], pa.int64())
                 yield pa.RecordBatch.from_arrays([rows.column("id"), counts, id_lists(tokens), decoded], ["id", "n_tokens", "tokens", "decoded"])

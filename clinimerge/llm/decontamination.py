@@ -24,7 +24,7 @@ from clinimerge.llm.words import slices
 #: Letters and digits, and everything beyond ASCII.
 ITEM_WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 #: Texts of about this many bytes form one shard with its own index.
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 2_000_000
 
 SPANS = T.ArrayType(T.StructType().add("start", T.IntegerType()).add("end", T.IntegerType()))
 

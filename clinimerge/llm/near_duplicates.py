@@ -30,7 +30,8 @@ from clinimerge.llm.common import checkpoint, documents, match_ids
 from clinimerge.llm.components import components
 from clinimerge.llm.words import scramble, shingle_sets, slices
 
-SLICE_BYTES = 8_000_000
+#: Bytes of text whose shingles a worker process makes at a time; they take many times as much memory.
+SLICE_BYTES = 2_000_000
 #: Sets above this size always count as large; subsets would be too many.
 MOST_SMALL = 24
 #: Cells of the sketch that counts a large set's elements by their last bits.

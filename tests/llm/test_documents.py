@@ -1,5 +1,6 @@
 """Corpus operators on small tables built here, odd rows included, against direct computations."""
 
+import gc
 import hashlib
 import re
 import zlib
@@ -8,6 +9,7 @@ from collections import defaultdict
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -92,6 +94,15 @@ def test_encoders_agree_with_the_tokenizer(spark, docs, texts, empty, scratch):
     assert token_files.read_token_files(spark, f"{scratch}/none").count() == 0
 
 
+def test_encoding_leaves_nothing_in_worker_processes(spark, docs):
+    def held(batches):
+        list(batches)
+        yield pa.RecordBatch.from_pydict({"n": [sum(type(x) is bpe.BytePairCoder for x in gc.get_objects())]})
+
+    assert bpe.encode_texts(docs.repartition(8), tokenizer_file(None)).agg(F.sum("n_tokens")).first()[0] > 0
+    assert spark.range(64, numPartitions=32).mapInArrow(held, "n long").agg(F.sum("n")).first()[0] == 0
+
+
 def shingles(text: str | None) -> set[tuple[str, ...]]:
     words = re.findall(r"[^\x20\x09-\x0D]+", lower_ascii(text or ""))
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
